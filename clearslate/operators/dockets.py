@@ -29,10 +29,14 @@ from clearslate.policy import Policy
 
 def docket_stats(charges: DataFrame) -> DataFrame:
     """Per (county, docket_number): charge counts, bars and profile contributions."""
-    conviction = disposition_category(F.col("disposition")) == F.lit(CONVICTION)
+    conviction = F.col("conviction")
     counts = lifetime_grade_counts(conviction, F.col("grade"))
     flags = lifetime_offense_flags(conviction, F.col("statute"))
-    return charges.groupBy(*DOCKET_KEY).agg(
+    classified = charges.select(
+        *DOCKET_KEY, "sequence_number", "charge_id", "grade", "statute", "disposition_date",
+        (disposition_category(F.col("disposition")) == F.lit(CONVICTION)).alias("conviction"),
+    )
+    return classified.groupBy(*DOCKET_KEY).agg(
         F.count(F.lit(1)).alias("total_charges"),
         F.count_if(conviction).alias("convictions"),
         F.count_if(conviction & restarts_conviction_clock(F.col("grade"))).alias("clock_restarts"),

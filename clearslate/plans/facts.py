@@ -31,6 +31,7 @@ from clearslate.functions.classify import (
 from clearslate.functions.identity import age_at, person_id
 from clearslate.operators.dockets import docket_table, person_dates, person_profiles
 from clearslate.operators.history import free_periods
+from clearslate.operators.materialize import materialize
 from clearslate.operators.relations import DOCKET_KEY
 from clearslate.sources.court import Court
 from clearslate.sources.schemas import EXPUNGEMENT_FACT_COLUMNS, PROFILE_COLUMNS, SEALING_FACT_COLUMNS
@@ -39,8 +40,14 @@ PERSON = ["county", "person_key"]
 
 
 def dockets(court: Court) -> DataFrame:
-    """The docket table of ``court`` (one row per charged docket)."""
-    return court.derived("dockets", lambda: docket_table(court.cases, court.charges, court.policy))
+    """The docket table of ``court`` (one row per charged docket).
+
+    Histories, profiles and fact rows all start from it, so it is materialised
+    once instead of being recomputed from the charges in every branch.
+    """
+    return court.derived(
+        "dockets", lambda: materialize(docket_table(court.cases, court.charges, court.policy))
+    )
 
 
 def history_dates(court: Court) -> DataFrame:
