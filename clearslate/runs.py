@@ -8,9 +8,12 @@ logic lives.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clearslate.plans import caseload, expungement_reports, facts, quality, sealing_reports
+from clearslate.plans import caseload, expungement_reports, facts, jobs, quality, sealing_reports
+from clearslate.session import checkpoint_root
 from clearslate.sources.court import Court
 
 
@@ -400,3 +403,50 @@ def record_blockers(spark: SparkSession, root: str) -> DataFrame:
 def relief_any_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Charges per county expungeable only, sealable only, both, or either."""
     return sealing_reports.relief_any_by_county(_court(spark, root))
+
+
+# ---------------------------------------------------------------- jobs
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job run under the cluster's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/clearslate-runs/{name}-{uuid.uuid4().hex}"
+
+
+def court_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Store the court tables county-partitioned with declared schemas; rows stored per table and county."""
+    return jobs.court_table_load(spark, root, _run_folder(spark, "court-store"))
+
+
+def expungement_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the expungement fact table and return its stored rows."""
+    return jobs.expungement_fact_load(spark, root, _run_folder(spark, "expungement-facts"))
+
+
+def sealing_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the sealing fact table and return its stored rows."""
+    return jobs.sealing_fact_load(spark, root, _run_folder(spark, "sealing-facts"))
+
+
+def expungement_fact_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append expungement facts whose charge is not stored yet; return the appended rows."""
+    return jobs.expungement_fact_append(spark, root, _run_folder(spark, "expungement-facts"))
+
+
+def sealing_fact_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Build and append sealing facts of closed dockets not stored yet; return the appended rows."""
+    return jobs.sealing_fact_resume(spark, root, _run_folder(spark, "sealing-facts"))
+
+
+def general_report_book(spark: SparkSession, root: str) -> DataFrame:
+    """Write every caseload and data-quality report; return the index of written reports."""
+    return jobs.general_report_book(spark, root, _run_folder(spark, "general-reports"))
+
+
+def expungement_report_book(spark: SparkSession, root: str) -> DataFrame:
+    """Build expungement facts once and write every expungement report; return the index."""
+    return jobs.expungement_report_book(spark, root, _run_folder(spark, "expungement-reports"))
+
+
+def sealing_report_book(spark: SparkSession, root: str) -> DataFrame:
+    """Build sealing facts once and write every sealing report; return the index."""
+    return jobs.sealing_report_book(spark, root, _run_folder(spark, "sealing-reports"))

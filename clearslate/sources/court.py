@@ -106,6 +106,10 @@ class Court:
             self._derived[key] = build()
         return self._derived[key]
 
+    def provide(self, key: str, df: DataFrame) -> None:
+        """Use ``df`` (for instance a stored fact table) as the derived frame ``key``."""
+        self._derived[key] = df
+
     def with_policy(self, policy: Policy) -> "Court":
         """The same tables judged by another policy (derived frames are rebuilt)."""
         other = Court(spark=self.spark, root=self.root, policy=policy, validate=self.validate)
