@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clearslate.plans.facts_sql import EXPUNGEMENT_FACTS_SQL, SEALING_FACTS_SQL, closed_sql
+from clearslate.plans.reports_sql import SEAL_LEVELS_SQL
 
 COURT_TABLE_LOAD_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, county, count(*) AS rows FROM {name} GROUP BY county"
@@ -25,3 +26,9 @@ WHERE f.docket_number IN (
                       AND s.docket_number = c.docket_number)
 )
 """
+
+CHARGE_INTAKE_BY_DAY_STREAM_SQL = """
+SELECT county, CAST(updated_at AS DATE) AS day, count(*) AS charges FROM court_charges GROUP BY ALL
+"""
+SEALING_FACTS_STREAM_SQL = SEALING_FACTS_SQL
+SEAL_LEVELS_STREAM_SQL = SEAL_LEVELS_SQL

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearslate.plans import caseload, expungement_reports, facts, jobs, quality, sealing_reports
 from clearslate.session import checkpoint_root
-from clearslate.sources.court import Court
+from clearslate.sources.court import Court, table_path
+from clearslate.streaming import facts_stream, intake
 
 
 def _court(spark: SparkSession, root: str) -> Court:
@@ -450,3 +451,26 @@ def expungement_report_book(spark: SparkSession, root: str) -> DataFrame:
 def sealing_report_book(spark: SparkSession, root: str) -> DataFrame:
     """Build sealing facts once and write every sealing report; return the index."""
     return jobs.sealing_report_book(spark, root, _run_folder(spark, "sealing-reports"))
+
+
+# ---------------------------------------------------------------- streams
+
+def charge_intake_by_day_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Charge rows per county and scrape day, counted from the charges read as a stream."""
+    return intake.run_charge_intake(spark, table_path(root, "court_charges"), _run_folder(spark, "charge-intake"))
+
+
+def sealing_facts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The sealing fact table maintained from case and charge streams."""
+    return facts_stream.sealing_facts_stream(
+        spark, table_path(root, "court_cases"), table_path(root, "court_charges"),
+        _run_folder(spark, "sealing-facts-stream"),
+    )
+
+
+def seal_levels_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship sealing levels maintained from case and charge streams."""
+    return facts_stream.seal_levels_stream(
+        spark, table_path(root, "court_cases"), table_path(root, "court_charges"),
+        _run_folder(spark, "seal-levels-stream"),
+    )
