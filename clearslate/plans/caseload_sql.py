@@ -214,3 +214,34 @@ SELECT c.county, lower({PERSON_ID_SQL}) AS person_key, count(*) AS dockets,
 FROM court_cases c LEFT JOIN per ON per.county = c.county AND per.docket_number = c.docket_number
 GROUP BY ALL
 """
+
+APPROX_TOP_STATUTES_SQL = """
+SELECT statute, count(*) AS charges FROM court_charges WHERE statute IS NOT NULL
+GROUP BY statute ORDER BY charges DESC, statute LIMIT 20
+"""
+
+# Connected components of the docket links, by transitive closure over person keys.
+CROSS_COUNTY_PERSON_CLUSTERS_SQL = f"""
+WITH RECURSIVE d AS (
+    SELECT docket_number, lower({PERSON_ID_SQL}) AS pkey,
+           CASE WHEN trim(first_name) IS NOT NULL AND trim(last_name) IS NOT NULL AND dob IS NOT NULL
+                THEN lower(trim(first_name)) || chr(1) || lower(trim(last_name)) || chr(1) || CAST(dob AS VARCHAR)
+           END AS nkey
+    FROM court_cases
+),
+links AS (
+    SELECT DISTINCT a.pkey AS x, b.pkey AS y FROM d a JOIN d b ON a.nkey = b.nkey
+),
+reach(x, y) AS (
+    SELECT DISTINCT pkey, pkey FROM d
+    UNION
+    SELECT reach.x, links.y FROM reach JOIN links ON links.x = reach.y
+),
+first_docket AS (SELECT pkey, min(docket_number) AS first FROM d GROUP BY pkey),
+label AS (
+    SELECT reach.x AS pkey, min(first_docket.first) AS cluster_id
+    FROM reach JOIN first_docket ON first_docket.pkey = reach.y GROUP BY reach.x
+),
+clustered AS (SELECT d.docket_number, label.cluster_id FROM d JOIN label USING (pkey))
+SELECT docket_number, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM clustered
+"""

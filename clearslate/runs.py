@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearslate.plans import caseload, expungement_reports, facts, jobs, quality, sealing_reports
+from clearslate.plans import caseload, estimates, expungement_reports, facts, jobs, people, quality, sealing_reports
 from clearslate.session import checkpoint_root
 from clearslate.sources.court import Court, table_path
 from clearslate.streaming import facts_stream, intake
@@ -474,3 +474,30 @@ def seal_levels_stream(spark: SparkSession, root: str) -> DataFrame:
         spark, table_path(root, "court_cases"), table_path(root, "court_charges"),
         _run_folder(spark, "seal-levels-stream"),
     )
+
+
+# ---------------------------------------------------------------- estimates and people
+
+def approx_people_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct people per county (within two percent)."""
+    return estimates.approx_people_by_county(_court(spark, root))
+
+
+def approx_disposition_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50/90/99th percentile days from filing to disposition per county."""
+    return estimates.approx_disposition_delay_quantiles(_court(spark, root))
+
+
+def approx_top_statutes(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most charged statutes over all counties."""
+    return estimates.approx_top_statutes(_court(spark, root))
+
+
+def cross_county_person_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Dockets grouped into likely people across counties."""
+    return people.cross_county_person_clusters(_court(spark, root))
+
+
+def unknown_disposition_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """A learned Conviction / Non-Conviction guess for charges the rules leave Unknown."""
+    return people.unknown_disposition_classifier(_court(spark, root))
