@@ -245,3 +245,10 @@ label AS (
 clustered AS (SELECT d.docket_number, label.cluster_id FROM d JOIN label USING (pkey))
 SELECT docket_number, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM clustered
 """
+
+TOP_NON_GUILTY_DISPOSITIONS_SQL = f"""
+SELECT disposition, n FROM ({NON_GUILTY_DISPOSITIONS_SQL}) ORDER BY n DESC, disposition ASC NULLS LAST LIMIT 15
+"""
+TOP_FAVORABLE_DISPOSITIONS_SQL = f"""
+SELECT disposition, n FROM ({FAVORABLE_DISPOSITIONS_SQL}) ORDER BY n DESC, disposition ASC NULLS LAST LIMIT 10
+"""

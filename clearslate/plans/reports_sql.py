@@ -233,3 +233,4 @@ SEAL_LEVELS_BY_WAIT_SQL = "\nUNION ALL\n".join(
     f"SELECT CAST({days} AS INTEGER) AS wait_days, * FROM ({levels_sql(judged_sealing_sql(days), 's_any = 1')})"
     for days in (1825, 2555, 3650)
 )
+EXPUNGE_LEVELS_EXCLUDING_COUNTY_SQL = f"SELECT * FROM ({EXPUNGE_LEVELS_SQL}) WHERE county <> '{P.excluded_county}'"

@@ -501,3 +501,20 @@ def cross_county_person_clusters(spark: SparkSession, root: str) -> DataFrame:
 def unknown_disposition_classifier(spark: SparkSession, root: str) -> DataFrame:
     """A learned Conviction / Non-Conviction guess for charges the rules leave Unknown."""
     return people.unknown_disposition_classifier(_court(spark, root))
+
+
+# ---------------------------------------------------------------- published variants
+
+def expunge_levels_excluding_county(spark: SparkSession, root: str) -> DataFrame:
+    """Expungement levels with the excluded county removed after the record rollup."""
+    return expungement_reports.expunge_levels_excluding_county(_court(spark, root))
+
+
+def top_non_guilty_dispositions(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen most frequent non-guilty dispositions over all counties."""
+    return caseload.top_non_guilty_dispositions(_court(spark, root))
+
+
+def top_favorable_dispositions(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent favourable dispositions over all counties."""
+    return caseload.top_favorable_dispositions(_court(spark, root))
