@@ -50,6 +50,9 @@ SEX_OFFENSE_SECTIONS = (
     "6301 §§ A1ii", "6312", "6318", "6320", "7507.1",
 )
 
+# Anchored pattern of the sex-offence sections, each quoted literally.
+SEX_OFFENSE_PATTERN = r"^\s*" + CRIMES_CODE + "(?:" + "|".join(r"\Q" + s + r"\E" for s in SEX_OFFENSE_SECTIONS) + ")"
+
 # Lifetime-record offences: (profile flag, section prefix after "18 § ").
 LIFETIME_OFFENSE_PREFIXES = (
     ("abuse_of_a_corpse_5510", "5510"),
@@ -128,14 +131,18 @@ def ard_status(category: Column, status: Column) -> Column:
 
 
 def prohibited_offense(statute: Column) -> Column:
-    """Barred offence group of a statute, or null; the first matching group wins."""
-    stripped = F.regexp_replace(statute, r"^\s+|\s+$", "")
+    """Barred offence group of a statute, or null; the first matching group wins.
+
+    The sex-offence test applies to the statute with surrounding white space
+    removed.  Since no listed prefix ends in white space, that equals one
+    anchored pattern on the raw text that skips leading white space, so each row
+    is matched once instead of once per listed section.
+    """
     expr = None
     for label, sections in BARRED_OFFENSE_GROUPS:
         test = any_of([statute.startswith(CRIMES_CODE + s) for s in sections])
         expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
-    sex = any_of([stripped.startswith(CRIMES_CODE + s) for s in SEX_OFFENSE_SECTIONS])
-    return expr.when(sex, F.lit(SEX_OFFENSE_LABEL))
+    return expr.when(statute.rlike(SEX_OFFENSE_PATTERN), F.lit(SEX_OFFENSE_LABEL))
 
 
 def restarts_conviction_clock(grade: Column) -> Column:

@@ -9,7 +9,9 @@ joins each aggregate row to its case and attaches the person key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearslate.functions.classify import (
@@ -27,6 +29,21 @@ from clearslate.operators.relations import DOCKET_KEY
 from clearslate.policy import Policy
 
 
+def charge_order(sequence_number: Column, charge_id: Column) -> Column:
+    """Exact numeric key ordering charges by (sequence_number, charge_id).
+
+    Both are shifted to be non-negative and packed into a decimal(38,0)
+    (at most 2**96), which, unlike a struct, fits Spark's hash-aggregation
+    buffer, so ``min_by`` over it combines map-side without a sort.
+    """
+    def big(n: int) -> Column:
+        return F.lit(Decimal(n)).cast("decimal(38,0)")
+
+    seq = sequence_number.cast("decimal(38,0)") + big(2**31)
+    cid = charge_id.cast("decimal(38,0)") + big(2**63)
+    return (seq * big(2**64) + cid).cast("decimal(38,0)")
+
+
 def docket_stats(charges: DataFrame) -> DataFrame:
     """Per (county, docket_number): charge counts, bars and profile contributions."""
     conviction = F.col("conviction")
@@ -41,7 +58,8 @@ def docket_stats(charges: DataFrame) -> DataFrame:
         F.count_if(conviction).alias("convictions"),
         F.count_if(conviction & restarts_conviction_clock(F.col("grade"))).alias("clock_restarts"),
         F.bool_or(conviction & bars_same_case(F.col("grade"))).alias("same_case_bar"),
-        F.min_by("disposition_date", F.struct("sequence_number", "charge_id")).alias("first_disposition_date"),
+        F.min_by("disposition_date", charge_order(F.col("sequence_number"), F.col("charge_id")))
+        .alias("first_disposition_date"),
         *[F.sum(c).alias(name) for name, c in counts.items()],
         *[F.bool_or(c).alias(name) for name, c in flags.items()],
     )

@@ -2,32 +2,33 @@
 
 Catalyst prunes columns per branch, so a frame consumed by several branches is
 recomputed in each (its exchanges differ and cannot be reused).  For frames
-built from the largest table (the docket table, the fact table) it is cheaper to
-compute them once and read them back.  ``checkpoint()`` writes to the shared
-folder named by ``spark.checkpoint.dir``, so the copy survives the loss of an
-executor and cuts the lineage.  Without a configured folder the frame is
-returned unchanged (still correct, only recomputed).
+built from the largest table (the docket table) it is cheaper to compute them
+once and read them back.  The frame is written as a Parquet table under the
+shared folder named by ``spark.checkpoint.dir``: it is computed exactly once
+(a reliable RDD checkpoint would compute it twice unless cached), it survives
+the loss of an executor, it cuts the lineage, and reading it back keeps column
+pruning and filter pushdown.  Without a configured folder the frame is returned
+unchanged (still correct, only recomputed).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
     spark = df.sparkSession
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    return None
+    return configured or spark.sparkContext.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "frame") -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and return the stored copy."""
-    if checkpoint_dir(df) is None:
+    root = checkpoint_dir(df)
+    if not root:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{root.rstrip('/')}/clearslate-tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

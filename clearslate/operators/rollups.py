@@ -84,32 +84,49 @@ def _zero_filled_sum(parts: Sequence[DataFrame], key: str, columns: Sequence[str
     return union.groupBy(key).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
 
 
+def _docket_and_person_rows(per_docket: DataFrame, docket_key: str, amount: bool) -> DataFrame:
+    """Aggregate docket rows under two roles in one pass: role 0 keyed by ``docket_key``,
+    role 1 keyed by person.  Forking the plan into a docket branch and a person
+    branch would make Spark compute the fact rows twice; this keeps one chain."""
+    role = F.explode(F.array(F.lit(0), F.lit(1))).alias("role")
+    rows = per_docket.select(role, "*").withColumn(
+        "key", F.when(F.col("role") == 0, F.col(docket_key)).otherwise(F.col("person_key"))
+    )
+    order = placement_order()
+    extra = [F.max("amount").alias("amount"), F.min_by("amount", order).alias("placed_amount")] if amount else []
+    return rows.groupBy("role", "key").agg(
+        F.sum("flagged").cast("long").alias("flagged"),
+        F.sum("rows").cast("long").alias("rows"),
+        F.count_if(F.col("flagged") == F.col("rows")).alias("full"),
+        F.count_if((F.col("flagged") > 0) & (F.col("flagged") < F.col("rows"))).alias("partial"),
+        F.bool_and(F.col("flagged") == F.col("rows")).alias("all_flagged"),
+        F.min_by("county", order).alias("placed_county"),
+        *extra,
+    )
+
+
 def levels(df: DataFrame, flagged: Column) -> DataFrame:
     """Per county present: charges_eligible, cases_fully_eligible,
     cases_partially_eligible, records_fully_eligible (zeros kept).
 
     Persons are lower-cased person ids across counties, counted under the county
-    of their representative row.
+    of their representative row.  One linear plan: fact rows -> docket rows ->
+    (county | person) rows -> county rows.
     """
-    per_docket = docket_rollup(df, flagged)
-    cases = per_docket.groupBy("county").agg(
-        F.sum("flagged").cast("long").alias("charges_eligible"),
-        F.count_if((F.col("flagged") == F.col("rows"))).cast("long").alias("cases_fully_eligible"),
-        F.count_if((F.col("flagged") > 0) & (F.col("flagged") < F.col("rows"))).cast("long")
-        .alias("cases_partially_eligible"),
-        F.lit(0).cast("long").alias("records_fully_eligible"),
-    )
-    records = (
-        person_rollup(per_docket)
-        .groupBy("county")
-        .agg(
-            F.lit(0).cast("long").alias("charges_eligible"),
-            F.lit(0).cast("long").alias("cases_fully_eligible"),
-            F.lit(0).cast("long").alias("cases_partially_eligible"),
-            F.count_if(F.col("all_flagged")).cast("long").alias("records_fully_eligible"),
+    per_key = _docket_and_person_rows(docket_rollup(df, flagged), "county", amount=False)
+    is_docket = F.col("role") == 0
+    zero = F.lit(0).cast("long")
+    return (
+        per_key.select(
+            F.when(is_docket, F.col("key")).otherwise(F.col("placed_county")).alias("county"),
+            F.when(is_docket, F.col("flagged")).otherwise(zero).alias("charges_eligible"),
+            F.when(is_docket, F.col("full")).otherwise(zero).alias("cases_fully_eligible"),
+            F.when(is_docket, F.col("partial")).otherwise(zero).alias("cases_partially_eligible"),
+            F.when(~is_docket & F.col("all_flagged"), F.lit(1)).otherwise(zero).alias("records_fully_eligible"),
         )
+        .groupBy("county")
+        .agg(*[F.sum(c).cast("long").alias(c) for c in LEVEL_COLUMNS])
     )
-    return _zero_filled_sum([cases, records], "county", LEVEL_COLUMNS).select("county", *LEVEL_COLUMNS)
 
 
 def case_breakdown(df: DataFrame, flagged: Column) -> DataFrame:
@@ -156,28 +173,28 @@ def debt_buckets(df: DataFrame, flagged: Column, amount: str, limits: Sequence[i
     so counts never fall as limits rise.
     """
     spark = df.sparkSession
-    per_docket = docket_rollup(df, flagged, amount)
-    flagged_dockets = per_docket.where(F.col("flagged") > 0)
-    cases = flagged_dockets.select(
-        _covered_buckets(F.col("amount"), limits).alias("bucket"),
-        F.col("flagged").cast("long").alias("charges_eligible"),
-        flag(F.col("flagged") == F.col("rows")).cast("long").alias("cases_fully_eligible"),
-        flag(F.col("flagged") < F.col("rows")).cast("long").alias("cases_partially_eligible"),
-        F.lit(0).cast("long").alias("records_fully_eligible"),
+    per_key = _docket_and_person_rows(docket_rollup(df, flagged, amount), "docket_number", amount=True)
+    is_docket = F.col("role") == 0
+    counted = per_key.where(
+        (is_docket & (F.col("flagged") > 0)) | (~is_docket & F.col("all_flagged"))
     )
-    records = person_rollup(per_docket, with_amount=True).where(F.col("all_flagged")).select(
-        _covered_buckets(F.col("amount"), limits).alias("bucket"),
-        F.lit(0).cast("long").alias("charges_eligible"),
-        F.lit(0).cast("long").alias("cases_fully_eligible"),
-        F.lit(0).cast("long").alias("cases_partially_eligible"),
-        F.lit(1).cast("long").alias("records_fully_eligible"),
+    zero = F.lit(0).cast("long")
+    contributions = counted.select(
+        _covered_buckets(F.when(is_docket, F.col("amount")).otherwise(F.col("placed_amount")), limits)
+        .alias("bucket"),
+        F.when(is_docket, F.col("flagged")).otherwise(zero).alias("charges_eligible"),
+        F.when(is_docket & (F.col("flagged") == F.col("rows")), F.lit(1)).otherwise(zero)
+        .alias("cases_fully_eligible"),
+        F.when(is_docket & (F.col("flagged") < F.col("rows")), F.lit(1)).otherwise(zero)
+        .alias("cases_partially_eligible"),
+        F.when(is_docket, zero).otherwise(F.lit(1)).alias("records_fully_eligible"),
     )
     zeros = spark.range(len(limits) + 1).select(
         F.col("id").cast("int").alias("bucket"), *[F.lit(0).cast("long").alias(c) for c in LEVEL_COLUMNS]
     )
     label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("bucket") + 1)
     return (
-        _zero_filled_sum([zeros, cases, records], "bucket", LEVEL_COLUMNS)
+        _zero_filled_sum([zeros, contributions], "bucket", LEVEL_COLUMNS)
         .select(label.alias("amount"), *LEVEL_COLUMNS, "bucket")
         .orderBy("bucket")
         .drop("bucket")

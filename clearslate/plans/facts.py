@@ -46,7 +46,7 @@ def dockets(court: Court) -> DataFrame:
     once instead of being recomputed from the charges in every branch.
     """
     return court.derived(
-        "dockets", lambda: materialize(docket_table(court.cases, court.charges, court.policy))
+        "dockets", lambda: materialize(docket_table(court.cases, court.charges, court.policy), "dockets")
     )
 
 
