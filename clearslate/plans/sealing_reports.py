@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clearslate.functions.classify import CONVICTION
 from clearslate.operators import rollups
 from clearslate.plans.facts import (
+    dockets,
     judge_sealing,
     judged_expungement_facts,
     judged_sealing_facts,
@@ -78,8 +79,12 @@ def seal_levels_excluding_county(court: Court) -> DataFrame:
 
 
 def seal_levels_by_wait(court: Court, waits: tuple[int, ...] = (1825, 2555, 3650)) -> DataFrame:
-    """What-if: ``seal_levels`` with the conviction-free wait set to each of ``waits`` days."""
+    """What-if: ``seal_levels`` with the conviction-free wait set to each of ``waits`` days.
+
+    The docket table does not depend on the wait, so it is built once and shared.
+    """
     parts = []
+    dockets(court)
     for days in waits:
         what_if = court.with_policy(court.policy.with_conviction_free_days(days))
         parts.append(seal_levels(what_if).select(F.lit(days).alias("wait_days"), "*"))
