@@ -250,3 +250,18 @@ def disposition_groups(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*keys, F.lower(F.col("disposition")).alias("_group")).agg(
         F.min("disposition").alias("disposition"), F.count(F.lit(1)).alias("n")
     ).drop("_group")
+
+
+def union_county_counts(per_county: DataFrame, keys: Sequence[str], distinct: bool = False,
+                        name: str = "n") -> DataFrame:
+    """Combine per-county counts (county, keys..., n) into totals per ``keys``.
+
+    With ``distinct`` the per-county rows are first merged as a set union, as a
+    SQL ``UNION`` of per-county queries would do: a county's row disappears when
+    another county has the same key and count.  That reproduces reports built
+    that way; the default keeps every county's count.
+    """
+    rows = per_county.select(*keys, name)
+    if distinct:
+        rows = rows.distinct()
+    return rows.groupBy(*keys).agg(F.sum(name).cast("long").alias(name))

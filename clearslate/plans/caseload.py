@@ -127,10 +127,17 @@ def withdrawn_cases_by_year(court: Court) -> DataFrame:
     )
 
 
-def quashed_by_year(court: Court) -> DataFrame:
-    """All counties together on an extended spine (later years with a count kept)."""
+def quashed_by_year(court: Court, compat: bool = False) -> DataFrame:
+    """All counties together on an extended spine (later years with a count kept).
+
+    ``compat`` merges the per-county counts as a set union first (see
+    ``rollups.union_county_counts``).
+    """
     p = court.policy
-    counts = _from_floor(_flagged_closed(court, "quashed"), court).groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+    per_county = (
+        _from_floor(_flagged_closed(court, "quashed"), court).groupBy("county", "year").agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = rollups.union_county_counts(per_county, ["year"], distinct=compat)
     return rollups.year_spine_fill(counts, p.first_report_year, p.last_spine_year, keep_later=True)
 
 
@@ -147,13 +154,13 @@ def migrated_by_year(court: Court) -> DataFrame:
     ).select("county", "year", "n")
 
 
-def seal_non_conviction_by_year(court: Court) -> DataFrame:
-    """Favourably ended charges in closed cases, all counties, by filing year (null year kept)."""
-    return (
-        _flagged_closed(court, "favorable")
-        .groupBy(_year())
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def seal_non_conviction_by_year(court: Court, compat: bool = False) -> DataFrame:
+    """Favourably ended charges in closed cases, all counties, by filing year (null year kept).
+
+    ``compat`` merges the per-county counts as a set union first.
+    """
+    per_county = _flagged_closed(court, "favorable").groupBy("county", _year()).agg(F.count(F.lit(1)).alias("n"))
+    return rollups.union_county_counts(per_county, ["year"], distinct=compat)
 
 
 # ---------------------------------------------------------------- dispositions
@@ -175,8 +182,20 @@ def non_guilty_dispositions(court: Court) -> DataFrame:
     return _dispositions_passing(court, "non_guilty")
 
 
-def favorable_dispositions(court: Court) -> DataFrame:
-    return _dispositions_passing(court, "favorable")
+def favorable_dispositions(court: Court, compat: bool = False) -> DataFrame:
+    """Totals of each favourable disposition over all counties.
+
+    ``compat`` counts per county first and merges those counts as a set union,
+    so equal per-county counts of one disposition collapse.
+    """
+    if not compat:
+        return _dispositions_passing(court, "favorable")
+    per_county = rollups.disposition_groups(closed_charges(court), ["county"])
+    merged = rollups.union_county_counts(per_county, ["disposition"], distinct=True)
+    regrouped = merged.groupBy(F.lower(F.col("disposition")).alias("_group")).agg(
+        F.min("disposition").alias("disposition"), F.sum("n").cast("long").alias("n")
+    )
+    return regrouped.where(disposition_flags(F.col("disposition"))["favorable"]).select("disposition", "n")
 
 
 def top_non_guilty_dispositions(court: Court, k: int = 15) -> DataFrame:
