@@ -30,7 +30,9 @@ walk has an exact closed form instead, evaluated for every anchor at once:
 Everything is computed on per-person *distinct dates*, which are bounded by the
 calendar rather than by the data volume, with one sort per person: the anchors
 and the dates are unioned and scanned in descending date order, so "first date
-on or after ``a``" is a running minimum (linear, unlike a following-rows frame).
+on or after ``a``" is a running minimum and "next qualifying date" is the last
+non-null value over the preceding rows (both linear, unlike following-rows
+frames, which Spark evaluates in quadratic time).
 """
 
 from __future__ import annotations
@@ -59,60 +61,57 @@ def free_periods(
     ``anchors`` has columns county, person_key, anchor (null anchors are left
     out; callers join back with a left join so they get null results).
     ``dates`` has one row per (county, person_key, filing_date) with a column
-    ``qualifying`` counting the rows of that date that restart the clock, and
-    ``rows`` counting all rows.  ``waits`` maps an output prefix to a period in
-    days; the result has ``<prefix>_status`` and ``<prefix>_date`` for each.
+    ``qualifying`` counting the rows of that date that restart the clock.
+    ``waits`` maps an output prefix to a period in days; the result has
+    ``<prefix>_status`` and ``<prefix>_date`` for each.
+
+    One exchange and one sort per person: anchors and dates are scanned in
+    descending date order by two window passes over the same ordering.
     """
-    asc = Window.partitionBy(*PERSON).orderBy("filing_date")
-    nxt = F.lead("filing_date").over(asc)
-    prv = F.lag("filing_date").over(asc)
-    qualifying_dates = dates.where(F.col(qualifying) > 0).select(
+    history = dates.select(
         *PERSON,
         F.col("filing_date").alias("d"),
         F.lit(1).alias("kind"),
-        F.lit(True).alias("qualifies"),
-        *[
-            (nxt.isNull() | (F.datediff(nxt, F.col("filing_date")) >= F.lit(days))).alias(f"island_end_{name}")
-            for name, days in waits.items()
-        ],
-        F.when(
-            nxt.isNull(),
-            F.when(F.col(qualifying) >= 2, F.col("filing_date")).otherwise(prv),
-        ).alias("second_last_here"),
-    )
-    other_dates = dates.where(~(F.col(qualifying) > 0)).select(
-        *PERSON,
-        F.col("filing_date").alias("d"),
-        F.lit(1).alias("kind"),
-        F.lit(False).alias("qualifies"),
-        *[F.lit(None).cast("boolean").alias(f"island_end_{name}") for name in waits],
-        F.lit(None).cast("date").alias("second_last_here"),
+        F.col(qualifying).cast("long").alias("n_q"),
     )
     anchor_rows = (
         anchors.where(F.col("anchor").isNotNull())
         .select(*PERSON, F.col("anchor").alias("d"))
         .distinct()
-        .select(
-            *PERSON,
-            "d",
-            F.lit(0).alias("kind"),
-            F.lit(False).alias("qualifies"),
-            *[F.lit(None).cast("boolean").alias(f"island_end_{name}") for name in waits],
-            F.lit(None).cast("date").alias("second_last_here"),
-        )
+        .select(*PERSON, "d", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("n_q"))
     )
     order = Window.partitionBy(*PERSON).orderBy(F.col("d").desc(), F.col("kind").desc())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = F.col("d")
-    scanned = qualifying_dates.unionByName(other_dates).unionByName(anchor_rows).select(
+    qualifies = (F.col("kind") == 1) & (F.col("n_q") > 0)
+
+    # Pass 1: the next qualifying date above each row, and each qualifying row's
+    # rank from the latest.
+    first_pass = history.unionByName(anchor_rows).select(
+        "*",
+        F.last(F.when(qualifies, d), ignorenulls=True).over(before).alias("next_q"),
+        F.sum(F.when(qualifies, 1).otherwise(0)).over(running).alias("q_rank"),
+    )
+    # Pass 2 (same ordering, no new sort): island ends, the first qualifying date
+    # and first island end on or after each anchor, the latest filing date and
+    # the second-latest qualifying row.
+    island_end = {
+        name: qualifies & (F.col("next_q").isNull() | (F.datediff(F.col("next_q"), d) >= F.lit(days)))
+        for name, days in waits.items()
+    }
+    latest_q = F.max(F.when(qualifies, d)).over(whole)
+    latest_q_rows = F.max(F.when(qualifies & (F.col("q_rank") == 1), F.col("n_q"))).over(whole)
+    second_q = F.max(F.when(qualifies & (F.col("q_rank") == 2), d)).over(whole)
+    scanned = first_pass.select(
         *PERSON,
         "d",
         "kind",
-        F.min(F.when(F.col("qualifies"), d)).over(running).alias("next_qualifying"),
-        *[F.min(F.when(F.col(f"island_end_{name}"), d)).over(running).alias(f"end_{name}") for name in waits],
+        F.min(F.when(qualifies, d)).over(running).alias("next_qualifying"),
+        *[F.min(F.when(cond, d)).over(running).alias(f"end_{name}") for name, cond in island_end.items()],
         F.max(F.when(F.col("kind") == 1, d)).over(whole).alias("last_filing"),
-        F.max("second_last_here").over(whole).alias("second_last"),
+        F.when(latest_q_rows >= 2, latest_q).otherwise(second_q).alias("second_last"),
     ).where(F.col("kind") == 0)
 
     outputs: list[Column] = []
