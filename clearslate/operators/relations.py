@@ -55,3 +55,13 @@ def removed_cases(not_found: DataFrame, previous_cases: DataFrame) -> DataFrame:
 def orphan_charges(cases: DataFrame, charges: DataFrame) -> DataFrame:
     """Charge rows whose (county, docket_number) has no case row."""
     return charges.join(cases.select(*DOCKET_KEY), DOCKET_KEY, "left_anti")
+
+
+def docket_charges(cases: DataFrame, charges: DataFrame, county: str, docket_number: str) -> DataFrame:
+    """All charges of one docket with its case's columns.
+
+    The equality filters sit directly on both scans, so Parquet row groups and
+    county partitions that cannot hold the docket are skipped.
+    """
+    key = (F.col("county") == F.lit(county)) & (F.col("docket_number") == F.lit(docket_number))
+    return case_charges(cases.where(key), charges.where(key))
