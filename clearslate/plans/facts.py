@@ -332,3 +332,54 @@ def misdemeanor_but_for(gate: str):
         if other != gate:
             cond = cond & (F.col(f"{other}_pass") == 1)
     return cond
+
+
+def judged_relief_rows(court: Court) -> DataFrame:
+    """Every charge of a closed case with both verdicts (``x_any``, ``s_any``).
+
+    The expungement inputs (per docket and disposition date) and the sealing
+    inputs (per docket) are joined at docket grain first, so the charges are
+    shuffled once instead of once per fact table plus a join of the two.
+    """
+    expunge_info = _arrest_free_by_disposition_date(court)
+    seal_info = _sealing_dockets(court).select(
+        *DOCKET_KEY,
+        F.col("ten_year_status").alias("seal_wait_status"),
+        "case_anchor_date",
+        "same_case_bar",
+        "lifetime_bar",
+    )
+    info = expunge_info.join(seal_info, DOCKET_KEY, "inner").alias("i")
+    charges = court.charges.alias("c")
+    joined = charges.join(
+        info,
+        (F.col("c.county") == F.col("i.county"))
+        & (F.col("c.docket_number") == F.col("i.docket_number"))
+        & F.col("c.disposition_date").eqNullSafe(F.col("i.disposition_date")),
+        "inner",
+    )
+    category = disposition_category(F.col("c.disposition"))
+    rows = joined.select(
+        F.col("i.county").alias("county"),
+        F.col("i.docket_number").alias("docket_number"),
+        F.col("c.charge_id").alias("charge_id"),
+        category.alias("disposition_category"),
+        F.upper(F.col("c.grade")).alias("charge_grade"),
+        F.col("i.five_year_status").alias("five_year_status"),
+        ard_status(category, F.col("i.status")).alias("ard_status"),
+        F.col("i.age").alias("age"),
+        F.col("i.ten_year_status").alias("ten_year_status"),
+        F.col("i.fines_and_fees").alias("fines_and_fees"),
+        F.col("i.restitution").alias("restitution"),
+        F.col("i.seal_wait_status").alias("seal_wait_status"),
+        F.col("i.case_anchor_date").alias("case_anchor_date"),
+        F.col("i.same_case_bar").alias("same_case_bar"),
+        F.col("i.lifetime_bar").alias("lifetime_bar"),
+        prohibited_offense(F.col("c.statute")).alias("prohibited_offense"),
+    )
+    expunged = judge_expungement(rows, court.policy.elder_age).select(
+        "county", "docket_number", "charge_id", "x_any", "disposition_category", "charge_grade", "restitution",
+        F.col("seal_wait_status").alias("ten_year_status"), F.col("case_anchor_date").alias("disposition_date"),
+        "same_case_bar", "lifetime_bar", "prohibited_offense",
+    )
+    return judge_sealing(expunged, court.policy).select("county", "docket_number", "charge_id", "x_any", "s_any")

@@ -16,7 +16,7 @@ from clearslate.operators import rollups
 from clearslate.plans.facts import (
     dockets,
     judge_sealing,
-    judged_expungement_facts,
+    judged_relief_rows,
     judged_sealing_facts,
     misdemeanor_but_for,
 )
@@ -220,10 +220,8 @@ def record_blockers(court: Court) -> DataFrame:
 
 def relief_any_by_county(court: Court) -> DataFrame:
     """Per county: charges expungeable only, sealable only, both, or either."""
-    x = judged_expungement_facts(court).select("charge_id", "county", "x_any")
-    s = _facts(court).select("charge_id", "county", "s_any")
-    both = x.join(s, ["county", "charge_id"], "inner")
-    return both.groupBy("county").agg(
+    rows = judged_relief_rows(court)
+    return rows.groupBy("county").agg(
         F.count_if((F.col("x_any") == 1) & (F.col("s_any") == 0)).alias("expunge_only"),
         F.count_if((F.col("x_any") == 0) & (F.col("s_any") == 1)).alias("seal_only"),
         F.count_if((F.col("x_any") == 1) & (F.col("s_any") == 1)).alias("both"),
