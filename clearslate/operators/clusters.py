@@ -10,6 +10,11 @@ key and its name-and-birth-date key.  Labels -- the smallest docket number seen
 -- propagate over those edges until nothing changes; each round is two
 key-level joins and aggregations (combined map-side), and the label table is
 checkpointed every round so the lineage stays short.
+
+The unknown defendant (no name, birth date or gender) shares one person key
+over a large share of all dockets, and its cluster is as large; the joins that
+hand labels and cluster sizes back to dockets spread such keys over several
+tasks (``operators/skew.py``).
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clearslate.functions.identity import person_id, person_key
 from clearslate.operators.materialize import materialize
+from clearslate.operators.skew import DEFAULT_ROWS_PER_SPLIT, fetch_hot_keys, split_hot_join
 
 
 def identity_keys(cases: DataFrame) -> DataFrame:
@@ -33,10 +39,12 @@ def identity_keys(cases: DataFrame) -> DataFrame:
     return cases.select("docket_number", person_key(pid).alias("pkey"), name_key.alias("nkey"))
 
 
-def person_clusters(cases: DataFrame) -> DataFrame:
+def person_clusters(cases: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """docket_number, cluster_id (smallest docket of its cluster), cluster_size."""
     keys = materialize(identity_keys(cases))
-    labels = materialize(keys.groupBy("pkey").agg(F.min("docket_number").alias("label")))
+    first = materialize(keys.groupBy("pkey").agg(F.min("docket_number").alias("label"), F.count(F.lit(1)).alias("n")))
+    hot_pkeys = fetch_hot_keys(first, ["pkey"], "n", rows_per_split)
+    labels = first.select("pkey", "label")
     edges = materialize(keys.where(F.col("nkey").isNotNull()).select("pkey", "nkey").distinct())
     while True:
         by_name = edges.join(labels, "pkey").groupBy("nkey").agg(F.min("label").alias("name_label"))
@@ -50,6 +58,12 @@ def person_clusters(cases: DataFrame) -> DataFrame:
         labels = updated
         if changed == 0:
             break
-    clustered = keys.join(labels, "pkey").select("docket_number", F.col("label").alias("cluster_id"))
+    clustered = materialize(
+        split_hot_join(keys, labels, ["pkey"], hot_pkeys, "docket_number")
+        .select("docket_number", F.col("label").alias("cluster_id"))
+    )
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return clustered.join(sizes, "cluster_id").select("docket_number", "cluster_id", "cluster_size")
+    hot_clusters = fetch_hot_keys(sizes, ["cluster_id"], "cluster_size", rows_per_split)
+    return split_hot_join(clustered, sizes, ["cluster_id"], hot_clusters, "docket_number").select(
+        "docket_number", "cluster_id", "cluster_size"
+    )

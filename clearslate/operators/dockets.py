@@ -101,10 +101,15 @@ def person_dates(dockets: DataFrame) -> DataFrame:
 
 
 def person_profiles(dockets: DataFrame) -> DataFrame:
-    """Lifetime profile per person and county over all their dockets, any status."""
+    """Lifetime profile per person and county over all their dockets, any status.
+
+    ``dockets`` counts the person's dockets; joins use it to spread people with
+    very many dockets over several tasks.
+    """
     return (
         dockets.groupBy("county", "person_key")
         .agg(
+            F.count(F.lit(1)).alias("dockets"),
             *[F.sum(c).cast("int").alias(c) for c in ("fs", "m1s", "ms")],
             *[F.bool_or(c).alias(c) for c in PROFILE_FLAG_NAMES],
         )

@@ -49,13 +49,13 @@ def placement_order() -> Column:
     )
 
 
-def docket_rollup(df: DataFrame, flagged: Column, amount: str | None = None) -> DataFrame:
-    """Per docket: flagged rows, all rows, person key, filing date and balance."""
+def docket_rollup(df: DataFrame, flagged: Column, amount: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Per docket (and ``by`` keys): flagged rows, all rows, person key, filing date and balance."""
     extra = [F.max(amount).alias("amount")] if amount else []
     return (
-        df.select("county", "docket_number", "person_id", "filing_date", *( [amount] if amount else []),
+        df.select(*by, "county", "docket_number", "person_id", "filing_date", *( [amount] if amount else []),
                   flag(flagged).alias("flagged_row"))
-        .groupBy("county", "docket_number")
+        .groupBy(*by, "county", "docket_number")
         .agg(
             F.sum("flagged_row").alias("flagged"),
             F.count(F.lit(1)).alias("rows"),
@@ -84,7 +84,8 @@ def _zero_filled_sum(parts: Sequence[DataFrame], key: str, columns: Sequence[str
     return union.groupBy(key).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
 
 
-def _docket_and_person_rows(per_docket: DataFrame, docket_key: str, amount: bool) -> DataFrame:
+def _docket_and_person_rows(per_docket: DataFrame, docket_key: str, amount: bool,
+                            by: Sequence[str] = ()) -> DataFrame:
     """Aggregate docket rows under two roles in one pass: role 0 keyed by ``docket_key``,
     role 1 keyed by person.  Forking the plan into a docket branch and a person
     branch would make Spark compute the fact rows twice; this keeps one chain."""
@@ -94,7 +95,7 @@ def _docket_and_person_rows(per_docket: DataFrame, docket_key: str, amount: bool
     )
     order = placement_order()
     extra = [F.max("amount").alias("amount"), F.min_by("amount", order).alias("placed_amount")] if amount else []
-    return rows.groupBy("role", "key").agg(
+    return rows.groupBy("role", *by, "key").agg(
         F.sum("flagged").cast("long").alias("flagged"),
         F.sum("rows").cast("long").alias("rows"),
         F.count_if(F.col("flagged") == F.col("rows")).alias("full"),
@@ -105,26 +106,28 @@ def _docket_and_person_rows(per_docket: DataFrame, docket_key: str, amount: bool
     )
 
 
-def levels(df: DataFrame, flagged: Column) -> DataFrame:
+def levels(df: DataFrame, flagged: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per county present: charges_eligible, cases_fully_eligible,
     cases_partially_eligible, records_fully_eligible (zeros kept).
 
     Persons are lower-cased person ids across counties, counted under the county
     of their representative row.  One linear plan: fact rows -> docket rows ->
-    (county | person) rows -> county rows.
+    (county | person) rows -> county rows.  ``by`` keys (a what-if parameter)
+    split every level, persons included.
     """
-    per_key = _docket_and_person_rows(docket_rollup(df, flagged), "county", amount=False)
+    per_key = _docket_and_person_rows(docket_rollup(df, flagged, by=by), "county", amount=False, by=by)
     is_docket = F.col("role") == 0
     zero = F.lit(0).cast("long")
     return (
         per_key.select(
+            *by,
             F.when(is_docket, F.col("key")).otherwise(F.col("placed_county")).alias("county"),
             F.when(is_docket, F.col("flagged")).otherwise(zero).alias("charges_eligible"),
             F.when(is_docket, F.col("full")).otherwise(zero).alias("cases_fully_eligible"),
             F.when(is_docket, F.col("partial")).otherwise(zero).alias("cases_partially_eligible"),
             F.when(~is_docket & F.col("all_flagged"), F.lit(1)).otherwise(zero).alias("records_fully_eligible"),
         )
-        .groupBy("county")
+        .groupBy(*by, "county")
         .agg(*[F.sum(c).cast("long").alias(c) for c in LEVEL_COLUMNS])
     )
 

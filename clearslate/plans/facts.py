@@ -15,7 +15,9 @@ Open cases produce no fact row but still shape the histories and profiles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearslate.functions.classify import (
@@ -32,6 +34,7 @@ from clearslate.functions.identity import age_at, person_id
 from clearslate.operators.dockets import docket_table, person_dates, person_profiles
 from clearslate.operators.history import free_periods
 from clearslate.operators.materialize import materialize
+from clearslate.operators.skew import SPLIT, assign_split, fetch_hot_keys, replicate, split_columns
 from clearslate.operators.relations import DOCKET_KEY
 from clearslate.sources.court import Court
 from clearslate.sources.schemas import EXPUNGEMENT_FACT_COLUMNS, PROFILE_COLUMNS, SEALING_FACT_COLUMNS
@@ -59,6 +62,39 @@ def lifetime_profiles(court: Court) -> DataFrame:
     return court.derived("profiles", lambda: person_profiles(dockets(court)))
 
 
+def hot_people(court: Court) -> DataFrame | None:
+    """People with more dockets than one join task should take, with their number of splits (None if none)."""
+    return court.derived(
+        "hot_people",
+        lambda: fetch_hot_keys(lifetime_profiles(court), PERSON, "dockets", court.policy.rows_per_split),
+    )
+
+
+def hot_dockets(court: Court) -> DataFrame | None:
+    """Dockets with more charges than one join task should take, with their number of splits (None if none)."""
+    return court.derived(
+        "hot_dockets",
+        lambda: fetch_hot_keys(dockets(court), DOCKET_KEY, "total_charges", court.policy.rows_per_split),
+    )
+
+
+def _charges_with_info(court: Court, charges: DataFrame, info: DataFrame, on_disposition_date: bool = False):
+    """Charges (alias ``c``) joined to one info row per docket (alias ``i``), hot dockets spread by charge id.
+
+    With ``on_disposition_date`` the info rows are per (docket, disposition
+    date) and the dates are matched null-safely.
+    """
+    hot = hot_dockets(court)
+    c = assign_split(charges, DOCKET_KEY, hot, "charge_id").alias("c")
+    i = replicate(info, DOCKET_KEY, hot).alias("i")
+    cond = (F.col("c.county") == F.col("i.county")) & (F.col("c.docket_number") == F.col("i.docket_number"))
+    if hot is not None:
+        cond = cond & (F.col(f"c.{SPLIT}") == F.col(f"i.{SPLIT}"))
+    if on_disposition_date:
+        cond = cond & F.col("c.disposition_date").eqNullSafe(F.col("i.disposition_date"))
+    return c.join(i, cond, "inner")
+
+
 # ---------------------------------------------------------------- per-row inputs
 
 def charge_disposition_category(court: Court) -> DataFrame:
@@ -114,20 +150,18 @@ def _arrest_free_by_disposition_date(court: Court) -> DataFrame:
         {"five_year": p.short_arrest_free_days, "ten_year": p.long_arrest_free_days},
         p.as_of,
     )
-    return keyed.join(periods, [*PERSON, "anchor"], "left")
+    hot = hot_people(court)
+    return (
+        assign_split(keyed, PERSON, hot, "docket_number")
+        .join(replicate(periods, PERSON, hot), [*PERSON, "anchor", *split_columns(hot)], "left")
+        .drop(SPLIT)
+    )
 
 
 def expungement_facts(court: Court) -> DataFrame:
     def build() -> DataFrame:
-        info = _arrest_free_by_disposition_date(court).alias("i")
-        charges = court.charges.alias("c")
-        joined = charges.join(
-            info,
-            (F.col("c.county") == F.col("i.county"))
-            & (F.col("c.docket_number") == F.col("i.docket_number"))
-            & F.col("c.disposition_date").eqNullSafe(F.col("i.disposition_date")),
-            "inner",
-        )
+        joined = _charges_with_info(court, court.charges, _arrest_free_by_disposition_date(court),
+                                    on_disposition_date=True)
         category = disposition_category(F.col("c.disposition"))
         return joined.select(
             F.col("i.docket_number").alias("docket_number"),
@@ -204,13 +238,17 @@ def expungement_eligibility(court: Court) -> DataFrame:
 
 # ---------------------------------------------------------------- sealing
 
-def _sealing_dockets(court: Court, only: DataFrame | None = None) -> DataFrame:
+def _sealing_dockets(court: Court, only: DataFrame | None = None,
+                     waits: Mapping[str, int] | None = None) -> DataFrame:
     """Closed dockets with case anchor, conviction-free period, same-case bar and profile.
 
     ``only`` optionally limits the dockets (by docket_number) whose rows are
-    produced; histories and profiles still use every docket.
+    produced; histories and profiles still use every docket.  ``waits`` names
+    the conviction-free waits to evaluate (``<name>_status``, ``<name>_date``);
+    by default the policy's wait as ``ten_year``.
     """
     p = court.policy
+    waits = waits or {"ten_year": p.conviction_free_days}
     closed = dockets(court).where(F.col("closed")).select(
         *DOCKET_KEY, "person_key", "person_id", "filing_date", "total_charges", "same_case_bar",
         "case_anchor_date", "fines_and_fees", "restitution",
@@ -221,12 +259,16 @@ def _sealing_dockets(court: Court, only: DataFrame | None = None) -> DataFrame:
         closed.select(*PERSON, F.col("case_anchor_date").alias("anchor")),
         history_dates(court),
         "clock_restarts",
-        {"ten_year": p.conviction_free_days},
+        waits,
         p.as_of,
     ).withColumnRenamed("anchor", "case_anchor_date")
+    hot = hot_people(court)
+    profiles = lifetime_profiles(court).drop("dockets")
     return (
-        closed.join(periods, [*PERSON, "case_anchor_date"], "left")
-        .join(lifetime_profiles(court), PERSON, "left")
+        assign_split(closed, PERSON, hot, "docket_number")
+        .join(replicate(periods, PERSON, hot), [*PERSON, "case_anchor_date", *split_columns(hot)], "left")
+        .join(replicate(profiles, PERSON, hot), [*PERSON, *split_columns(hot)], "left")
+        .drop(SPLIT)
     )
 
 
@@ -240,28 +282,60 @@ def sealing_facts_for(court: Court, only: DataFrame | None = None) -> DataFrame:
     """Sealing fact rows of all closed dockets, or of the dockets listed in ``only``."""
     info = _sealing_dockets(court, only)
     charges = court.charges.drop("updated_at", "sentence")
-    joined = charges.join(info, DOCKET_KEY, "inner")
+    joined = _charges_with_info(court, charges, info)
+    return _sealing_rows(joined, F.col("i.ten_year_status"), F.col("i.ten_year_date"))
+
+
+def sealing_facts_by_wait(court: Court, waits: Sequence[int]) -> DataFrame:
+    """Sealing fact rows once per conviction-free wait (days) in ``waits``, with ``wait_days``.
+
+    One walk evaluates every wait, and the charges are joined to their docket
+    once; each joined row is then repeated per wait, so a what-if over several
+    waits costs one shuffle of the charges rather than one per wait.
+    """
+    names = {f"wait_{days}": days for days in waits}
+    info = _sealing_dockets(court, waits=names)
+    charges = court.charges.drop("updated_at", "sentence")
+    per_wait = F.explode(F.array(*[
+        F.struct(
+            F.lit(days).alias("wait_days"),
+            F.col(f"i.{name}_status").alias("status"),
+            F.col(f"i.{name}_date").alias("date"),
+        )
+        for name, days in names.items()
+    ])).alias("w")
+    joined = _charges_with_info(court, charges, info).select("*", per_wait)
+    return _sealing_rows(joined, F.col("w.status"), F.col("w.date"), wait_days=F.col("w.wait_days"))
+
+
+def _sealing_rows(joined: DataFrame, status: Column, date: Column, wait_days: Column | None = None) -> DataFrame:
+    """Sealing fact columns from charges (``c``) joined to sealing docket inputs (``i``).
+
+    With ``wait_days`` the rows lead with that column.
+    """
+    lead = [] if wait_days is None else [wait_days.alias("wait_days")]
     return joined.select(
-        "docket_number",
-        "person_id",
-        "county",
-        "total_charges",
-        F.col("sequence_number").alias("charge_no"),
-        "charge_id",
-        "filing_date",
-        F.col("case_anchor_date").alias("disposition_date"),
-        disposition_category(F.col("disposition")).alias("disposition_category"),
-        F.lower(F.col("disposition")).alias("disposition"),
-        F.upper(F.col("grade")).alias("charge_grade"),
-        "ten_year_status",
-        "ten_year_date",
-        "same_case_bar",
-        "lifetime_bar",
-        *PROFILE_COLUMNS,
-        prohibited_offense(F.col("statute")).alias("prohibited_offense"),
-        "fines_and_fees",
-        "restitution",
-    ).select(*SEALING_FACT_COLUMNS)
+        *lead,
+        F.col("i.docket_number").alias("docket_number"),
+        F.col("i.person_id").alias("person_id"),
+        F.col("i.county").alias("county"),
+        F.col("i.total_charges").alias("total_charges"),
+        F.col("c.sequence_number").alias("charge_no"),
+        F.col("c.charge_id").alias("charge_id"),
+        F.col("i.filing_date").alias("filing_date"),
+        F.col("i.case_anchor_date").alias("disposition_date"),
+        disposition_category(F.col("c.disposition")).alias("disposition_category"),
+        F.lower(F.col("c.disposition")).alias("disposition"),
+        F.upper(F.col("c.grade")).alias("charge_grade"),
+        status.alias("ten_year_status"),
+        date.alias("ten_year_date"),
+        F.col("i.same_case_bar").alias("same_case_bar"),
+        F.col("i.lifetime_bar").alias("lifetime_bar"),
+        *[F.col(f"i.{c}").alias(c) for c in PROFILE_COLUMNS],
+        prohibited_offense(F.col("c.statute")).alias("prohibited_offense"),
+        F.col("i.fines_and_fees").alias("fines_and_fees"),
+        F.col("i.restitution").alias("restitution"),
+    ).select(*(["wait_days"] if lead else []), *SEALING_FACT_COLUMNS)
 
 
 def sealing_facts(court: Court) -> DataFrame:
@@ -349,15 +423,8 @@ def judged_relief_rows(court: Court) -> DataFrame:
         "same_case_bar",
         "lifetime_bar",
     )
-    info = expunge_info.join(seal_info, DOCKET_KEY, "inner").alias("i")
-    charges = court.charges.alias("c")
-    joined = charges.join(
-        info,
-        (F.col("c.county") == F.col("i.county"))
-        & (F.col("c.docket_number") == F.col("i.docket_number"))
-        & F.col("c.disposition_date").eqNullSafe(F.col("i.disposition_date")),
-        "inner",
-    )
+    info = expunge_info.join(seal_info, DOCKET_KEY, "inner")
+    joined = _charges_with_info(court, court.charges, info, on_disposition_date=True)
     category = disposition_category(F.col("c.disposition"))
     rows = joined.select(
         F.col("i.county").alias("county"),

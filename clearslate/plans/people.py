@@ -11,7 +11,7 @@ from clearslate.sources.court import Court
 
 def cross_county_person_clusters(court: Court) -> DataFrame:
     """Every docket with the smallest docket number of its cluster and the cluster's size."""
-    return person_clusters(court.cases)
+    return person_clusters(court.cases, court.policy.rows_per_split)
 
 
 def unknown_disposition_classifier(court: Court) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from clearslate.functions.classify import CONVICTION
 from clearslate.operators import rollups
 from clearslate.plans.facts import (
-    dockets,
     judge_sealing,
     judged_relief_rows,
     judged_sealing_facts,
     misdemeanor_but_for,
+    sealing_facts_by_wait,
 )
 from clearslate.sources.court import Court
 
@@ -81,17 +81,12 @@ def seal_levels_excluding_county(court: Court) -> DataFrame:
 def seal_levels_by_wait(court: Court, waits: tuple[int, ...] = (1825, 2555, 3650)) -> DataFrame:
     """What-if: ``seal_levels`` with the conviction-free wait set to each of ``waits`` days.
 
-    The docket table does not depend on the wait, so it is built once and shared.
+    Only the wait differs between the variants, so one walk evaluates every
+    wait, the charges are joined to their dockets once, and the levels are
+    rolled up per (wait, county) in one pass.
     """
-    parts = []
-    dockets(court)
-    for days in waits:
-        what_if = court.with_policy(court.policy.with_conviction_free_days(days))
-        parts.append(seal_levels(what_if).select(F.lit(days).alias("wait_days"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    judged = judge_sealing(sealing_facts_by_wait(court, waits), court.policy)
+    return rollups.levels(judged, _one("s_any"), by=["wait_days"])
 
 
 def seal_case_breakdown(court: Court) -> DataFrame:

@@ -92,6 +92,9 @@ def test_clusters_match_union_find(spark):
         want[r[0]] = (min(members), len(members))
     assert got == want
     assert got["D1"] == ("D1", 3) and got["D6"] == ("D6", 2) and got["D4"] == ("D4", 2) and got["D9"] == ("D9", 1)
+    # Every key with more than one docket spread over several tasks gives the same clusters.
+    split = {r.docket_number: (r.cluster_id, r.cluster_size) for r in person_clusters(cases, rows_per_split=1).collect()}
+    assert split == want
 
 
 def test_classifier_held_out_accuracy(spark, data_dir):
