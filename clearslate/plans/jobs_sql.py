@@ -31,4 +31,5 @@ CHARGE_INTAKE_BY_DAY_STREAM_SQL = """
 SELECT county, CAST(updated_at AS DATE) AS day, count(*) AS charges FROM court_charges GROUP BY ALL
 """
 SEALING_FACTS_STREAM_SQL = SEALING_FACTS_SQL
+EXPUNGEMENT_FACTS_STREAM_SQL = EXPUNGEMENT_FACTS_SQL
 SEAL_LEVELS_STREAM_SQL = SEAL_LEVELS_SQL

@@ -468,6 +468,14 @@ def sealing_facts_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def expungement_facts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The expungement fact table maintained from case and charge streams."""
+    return facts_stream.expungement_facts_stream(
+        spark, table_path(root, "court_cases"), table_path(root, "court_charges"),
+        _run_folder(spark, "expungement-facts-stream"),
+    )
+
+
 def seal_levels_stream(spark: SparkSession, root: str) -> DataFrame:
     """The flagship sealing levels maintained from case and charge streams."""
     return facts_stream.seal_levels_stream(

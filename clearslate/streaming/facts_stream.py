@@ -1,5 +1,5 @@
-"""Keep the sealing fact table (and the flagship levels) current while case and
-charge rows arrive as streams.
+"""Keep a fact table -- sealing or expungement -- (and the flagship sealing
+levels) current while case and charge rows arrive as streams.
 
 Both tables are read as file streams with their declared schemas and merged
 into one stream of envelopes (kind, key, county, docket, scrape time, row as
@@ -10,7 +10,7 @@ Each micro-batch:
 
 1. appends its raw rows to an input store, one folder per batch (rewritten
    as-is if the batch is replayed), and takes the newest version of every key;
-2. finds the *affected person buckets*: a sealing fact depends only on its
+2. finds the *affected person buckets*: a fact row depends only on its
    person's dockets in one county (history, profile, bars), so a new or changed
    case touches its person -- before and after the change -- and a charge
    touches its docket's person;
@@ -26,6 +26,9 @@ from the same inputs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,12 +38,29 @@ from clearslate.plans import facts as fact_plans
 from clearslate.plans import sealing_reports
 from clearslate.policy import DEFAULT_POLICY, Policy
 from clearslate.sources.court import Court
-from clearslate.sources.schemas import COURT_CASES, COURT_CHARGES, SEALING_FACT_COLUMNS
+from clearslate.sources.schemas import COURT_CASES, COURT_CHARGES, EXPUNGEMENT_FACT_COLUMNS, SEALING_FACT_COLUMNS
 from clearslate.streaming.sources import BatchSnapshots, read_stream
 
 BUCKET = "person_bucket"
 
 
+@dataclass(frozen=True)
+class FactKind:
+    """A fact table the maintainer can keep: its batch plan and columns."""
+
+    name: str
+    plan: Callable[[Court], DataFrame]
+    columns: tuple[str, ...]
+
+    @property
+    def schema(self) -> T.StructType:
+        return _fact_schema(self.columns)
+
+
+SEALING = FactKind("sealing_facts", fact_plans.sealing_facts, SEALING_FACT_COLUMNS)
+EXPUNGEMENT = FactKind("expungement_facts", fact_plans.expungement_facts, EXPUNGEMENT_FACT_COLUMNS)
+
+
 def person_bucket(county: Column, key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(county, key), F.lit(buckets)).cast("int")
 
@@ -62,11 +82,18 @@ def _latest(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-class SealingFactMaintainer:
-    """foreachBatch handler that maintains the sealing facts under ``work``."""
+class FactMaintainer:
+    """foreachBatch handler that maintains the ``kind`` fact table under ``work``.
+
+    ``with_levels`` (sealing facts only) also keeps the sealing levels.
+    """
 
-    def __init__(self, work: str, policy: Policy = DEFAULT_POLICY, buckets: int = 64, with_levels: bool = False):
+    def __init__(self, work: str, kind: FactKind = SEALING, policy: Policy = DEFAULT_POLICY, buckets: int = 64,
+                 with_levels: bool = False):
+        if with_levels and kind is not SEALING:
+            raise ValueError("levels are kept for the sealing facts only")
         self.work = work.rstrip("/")
+        self.kind = kind
         self.policy = policy
         self.buckets = buckets
         self.with_levels = with_levels
@@ -90,7 +117,7 @@ class SealingFactMaintainer:
 
     def facts_schema(self) -> T.StructType:
         return T.StructType(
-            [f for f in _FACT_SCHEMA.fields] + [T.StructField(BUCKET, T.IntegerType())]
+            [f for f in self.kind.schema.fields] + [T.StructField(BUCKET, T.IntegerType())]
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -124,7 +151,7 @@ class SealingFactMaintainer:
              "court_charges": scope_charges.select(*COURT_CHARGES.fieldNames())},
             self.policy,
         )
-        rebuilt = fact_plans.sealing_facts(court).withColumn(
+        rebuilt = self.kind.plan(court).withColumn(
             BUCKET, person_bucket(F.col("county"), F.lower(F.col("person_id")), self.buckets)
         )
         previous = self.read_facts(spark, before=batch_id, with_bucket=True)
@@ -136,12 +163,12 @@ class SealingFactMaintainer:
         if self.with_levels:
             current = self.read_facts(spark, before=batch_id + 1)
             levels_court = Court.from_frames(spark, {}, self.policy)
-            levels_court.provide("sealing_facts", current)
+            levels_court.provide(self.kind.name, current)
             levels = sealing_reports.seal_levels(levels_court)
             levels.write.mode("overwrite").parquet(f"{self.work}/levels/batch-{batch_id}")
 
     def _batches(self, spark: SparkSession, folder: str) -> list[int]:
-        return BatchSnapshots(f"{self.work}/{folder}", _FACT_SCHEMA)._batches(spark)
+        return BatchSnapshots(f"{self.work}/{folder}", self.kind.schema)._batches(spark)
 
     def read_facts(self, spark: SparkSession, before: int | None = None, with_bucket: bool = False) -> DataFrame | None:
         batches = [b for b in self._batches(spark, "facts") if before is None or b < before]
@@ -149,7 +176,7 @@ class SealingFactMaintainer:
             return None
         path = self._facts_path(batches[-1])
         df = spark.read.schema(self.facts_schema()).option("basePath", path).parquet(path)
-        columns = list(SEALING_FACT_COLUMNS) + ([BUCKET] if with_bucket else [])
+        columns = list(self.kind.columns) + ([BUCKET] if with_bucket else [])
         return df.select(*columns)
 
     def read_levels(self, spark: SparkSession) -> DataFrame | None:
@@ -159,31 +186,30 @@ class SealingFactMaintainer:
         return spark.read.parquet(f"{self.work}/levels/batch-{batches[-1]}")
 
 
-def _fact_schema() -> T.StructType:
+def _fact_schema(columns: tuple[str, ...]) -> T.StructType:
+    """Stored types of the fact columns (the others are strings)."""
     string, date, boolean, integer, long = T.StringType(), T.DateType(), T.BooleanType(), T.IntegerType(), T.LongType()
     money = T.DecimalType(12, 2)
     types = {
-        "total_charges": long, "charge_no": integer, "charge_id": long, "filing_date": date,
-        "disposition_date": date, "ten_year_date": date, "same_case_bar": boolean, "lifetime_bar": boolean,
+        "total_charges": long, "charge_no": integer, "charge_id": long, "filing_date": date, "age": integer,
+        "disposition_date": date, "five_year_date": date, "ten_year_date": date,
+        "same_case_bar": boolean, "lifetime_bar": boolean,
         "fs": integer, "m1s": integer, "ms": integer, "fines_and_fees": money, "restitution": money,
         "abuse_of_a_corpse_5510": boolean, "paramilitary_training_5515": boolean, "inmate_weapon_5122": boolean,
         "sex_with_animal_3129": boolean, "indecent_exposure_3127": boolean,
         "fail_register_sex_offender_4915": boolean, "specific_lifetime_conviction": boolean,
     }
-    return T.StructType([T.StructField(c, types.get(c, string)) for c in SEALING_FACT_COLUMNS])
-
+    return T.StructType([T.StructField(c, types.get(c, string)) for c in columns])
 
-_FACT_SCHEMA = _fact_schema()
 
-
-def run_sealing_facts_stream(spark: SparkSession, cases_source: str, charges_source: str, work: str,
-                             policy: Policy = DEFAULT_POLICY, buckets: int = 64, with_levels: bool = False,
-                             files_per_trigger: int | None = None) -> SealingFactMaintainer:
+def run_facts_stream(spark: SparkSession, kind: FactKind, cases_source: str, charges_source: str, work: str,
+                     policy: Policy = DEFAULT_POLICY, buckets: int = 64, with_levels: bool = False,
+                     files_per_trigger: int | None = None) -> FactMaintainer:
     """Process every case and charge file available and return the maintainer of ``work``."""
     cases = read_stream(spark, cases_source, COURT_CASES, files_per_trigger)
     charges = read_stream(spark, charges_source, COURT_CHARGES, files_per_trigger)
     events = _envelope(cases, "case", "docket_number").unionByName(_envelope(charges, "charge", "charge_id"))
-    maintainer = SealingFactMaintainer(work, policy, buckets, with_levels)
+    maintainer = FactMaintainer(work, kind, policy, buckets, with_levels)
     query = (
         events.writeStream.foreachBatch(maintainer.process)
         .option("checkpointLocation", f"{work.rstrip('/')}/checkpoint")
@@ -194,12 +220,34 @@ def run_sealing_facts_stream(spark: SparkSession, cases_source: str, charges_sou
     return maintainer
 
 
+def run_sealing_facts_stream(spark: SparkSession, cases_source: str, charges_source: str, work: str,
+                             policy: Policy = DEFAULT_POLICY, buckets: int = 64, with_levels: bool = False,
+                             files_per_trigger: int | None = None) -> FactMaintainer:
+    return run_facts_stream(spark, SEALING, cases_source, charges_source, work, policy, buckets, with_levels,
+                            files_per_trigger)
+
+
+def run_expungement_facts_stream(spark: SparkSession, cases_source: str, charges_source: str, work: str,
+                                 policy: Policy = DEFAULT_POLICY, buckets: int = 64,
+                                 files_per_trigger: int | None = None) -> FactMaintainer:
+    return run_facts_stream(spark, EXPUNGEMENT, cases_source, charges_source, work, policy, buckets,
+                            files_per_trigger=files_per_trigger)
+
+
 def sealing_facts_stream(spark: SparkSession, cases_source: str, charges_source: str, work: str,
                          policy: Policy = DEFAULT_POLICY, buckets: int = 64) -> DataFrame:
     """The maintained sealing fact table after every available row has been processed."""
     maintainer = run_sealing_facts_stream(spark, cases_source, charges_source, work, policy, buckets)
     current = maintainer.read_facts(spark)
-    return current if current is not None else spark.createDataFrame([], _FACT_SCHEMA)
+    return current if current is not None else spark.createDataFrame([], SEALING.schema)
+
+
+def expungement_facts_stream(spark: SparkSession, cases_source: str, charges_source: str, work: str,
+                             policy: Policy = DEFAULT_POLICY, buckets: int = 64) -> DataFrame:
+    """The maintained expungement fact table after every available row has been processed."""
+    maintainer = run_expungement_facts_stream(spark, cases_source, charges_source, work, policy, buckets)
+    current = maintainer.read_facts(spark)
+    return current if current is not None else spark.createDataFrame([], EXPUNGEMENT.schema)
 
 
 def seal_levels_stream(spark: SparkSession, cases_source: str, charges_source: str, work: str,

@@ -76,6 +76,27 @@ def test_sealing_stream_with_restart(spark, data_dir):
     assert _rows(maintainer.read_levels(spark)) == _rows(sealing_reports.seal_levels(court))
 
 
+def test_expungement_stream_with_restart(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    scratch = tempfile.mkdtemp(prefix="xstream-")
+    cases = _split(spark, root, "court_cases", os.path.join(scratch, "cases-parts"), 3)
+    charges = _split(spark, root, "court_charges", os.path.join(scratch, "charges-parts"), 3)
+    cases_src, charges_src = os.path.join(scratch, "cases"), os.path.join(scratch, "charges")
+    work = os.path.join(scratch, "work")
+
+    # Charges run ahead of their cases in the first run.
+    _feed(cases[:1], cases_src)
+    _feed(charges[:2], charges_src)
+    facts_stream.run_expungement_facts_stream(spark, cases_src, charges_src, work, buckets=4, files_per_trigger=1)
+    _feed(cases[1:], cases_src)
+    _feed(charges[2:], charges_src)
+    maintainer = facts_stream.run_expungement_facts_stream(spark, cases_src, charges_src, work, buckets=4,
+                                                           files_per_trigger=1)
+
+    court = Court.open(spark, root)
+    assert _rows(maintainer.read_facts(spark)) == _rows(facts.expungement_facts(court))
+
+
 def test_charge_intake_with_restart(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     scratch = tempfile.mkdtemp(prefix="intake-")
