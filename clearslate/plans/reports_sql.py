@@ -234,3 +234,16 @@ SEAL_LEVELS_BY_WAIT_SQL = "\nUNION ALL\n".join(
     for days in (1825, 2555, 3650)
 )
 EXPUNGE_LEVELS_EXCLUDING_COUNTY_SQL = f"SELECT * FROM ({EXPUNGE_LEVELS_SQL}) WHERE county <> '{P.excluded_county}'"
+
+# The "but for" levels reports side by side, without the excluded county.
+SEAL_BUT_FOR_LEVELS_EXCLUDING_COUNTY_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS report, * FROM ({sql}) WHERE county <> '{P.excluded_county}'"
+    for label, sql in (
+        ("but_for_offense", SEAL_BUT_FOR_OFFENSE_SQL),
+        ("but_for_wait", SEAL_BUT_FOR_WAIT_SQL),
+        ("if_wait_halved", SEAL_IF_WAIT_HALVED_SQL),
+        ("but_for_lifetime", SEAL_BUT_FOR_LIFETIME_SQL),
+        ("summary_pending_10y", SEAL_SUMMARY_PENDING_10Y_SQL),
+        ("summary_pending_5y", SEAL_SUMMARY_PENDING_5Y_SQL),
+    )
+)

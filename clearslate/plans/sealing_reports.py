@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearslate.functions.classify import CONVICTION
+from clearslate.functions.classify import CONVICTION, flag
 from clearslate.operators import rollups
 from clearslate.plans.facts import (
     judge_sealing,
@@ -107,14 +107,17 @@ def seal_within_five_years(court: Court) -> DataFrame:
     return rollups.count_by_county(_facts(court), misdemeanor_but_for("wait") & soon)
 
 
-def _summary_pending(court: Court, years: int) -> DataFrame:
-    flagged = (
+def _summary_pending_flag(court: Court, years: int):
+    return (
         (F.lower(F.col("charge_grade")) == F.lit("s"))
         & (F.col("disposition_category") == F.lit(CONVICTION))
         & (F.col("disposition_date") > F.lit(court.policy.years_before(years)))
         & _one("restitution_pass")
     )
-    return rollups.levels(_facts(court), flagged)
+
+
+def _summary_pending(court: Court, years: int) -> DataFrame:
+    return rollups.levels(_facts(court), _summary_pending_flag(court, years))
 
 
 def seal_summary_pending_10y(court: Court) -> DataFrame:
@@ -172,11 +175,15 @@ def seal_but_for_wait(court: Court) -> DataFrame:
     return rollups.levels(_facts(court), misdemeanor_but_for("wait"))
 
 
-def seal_if_wait_halved(court: Court) -> DataFrame:
-    """Wait-blocked misdemeanour convictions whose ten-year date falls in the next five years."""
+def _wait_halved_flag(court: Court):
     p = court.policy
     within = F.col("ten_year_date").between(F.lit(p.as_of), F.lit(p.years_after(5)))
-    return rollups.levels(_facts(court), misdemeanor_but_for("wait") & within)
+    return misdemeanor_but_for("wait") & within
+
+
+def seal_if_wait_halved(court: Court) -> DataFrame:
+    """Wait-blocked misdemeanour convictions whose ten-year date falls in the next five years."""
+    return rollups.levels(_facts(court), _wait_halved_flag(court))
 
 
 def seal_but_for_lifetime(court: Court) -> DataFrame:
@@ -227,3 +234,27 @@ def judged_facts_from_table(facts: DataFrame, court: Court) -> DataFrame:
     """Judge an already stored sealing fact table (used by the report book)."""
     return judge_sealing(facts, court.policy)
 
+
+def seal_but_for_levels_excluding_county(court: Court) -> DataFrame:
+    """Every "but for" sealing levels report, labelled by ``report``, without the excluded county.
+
+    The reports differ only in which fact rows they flag, so each fact row is
+    repeated once per report with that report's flag and the levels are rolled
+    up per (report, county) in one pass over the facts.  As in
+    ``seal_levels_excluding_county``, persons are placed before the county is
+    removed.
+    """
+    reports = {
+        "but_for_offense": misdemeanor_but_for("offense"),
+        "but_for_wait": misdemeanor_but_for("wait"),
+        "if_wait_halved": _wait_halved_flag(court),
+        "but_for_lifetime": misdemeanor_but_for("lifetime"),
+        "summary_pending_10y": _summary_pending_flag(court, 10),
+        "summary_pending_5y": _summary_pending_flag(court, 5),
+    }
+    per_report = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("report"), flag(cond).alias("hit")) for name, cond in reports.items()
+    ])).alias("r")
+    rows = _facts(court).select("*", per_report).select("*", "r.report", "r.hit").drop("r")
+    levels = rollups.levels(rows, F.col("hit") == 1, by=["report"])
+    return levels.where(F.col("county") != F.lit(court.policy.excluded_county))

@@ -321,6 +321,11 @@ def seal_levels_excluding_county(spark: SparkSession, root: str) -> DataFrame:
     return sealing_reports.seal_levels_excluding_county(_court(spark, root))
 
 
+def seal_but_for_levels_excluding_county(spark: SparkSession, root: str) -> DataFrame:
+    """Every "but for" sealing levels report (by ``report``) with the excluded county removed."""
+    return sealing_reports.seal_but_for_levels_excluding_county(_court(spark, root))
+
+
 def seal_case_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Cases fully, partly and not at all sealable per county."""
     return sealing_reports.seal_case_breakdown(_court(spark, root))

@@ -28,7 +28,8 @@ QUERIES = sorted(
 # The heaviest statements are checked on the odd snapshot only once each.
 ODD_SAMPLE = ("sealing_facts", "expungement_facts", "seal_levels", "expunge_but_for_fees", "seal_but_for_restitution",
               "top_dispositions", "removed_cases", "half_written_dockets", "person_records", "duplicate_charge_rows",
-              "case_status_changes", "lifetime_profiles", "record_blockers", "migrated_by_year", "pending_dockets")
+              "case_status_changes", "lifetime_profiles", "record_blockers", "migrated_by_year", "pending_dockets",
+              "seal_levels_by_wait", "seal_but_for_levels_excluding_county")
 
 
 @pytest.fixture(scope="module")
