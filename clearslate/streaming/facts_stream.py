@@ -15,13 +15,18 @@ Each micro-batch:
    case touches its person -- before and after the change -- and a charge
    touches its docket's person;
 3. rebuilds the fact rows of every person in those buckets from the stored
-   input with the batch fact plan, and writes a new table snapshot in which those
-   buckets are replaced.  Rows arriving late, or charges arriving before their
-   case, are therefore handled like any other row;
-4. optionally recomputes the sealing levels from the new snapshot.
-
-Snapshots are numbered by batch, so a replayed batch rewrites the same snapshot
-from the same inputs.
+   input with the batch fact plan and overwrites just those (county, bucket)
+   partitions of the fact table (dynamic partition overwrite), so the write
+   grows with the batch, not with the table.  Every affected bucket also gets
+   a marker row, so a bucket left without facts is still replaced.  Rows
+   arriving late, or charges arriving before their case, are handled like any
+   other row;
+4. optionally recomputes the sealing levels, kept as one small snapshot per
+   batch.
+
+A replayed batch rewrites the same partitions from the same inputs, so the
+table ends as if every batch ran once.  Readers between two batches see each
+bucket either before or after the batch.
 """
 
 from __future__ import annotations
@@ -39,9 +44,11 @@ from clearslate.plans import sealing_reports
 from clearslate.policy import DEFAULT_POLICY, Policy
 from clearslate.sources.court import Court
 from clearslate.sources.schemas import COURT_CASES, COURT_CHARGES, EXPUNGEMENT_FACT_COLUMNS, SEALING_FACT_COLUMNS
+from clearslate.sources import fact_store
 from clearslate.streaming.sources import BatchSnapshots, read_stream
 
 BUCKET = "person_bucket"
+MARKER = "bucket_marker"
 
 
 @dataclass(frozen=True)
@@ -102,8 +109,8 @@ class FactMaintainer:
     def _raw(self, name: str) -> str:
         return f"{self.work}/input/{name}"
 
-    def _facts_path(self, batch_id: int) -> str:
-        return f"{self.work}/facts/batch-{batch_id}"
+    def _facts_path(self) -> str:
+        return f"{self.work}/facts"
 
     def _bucket_of_case(self, cases: DataFrame) -> DataFrame:
         pid = person_id(F.col("first_name"), F.col("last_name"), F.col("dob"), F.col("gender"))
@@ -117,7 +124,9 @@ class FactMaintainer:
 
     def facts_schema(self) -> T.StructType:
         return T.StructType(
-            [f for f in self.kind.schema.fields] + [T.StructField(BUCKET, T.IntegerType())]
+            [f for f in self.kind.schema.fields if f.name != "county"]
+            + [T.StructField(MARKER, T.BooleanType()), T.StructField("county", T.StringType()),
+               T.StructField(BUCKET, T.IntegerType())]
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -154,14 +163,17 @@ class FactMaintainer:
         rebuilt = self.kind.plan(court).withColumn(
             BUCKET, person_bucket(F.col("county"), F.lower(F.col("person_id")), self.buckets)
         )
-        previous = self.read_facts(spark, before=batch_id, with_bucket=True)
-        table = rebuilt
-        if previous is not None:
-            table = previous.join(affected, ["county", BUCKET], "left_anti").unionByName(rebuilt)
-        table.write.mode("overwrite").partitionBy("county").parquet(self._facts_path(batch_id))
+        markers = affected.select("county", BUCKET, F.lit(True).alias(MARKER))
+        table = rebuilt.withColumn(MARKER, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        (
+            table.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("county", BUCKET)
+            .parquet(self._facts_path())
+        )
 
         if self.with_levels:
-            current = self.read_facts(spark, before=batch_id + 1)
+            current = self.read_facts(spark)
             levels_court = Court.from_frames(spark, {}, self.policy)
             levels_court.provide(self.kind.name, current)
             levels = sealing_reports.seal_levels(levels_court)
@@ -170,14 +182,15 @@ class FactMaintainer:
     def _batches(self, spark: SparkSession, folder: str) -> list[int]:
         return BatchSnapshots(f"{self.work}/{folder}", self.kind.schema)._batches(spark)
 
-    def read_facts(self, spark: SparkSession, before: int | None = None, with_bucket: bool = False) -> DataFrame | None:
-        batches = [b for b in self._batches(spark, "facts") if before is None or b < before]
-        if not batches:
+    def read_facts(self, spark: SparkSession, with_bucket: bool = False) -> DataFrame | None:
+        """The maintained fact table, or None before the first batch has committed."""
+        path = self._facts_path()
+        fs, table = fact_store._fs_and_path(spark, path)
+        if not fs.exists(table):
             return None
-        path = self._facts_path(batches[-1])
         df = spark.read.schema(self.facts_schema()).option("basePath", path).parquet(path)
         columns = list(self.kind.columns) + ([BUCKET] if with_bucket else [])
-        return df.select(*columns)
+        return df.where(~F.col(MARKER)).select(*columns)
 
     def read_levels(self, spark: SparkSession) -> DataFrame | None:
         batches = self._batches(spark, "levels")

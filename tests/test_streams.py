@@ -97,6 +97,34 @@ def test_expungement_stream_with_restart(spark, data_dir):
     assert _rows(maintainer.read_facts(spark)) == _rows(facts.expungement_facts(court))
 
 
+def test_stream_drops_facts_of_a_reopened_case(spark):
+    # Invented docket: closed in the first file, re-opened by a newer scrape in the second.
+    import datetime as dt
+    from frames import case, charge
+    from clearslate.sources.schemas import COURT_CASES, COURT_CHARGES
+
+    scratch = tempfile.mkdtemp(prefix="reopen-")
+    cases_src, charges_src = os.path.join(scratch, "cases"), os.path.join(scratch, "charges")
+    work = os.path.join(scratch, "work")
+    closed = case("CP-01-CR-0000001-2010", status="Closed", filing=dt.date(2010, 1, 1))
+    reopened = closed[:2] + ("Active",) + closed[3:-1] + (dt.datetime(2022, 2, 1),)
+    parts = os.path.join(scratch, "parts")
+
+    def write(rows, schema, name):
+        path = os.path.join(parts, name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        return path
+
+    _feed([write([charge(1, closed[0], disposition_date=dt.date(2011, 1, 1))], COURT_CHARGES, "charges-0")],
+          charges_src)
+    _feed([write([closed], COURT_CASES, "cases-0")], cases_src)
+    first = facts_stream.run_sealing_facts_stream(spark, cases_src, charges_src, work, buckets=64)
+    assert first.read_facts(spark).count() == 1
+    _feed([write([reopened], COURT_CASES, "cases-1")], cases_src)
+    second = facts_stream.run_sealing_facts_stream(spark, cases_src, charges_src, work, buckets=64)
+    assert second.read_facts(spark).count() == 0
+
+
 def test_charge_intake_with_restart(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     scratch = tempfile.mkdtemp(prefix="intake-")
