@@ -3,6 +3,9 @@
 * ``court_table_load`` stores the scraper's tables, validated against their
   declared schemas, as one county-partitioned store;
 * ``*_fact_load`` rebuild a fact table in full as a new snapshot;
+* ``*_fact_load_by_county`` rebuild one county's part of a fact table,
+  reading only that county's rows (histories are linked within a county, so
+  no other county can change its facts);
 * ``expungement_fact_append`` and ``sealing_fact_resume`` restart an
   interrupted run: they add only what is not stored yet, first write wins;
 * the report books build a fact table once and derive every report from the
@@ -72,6 +75,31 @@ def sealing_fact_load(spark: SparkSession, root: str, target: str) -> DataFrame:
     return spark.read.schema(rows.schema).option("basePath", path).parquet(path).select(*SEALING_FACT_COLUMNS)
 
 
+def _replace_county_facts(spark: SparkSession, rows: DataFrame, target: str, county: str,
+                          columns: tuple[str, ...]) -> DataFrame:
+    staged = fact_store.stage(rows.select(*columns), target)
+    path = fact_store.replace_county(staged, target, county)
+    stored = spark.read.schema(staged.schema).option("basePath", path).parquet(path)
+    return stored.where(F.col("county") == F.lit(county)).select(*columns)
+
+
+def expungement_fact_load_by_county(spark: SparkSession, root: str, target: str, county: str) -> DataFrame:
+    """Rebuild the expungement facts of ``county`` in the newest snapshot of ``target``; return them."""
+    court = Court.open(spark, root, validate=True, counties=(county,))
+    return _replace_county_facts(spark, facts.expungement_facts(court), target, county, EXPUNGEMENT_FACT_COLUMNS)
+
+
+def sealing_fact_load_by_county(spark: SparkSession, root: str, target: str, county: str) -> DataFrame:
+    """Rebuild the sealing facts of ``county`` in the newest snapshot of ``target``; return them.
+
+    Only ``county``'s cases and charges are read (the filter reaches the
+    Parquet scan), so a nightly run over the counties whose courts published
+    new rows costs what those counties hold, not what the whole table holds.
+    """
+    court = Court.open(spark, root, validate=True, counties=(county,))
+    return _replace_county_facts(spark, facts.sealing_facts(court), target, county, SEALING_FACT_COLUMNS)
+
+
 def expungement_fact_append(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Append the expungement fact rows whose charge is not stored yet; return them.
 

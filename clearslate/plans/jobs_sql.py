@@ -11,6 +11,9 @@ COURT_TABLE_LOAD_SQL = " UNION ALL ".join(
 )
 EXPUNGEMENT_FACT_LOAD_SQL = EXPUNGEMENT_FACTS_SQL
 SEALING_FACT_LOAD_SQL = SEALING_FACTS_SQL
+# Rebuilding every county in turn yields the whole fact table.
+EXPUNGEMENT_FACT_LOAD_BY_COUNTY_SQL = EXPUNGEMENT_FACTS_SQL
+SEALING_FACT_LOAD_BY_COUNTY_SQL = SEALING_FACTS_SQL
 EXPUNGEMENT_FACT_APPEND_SQL = f"""
 SELECT * FROM ({EXPUNGEMENT_FACTS_SQL}) f
 WHERE NOT EXISTS (

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearslate.plans import caseload, estimates, expungement_reports, facts, jobs, people, quality, sealing_reports
 from clearslate.session import checkpoint_root
+from clearslate.sources import fact_store
 from clearslate.sources.court import Court, table_path
+from clearslate.sources.schemas import EXPUNGEMENT_FACT_COLUMNS, SEALING_FACT_COLUMNS
 from clearslate.streaming import facts_stream, intake
 
 
@@ -433,6 +435,33 @@ def sealing_fact_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.sealing_fact_load(spark, root, _run_folder(spark, "sealing-facts"))
 
 
+def _counties(spark: SparkSession, root: str) -> list[str]:
+    """The counties holding cases: one value per court, a list bounded by the courts of the state."""
+    rows = _court(spark, root).cases.select("county").distinct().collect()
+    return sorted(r["county"] for r in rows)
+
+
+def _load_county_by_county(spark: SparkSession, root: str, name: str, load, columns: tuple[str, ...]) -> DataFrame:
+    """Run a one-county fact rebuild for every county into one table, as a nightly run would over
+    the counties with new rows; each run is a distributed job over that county's rows."""
+    target = _run_folder(spark, name)
+    for county in _counties(spark, root):
+        load(spark, root, target, county)
+    return fact_store.read_current(spark, target).select(*columns)
+
+
+def sealing_fact_load_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the sealing facts one county at a time into one table; return the stored table."""
+    return _load_county_by_county(spark, root, "sealing-facts-by-county", jobs.sealing_fact_load_by_county,
+                                  SEALING_FACT_COLUMNS)
+
+
+def expungement_fact_load_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the expungement facts one county at a time into one table; return the stored table."""
+    return _load_county_by_county(spark, root, "expungement-facts-by-county",
+                                  jobs.expungement_fact_load_by_county, EXPUNGEMENT_FACT_COLUMNS)
+
+
 def expungement_fact_append(spark: SparkSession, root: str) -> DataFrame:
     """Append expungement facts whose charge is not stored yet; return the appended rows."""
     return jobs.expungement_fact_append(spark, root, _run_folder(spark, "expungement-facts"))

@@ -79,13 +79,16 @@ class Court:
     root: str
     policy: Policy = DEFAULT_POLICY
     validate: bool = False
+    counties: tuple[str, ...] | None = None
     _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _derived: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY,
-             validate: bool = False) -> "Court":
-        return cls(spark=spark, root=root, policy=policy, validate=validate)
+             validate: bool = False, counties: tuple[str, ...] | None = None) -> "Court":
+        """The tables under ``root``; with ``counties``, only those counties' rows."""
+        return cls(spark=spark, root=root, policy=policy, validate=validate,
+                   counties=tuple(counties) if counties is not None else None)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame],
@@ -97,7 +100,12 @@ class Court:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, table_path(self.root, name), name, self.validate)
+            df = read_table(self.spark, table_path(self.root, name), name)
+            if self.counties is not None:
+                df = df.where(F.col("county").isin(*self.counties))
+            if self.validate:
+                df = require_not_null(df, REQUIRED[name], name)
+            self._tables[name] = df
         return self._tables[name]
 
     def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -123,7 +131,8 @@ class Court:
         profiles, when the as-of date and closed statuses are unchanged) are
         shared, so a what-if run does not rebuild them.
         """
-        other = Court(spark=self.spark, root=self.root, policy=policy, validate=self.validate)
+        other = Court(spark=self.spark, root=self.root, policy=policy, validate=self.validate,
+                      counties=self.counties)
         other._tables.update(self._tables)
         if (policy.as_of, policy.closed_statuses) == (self.policy.as_of, self.policy.closed_statuses):
             other._derived.update({k: v for k, v in self._derived.items() if k in self.DOCKET_LEVEL})

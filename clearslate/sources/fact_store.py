@@ -4,8 +4,9 @@
 county-partitioned copy of the table.  A rebuild writes the next snapshot; the
 previous one stays readable until Spark's commit has written ``_SUCCESS`` into
 the new one, and readers always take the newest complete snapshot.  Appends go
-into the newest snapshot.  Nothing is ever deleted here: pruning old snapshots
-is left to the table's owner.
+into the newest snapshot, and a one-county rebuild replaces that county's
+partition of it.  Nothing else is ever deleted here: pruning old snapshots is
+left to the table's owner.
 
 Paths go through Hadoop's FileSystem API, so the same code works on local
 disks, HDFS and object stores.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PREFIX = "snapshot-"
 
@@ -80,6 +82,33 @@ def append_rows(df: DataFrame, target: str) -> str:
     return path
 
 
+def replace_county(staged: DataFrame, target: str, county: str) -> str:
+    """Make ``staged`` (rows of ``county`` only) that county's rows in the newest snapshot.
+
+    The write is a dynamic partition overwrite: Spark writes the new files
+    aside and then swaps in the ``county=`` partition, so the other counties'
+    files are not touched and the job writes only this county's rows.  Readers
+    of the snapshot see the county before or after the swap.  A dynamic
+    overwrite cannot empty a partition, so when the county is left with no rows
+    the next snapshot is written without it instead (the only case that copies
+    the other counties).  Returns the path of the snapshot holding the result.
+    """
+    spark = staged.sparkSession
+    path = current_path(spark, target)
+    if path is None:
+        return write_snapshot(staged, target)
+    if staged.isEmpty():
+        current = spark.read.schema(staged.schema).option("basePath", path).parquet(path)
+        return write_snapshot(current.where(F.col("county") != F.lit(county)), target)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("county")
+        .parquet(path)
+    )
+    return path
+
+
 def stage(df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` once to a private staging folder under ``target`` and read it back.
 

@@ -90,3 +90,66 @@ def test_single_docket_lookup_pushes_filters(spark, root):
     assert _rows(one) == _rows(want.select(*one.columns))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(county), IsNotNull(docket_number), EqualTo(county" in plan
+
+
+def _copy_snapshot(spark, root, change_charges=None, change_cases=None):
+    """A copy of the snapshot folder, with its charges or cases altered for the test."""
+    folder = tempfile.mkdtemp(prefix="snap-")
+    for name in ("court_cases", "court_charges", "previous_cases", "not_found", "stored_fact_keys"):
+        df = read_table(spark, table_path(root, name), name)
+        if name == "court_charges" and change_charges is not None:
+            df = change_charges(df)
+        if name == "court_cases" and change_cases is not None:
+            df = change_cases(df)
+        df.write.parquet(table_path(folder, name))
+    return folder
+
+
+def test_county_by_county_rebuild_equals_full_table(spark, root):
+    target = tempfile.mkdtemp(prefix="bycounty-")
+    counties = sorted(r.county for r in Court.open(spark, root).cases.select("county").distinct().collect())
+    for county in counties:
+        part = jobs.sealing_fact_load_by_county(spark, root, target, county)
+        assert {r.county for r in part.select("county").distinct().collect()} <= {county}
+    table = fact_store.read_current(spark, target).select(*SEALING_FACT_COLUMNS)
+    assert _rows(table) == _rows(facts.sealing_facts(Court.open(spark, root)), SEALING_FACT_COLUMNS)
+
+
+def test_county_rebuild_replaces_only_that_county(spark, root):
+    target = tempfile.mkdtemp(prefix="replace-")
+    full = jobs.expungement_fact_load(spark, root, target)
+    before = _rows(full)
+    county = full.groupBy("county").count().orderBy(F.desc("count"), "county").first().county
+    # Half of this county's charges disappear from the newer snapshot.
+    newer = _copy_snapshot(spark, root, change_charges=lambda df: df.where(
+        (F.col("county") != county) | (F.col("charge_id") % 2 == 0)))
+    part = jobs.expungement_fact_load_by_county(spark, newer, target, county)
+    want = facts.expungement_facts(Court.open(spark, newer)).where(F.col("county") == county)
+    assert _rows(part) == _rows(want, EXPUNGEMENT_FACT_COLUMNS)
+    assert fact_store.complete_snapshots(spark, target) == [1]
+    table = _rows(fact_store.read_current(spark, target).select(*EXPUNGEMENT_FACT_COLUMNS))
+    county_at = EXPUNGEMENT_FACT_COLUMNS.index("county")
+    assert {k: n for k, n in table.items() if k[county_at] != county} == \
+        {k: n for k, n in before.items() if k[county_at] != county}
+    assert {k: n for k, n in table.items() if k[county_at] == county} == _rows(want, EXPUNGEMENT_FACT_COLUMNS)
+
+
+def test_county_left_without_facts_is_dropped(spark, root):
+    target = tempfile.mkdtemp(prefix="emptied-")
+    full = jobs.sealing_fact_load(spark, root, target)
+    before = _rows(full)
+    county = full.select("county").orderBy("county").first().county
+    # The county's cases are all gone from the newer snapshot.
+    newer = _copy_snapshot(spark, root, change_cases=lambda df: df.where(F.col("county") != county))
+    assert jobs.sealing_fact_load_by_county(spark, newer, target, county).count() == 0
+    assert fact_store.complete_snapshots(spark, target) == [1, 2]
+    county_at = SEALING_FACT_COLUMNS.index("county")
+    table = _rows(fact_store.read_current(spark, target).select(*SEALING_FACT_COLUMNS))
+    assert table == {k: n for k, n in before.items() if k[county_at] != county}
+
+
+def test_county_scope_reaches_the_scan(spark, root):
+    court = Court.open(spark, root, counties=("beaver",))
+    plan = court.charges._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(county), EqualTo(county,beaver)]" in plan
+    assert {r.county for r in court.cases.select("county").distinct().collect()} <= {"beaver"}
