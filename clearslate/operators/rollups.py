@@ -50,16 +50,20 @@ def placement_order() -> Column:
 
 
 def docket_rollup(df: DataFrame, flagged: Column, amount: str | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Per docket (and ``by`` keys): flagged rows, all rows, person key, filing date and balance."""
+    """Per docket (and ``by`` keys): flagged rows, all rows, person key, filing date and balance.
+
+    A docket belongs to one person, so the lower-cased person id is a grouping
+    key rather than an aggregate: a string aggregation buffer would turn this
+    charge-grain aggregate into a sort-based one.
+    """
     extra = [F.max(amount).alias("amount")] if amount else []
     return (
-        df.select(*by, "county", "docket_number", "person_id", "filing_date", *( [amount] if amount else []),
-                  flag(flagged).alias("flagged_row"))
-        .groupBy(*by, "county", "docket_number")
+        df.select(*by, "county", "docket_number", F.lower(F.col("person_id")).alias("person_key"), "filing_date",
+                  *([amount] if amount else []), flag(flagged).alias("flagged_row"))
+        .groupBy(*by, "county", "docket_number", "person_key")
         .agg(
             F.sum("flagged_row").alias("flagged"),
             F.count(F.lit(1)).alias("rows"),
-            F.max(F.lower(F.col("person_id"))).alias("person_key"),
             F.max("filing_date").alias("filing_date"),
             *extra,
         )
