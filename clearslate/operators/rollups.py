@@ -253,9 +253,16 @@ def top_k(counts: DataFrame, per: str, order: Sequence[Column], k: int) -> DataF
 
 def disposition_groups(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Charges per disposition group: text compared ignoring case, untrimmed, labelled
-    by its smallest spelling; null is one group."""
-    return df.groupBy(*keys, F.lower(F.col("disposition")).alias("_group")).agg(
-        F.min("disposition").alias("disposition"), F.count(F.lit(1)).alias("n")
+    by its smallest spelling; null is one group.
+
+    Charges are first counted per exact spelling (string grouping keys hash and
+    combine map-side); only those few spelling rows reach the ``min`` over a
+    string, which Spark aggregates by sorting.
+    """
+    group = F.lower(F.col("disposition")).alias("_group")
+    spellings = df.groupBy(*keys, group, "disposition").agg(F.count(F.lit(1)).alias("n"))
+    return spellings.groupBy(*keys, "_group").agg(
+        F.min("disposition").alias("disposition"), F.sum("n").cast("long").alias("n")
     ).drop("_group")
 
 
