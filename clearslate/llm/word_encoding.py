@@ -63,29 +63,29 @@ class Pieces(dict):
             self.clear()
 
 
-class WordEncoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers."""
+class WordCache:
+    """Ids of whole texts as little-endian unsigned 32-bit integers, from an encoder of pieces.
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+    ``encode_piece`` takes any text.  ``encode_letters`` takes Latin letters alone and
+    whether a space stands before them.
+    """
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.model = self.tokenizer.model
-        self.letters = byte_letters()
-        normalizer = self.tokenizer.normalizer
-        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
-        # Files that drop white space have no token for a space before a word.
-        self.space = self.letters[32] if self.tokenizer.encode(" ", add_special_tokens=False).ids else ""
+    def __init__(self) -> None:
         self.exact = Pieces(self._encode_exact)  # pieces as they stand in the text
         self.words = Pieces(self._encode_word)  # words without the space before them
 
+    def encode_piece(self, piece: str) -> bytes:
+        raise NotImplementedError
+
+    def encode_letters(self, letters: str, spaced: bool) -> bytes:
+        return self.encode_piece(" " + letters if spaced else letters)
+
     def encode(self, text: str) -> bytes:
         first, *rest = text.replace("\n", " \n").split(" ")
         self.exact.age()
         self.words.age()
         try:
-            if not EDGE_SPACE.search(first) and first:
+            if not EDGE_SPACE.search(first):
                 return self.exact[first] + b"".join(map(self.words.__getitem__, rest))
         except TypeError:  # a word is None
             pass
@@ -93,26 +93,46 @@ class WordEncoder:
 
     def _encode_exact(self, piece: str) -> bytes:
         if piece.isalpha() and max(piece) < AFTER_LATIN:
-            return self._encode_letters(piece, "")
-        return b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(piece, add_special_tokens=False).ids])
-
-    def _encode_letters(self, letters: str, space: str) -> bytes:
-        """One pre-token of Latin letters, straight from the library's merge model."""
-        letters = letters.lower() if self.lower else letters
-        spelled = space + letters.encode().decode("latin-1").translate(self.letters)
-        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
+            return self.encode_letters(piece, spaced=False)
+        return self.encode_piece(piece)
 
     def _encode_word(self, word: str) -> bytes | None:
         """None for what is left of a run of white space, which no word boundary cuts."""
         if word.isalpha() and max(word) < AFTER_LATIN:
-            return self._encode_letters(word, self.space)
+            return self.encode_letters(word, spaced=True)
         if word[:1] == "\n":
             body = word[1:]
             return None if not body or EDGE_SPACE.search(body) else self.exact["\n"] + self.exact[body]
         stem = word.rstrip(MARKS)
         if stem != word and stem.isalpha() and max(stem) < AFTER_LATIN:
             return self.words[stem] + self.exact[word[len(stem):]]
-        return None if not word or EDGE_SPACE.search(word) else self._encode_exact(f" {word}")
+        return None if not word or EDGE_SPACE.search(word) else self.encode_piece(f" {word}")
+
+
+class WordEncoder(WordCache):
+    """Encodes as a byte-level BPE file of the ``tokenizers`` library does."""
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        normalizer = self.tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        # Files that drop white space have no token for a space before a word.
+        self.space = self.letters[32] if self.tokenizer.encode(" ", add_special_tokens=False).ids else ""
+
+    def encode_piece(self, piece: str) -> bytes:
+        return b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(piece, add_special_tokens=False).ids])
+
+    def encode_letters(self, letters: str, spaced: bool) -> bytes:
+        """One pre-token, straight from the library's merge model."""
+        letters = letters.lower() if self.lower else letters
+        spelled = (self.space if spaced else "") + letters.encode().decode("latin-1").translate(self.letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
 
 
 @lru_cache(maxsize=2)
