@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearslate.llm.word_encoding import WordCache, tokenizer_path
+from clearslate.llm.word_encoding import WordCache, in_runs, tokenizer_path
 
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split: contractions, then letters, digits or marks with the space before them, then white space.
@@ -132,7 +132,7 @@ def encode(text: Column, ranks_file: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _byte_pairs(file)
-        rows = [encoder.encode(value.as_py() or "") for value in texts]
+        rows = [ids for run in in_runs(value.as_py() for value in texts) for ids in encoder.encode_all(run)]
         ends = np.cumsum([0] + [len(row) // 4 for row in rows], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 

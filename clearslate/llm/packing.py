@@ -87,7 +87,7 @@ def place_on_curve(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
         for batch in batches:
             done = 0
             for texts in in_runs(text.as_py() for text in batch.column(1)):
-                ids = [encoder.encode(text) + end for text in texts]
+                ids = [encoded + end for encoded in encoder.encode_all(texts)]
                 points = np.array([project(np.frombuffer(x, "<u4")) for x in ids])
                 keys = hilbert_keys((points * ((1 << BITS) - 1)).astype(np.int64), BITS)
                 yield pa.RecordBatch.from_arrays(

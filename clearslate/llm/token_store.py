@@ -55,8 +55,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str | None = N
         for batch in batches:
             ids = iter(batch.column(0).to_pylist())
             for texts in in_runs(text.as_py() for text in batch.column(1)):
-                for text in texts:
-                    documents.append(encoder.encode(text) + end)
+                for encoded in encoder.encode_all(texts):
+                    documents.append(encoded + end)
                     doc_ids.append(next(ids))
                     held += len(documents[-1]) // 4
                     if held >= TOKENS_PER_SHARD:

@@ -25,20 +25,21 @@ class WaveletMatrix:
     @classmethod
     def build(cls, tokens: np.ndarray, bits: int) -> WaveletMatrix:
         planes, zeros = np.zeros((bits, (len(tokens) + 7) // 8), np.uint8), np.zeros(bits, np.int64)
+        tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
         for plane in range(bits):
-            ones = (tokens >> np.uint32(bits - 1 - plane) & 1).astype(bool)
+            ones = tokens & tokens.dtype.type(1 << (bits - 1 - plane)) != 0
             planes[plane], zeros[plane] = np.packbits(ones), len(tokens) - np.count_nonzero(ones)
             tokens = np.concatenate([tokens[~ones], tokens[ones]])
         return cls(len(tokens), planes, zeros)
 
     def decode(self) -> np.ndarray:
         """The whole sequence, from the last plane up."""
-        tokens = np.zeros(self.length, np.uint32)
+        tokens = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for plane in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[plane], count=self.length).astype(bool)
             above = np.empty_like(tokens)
             above[~ones] = tokens[:self.zeros[plane]]
-            above[ones] = tokens[self.zeros[plane]:] | np.uint32(1 << (len(self.planes) - 1 - plane))
+            above[ones] = tokens[self.zeros[plane]:] | tokens.dtype.type(1 << (len(self.planes) - 1 - plane))
             tokens = above
         return tokens
 

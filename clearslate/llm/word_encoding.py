@@ -14,6 +14,10 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: Unicode white space, as the tokenizers' patterns read ``\s``.
@@ -26,9 +30,9 @@ AFTER_LATIN = "ɐ"
 MARKS = "!#$%&()*+,-./:;=?@[]^_{|}~"
 
 #: Pieces kept per worker process in each of two generations, about 200 bytes each.
-MAX_CACHED_PIECES = 400_000
+MAX_CACHED_PIECES = 800_000
 #: Characters of text encoded at a time, so that memory follows this figure and not the batch.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 8_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -91,6 +95,22 @@ class WordCache:
             pass
         return b"".join(map(self.exact.__getitem__, PIECES.findall(text)))
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, with one look-up for each distinct word among them."""
+        # The line feed in front makes the first word one like those that start a line.
+        split = pc.split_pattern(pa.array(["\n" + text.replace("\n", " \n") for text in texts], pa.large_string()), " ")
+        words = split.values.dictionary_encode()
+        self.exact.age()
+        self.words.age()
+        ids = list(map(self.words.__getitem__, words.dictionary.to_pylist()))
+        pieces = pa.array(ids, pa.large_binary()).take(words.indices)
+        starts = np.frombuffer(split.buffers()[1], np.int32)[:len(texts) + 1]
+        uneven = np.concatenate([[0], np.cumsum(np.array([i is None for i in ids], bool)[words.indices.to_numpy()])])[starts]
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[starts].tolist()
+        joined, feed = (pieces.buffers()[2] or pa.py_buffer(b"")).to_pybytes(), len(self.exact["\n"])
+        return [self.encode(text) if runs else joined[start + feed:end]
+                for text, runs, start, end in zip(texts, np.diff(uneven).tolist(), ends[:-1], ends[1:], strict=True)]
+
     def _encode_exact(self, piece: str) -> bytes:
         if piece.isalpha() and max(piece) < AFTER_LATIN:
             return self.encode_letters(piece, spaced=False)
