@@ -3,7 +3,8 @@
     python -m clearslate seal_levels /data/court/2022-03-27 [--out /data/reports/seal_levels] [--master local[8]]
 
 Without ``--out`` the (small) result is printed; with it the result is written
-as Parquet.  Jobs that store tables write under ``spark.checkpoint.dir``.
+as Parquet.  Jobs and streams keep their tables in the folder of ``--target``, or
+else in a new one under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -27,10 +28,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("query", choices=available())
     parser.add_argument("folder", help="snapshot folder holding the court tables as <name>.parquet")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    parser.add_argument("--target", help="folder of the table that a job or stream keeps; a later run goes on from it")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
+    query = getattr(runs, args.query)
+    if args.target and "target" not in inspect.signature(query).parameters:
+        parser.error(f"{args.query} keeps no table")
     spark = build_session(args.master) if args.master else build_session()
-    result = getattr(runs, args.query)(spark, args.folder)
+    result = query(spark, args.folder, args.target) if args.target else query(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

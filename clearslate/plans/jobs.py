@@ -75,29 +75,21 @@ def sealing_fact_load(spark: SparkSession, root: str, target: str) -> DataFrame:
     return spark.read.schema(rows.schema).option("basePath", path).parquet(path).select(*SEALING_FACT_COLUMNS)
 
 
-def _replace_county_facts(spark: SparkSession, rows: DataFrame, target: str, county: str,
-                          columns: tuple[str, ...]) -> DataFrame:
-    staged = fact_store.stage(rows.select(*columns), target)
-    path = fact_store.replace_county(staged, target, county)
-    stored = spark.read.schema(staged.schema).option("basePath", path).parquet(path)
-    return stored.where(F.col("county") == F.lit(county)).select(*columns)
-
-
 def expungement_fact_load_by_county(spark: SparkSession, root: str, target: str, county: str) -> DataFrame:
-    """Rebuild the expungement facts of ``county`` in the newest snapshot of ``target``; return them."""
+    """Rebuild the expungement facts of ``county`` as that county's part of ``target``; return them."""
     court = Court.open(spark, root, validate=True, counties=(county,))
-    return _replace_county_facts(spark, facts.expungement_facts(court), target, county, EXPUNGEMENT_FACT_COLUMNS)
+    return fact_store.replace_county(facts.expungement_facts(court).select(*EXPUNGEMENT_FACT_COLUMNS), target, county)
 
 
 def sealing_fact_load_by_county(spark: SparkSession, root: str, target: str, county: str) -> DataFrame:
-    """Rebuild the sealing facts of ``county`` in the newest snapshot of ``target``; return them.
+    """Rebuild the sealing facts of ``county`` as that county's part of ``target``; return them.
 
     Only ``county``'s cases and charges are read (the filter reaches the
     Parquet scan), so a nightly run over the counties whose courts published
     new rows costs what those counties hold, not what the whole table holds.
     """
     court = Court.open(spark, root, validate=True, counties=(county,))
-    return _replace_county_facts(spark, facts.sealing_facts(court), target, county, SEALING_FACT_COLUMNS)
+    return fact_store.replace_county(facts.sealing_facts(court).select(*SEALING_FACT_COLUMNS), target, county)
 
 
 def expungement_fact_append(spark: SparkSession, root: str, target: str) -> DataFrame:

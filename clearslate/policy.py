@@ -48,8 +48,6 @@ class Policy:
     removed_since_year: int = 2005
     # County left out of the published versions of the level reports.
     excluded_county: str = "allegheny"
-    # Rows may be scraped up to this many days after the newest row already seen.
-    late_arrival_days: int = 60
     # Rows of one person or docket that a join task takes before the key is split over several tasks.
     rows_per_split: int = 200_000
 

@@ -1,9 +1,10 @@
 """Runnable reports: each function takes a SparkSession and a snapshot folder.
 
 A snapshot folder holds the court tables as ``<name>.parquet``.  Every function
-returns a lazy DataFrame; nothing is collected.  Functions here only open the
-tables with the default policy and hand them to the plan modules, where the
-logic lives.
+returns a DataFrame.  Most reports first write the docket table to the shared
+checkpoint folder; jobs and streams write the tables they keep.  Functions here
+only open the tables with the default policy and hand them to the plan modules,
+where the logic lives.
 """
 
 from __future__ import annotations
@@ -414,25 +415,28 @@ def relief_any_by_county(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
+#
+# ``target`` names the folder of the table that a job or stream keeps.  A later run with the
+# same folder goes on from what is there; without one, each run starts a table of its own.
 
 def _run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the cluster's shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/clearslate-runs/{name}-{uuid.uuid4().hex}"
 
 
-def court_table_load(spark: SparkSession, root: str) -> DataFrame:
+def court_table_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the court tables county-partitioned with declared schemas; rows stored per table and county."""
-    return jobs.court_table_load(spark, root, _run_folder(spark, "court-store"))
+    return jobs.court_table_load(spark, root, target or _run_folder(spark, "court-store"))
 
 
-def expungement_fact_load(spark: SparkSession, root: str) -> DataFrame:
+def expungement_fact_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the expungement fact table and return its stored rows."""
-    return jobs.expungement_fact_load(spark, root, _run_folder(spark, "expungement-facts"))
+    return jobs.expungement_fact_load(spark, root, target or _run_folder(spark, "expungement-facts"))
 
 
-def sealing_fact_load(spark: SparkSession, root: str) -> DataFrame:
+def sealing_fact_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the sealing fact table and return its stored rows."""
-    return jobs.sealing_fact_load(spark, root, _run_folder(spark, "sealing-facts"))
+    return jobs.sealing_fact_load(spark, root, target or _run_folder(spark, "sealing-facts"))
 
 
 def _counties(spark: SparkSession, root: str) -> list[str]:
@@ -441,80 +445,79 @@ def _counties(spark: SparkSession, root: str) -> list[str]:
     return sorted(r["county"] for r in rows)
 
 
-def _load_county_by_county(spark: SparkSession, root: str, name: str, load, columns: tuple[str, ...]) -> DataFrame:
+def _load_county_by_county(spark: SparkSession, root: str, target: str, load, columns: tuple[str, ...]) -> DataFrame:
     """Run a one-county fact rebuild for every county into one table, as a nightly run would over
     the counties with new rows; each run is a distributed job over that county's rows."""
-    target = _run_folder(spark, name)
     for county in _counties(spark, root):
         load(spark, root, target, county)
     return fact_store.read_current(spark, target).select(*columns)
 
 
-def sealing_fact_load_by_county(spark: SparkSession, root: str) -> DataFrame:
+def sealing_fact_load_by_county(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the sealing facts one county at a time into one table; return the stored table."""
-    return _load_county_by_county(spark, root, "sealing-facts-by-county", jobs.sealing_fact_load_by_county,
+    return _load_county_by_county(spark, root, target or _run_folder(spark, "sealing-facts-by-county"), jobs.sealing_fact_load_by_county,
                                   SEALING_FACT_COLUMNS)
 
 
-def expungement_fact_load_by_county(spark: SparkSession, root: str) -> DataFrame:
+def expungement_fact_load_by_county(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the expungement facts one county at a time into one table; return the stored table."""
-    return _load_county_by_county(spark, root, "expungement-facts-by-county",
+    return _load_county_by_county(spark, root, target or _run_folder(spark, "expungement-facts-by-county"),
                                   jobs.expungement_fact_load_by_county, EXPUNGEMENT_FACT_COLUMNS)
 
 
-def expungement_fact_append(spark: SparkSession, root: str) -> DataFrame:
+def expungement_fact_append(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append expungement facts whose charge is not stored yet; return the appended rows."""
-    return jobs.expungement_fact_append(spark, root, _run_folder(spark, "expungement-facts"))
+    return jobs.expungement_fact_append(spark, root, target or _run_folder(spark, "expungement-facts"))
 
 
-def sealing_fact_resume(spark: SparkSession, root: str) -> DataFrame:
+def sealing_fact_resume(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build and append sealing facts of closed dockets not stored yet; return the appended rows."""
-    return jobs.sealing_fact_resume(spark, root, _run_folder(spark, "sealing-facts"))
+    return jobs.sealing_fact_resume(spark, root, target or _run_folder(spark, "sealing-facts"))
 
 
-def general_report_book(spark: SparkSession, root: str) -> DataFrame:
+def general_report_book(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write every caseload and data-quality report; return the index of written reports."""
-    return jobs.general_report_book(spark, root, _run_folder(spark, "general-reports"))
+    return jobs.general_report_book(spark, root, target or _run_folder(spark, "general-reports"))
 
 
-def expungement_report_book(spark: SparkSession, root: str) -> DataFrame:
+def expungement_report_book(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build expungement facts once and write every expungement report; return the index."""
-    return jobs.expungement_report_book(spark, root, _run_folder(spark, "expungement-reports"))
+    return jobs.expungement_report_book(spark, root, target or _run_folder(spark, "expungement-reports"))
 
 
-def sealing_report_book(spark: SparkSession, root: str) -> DataFrame:
+def sealing_report_book(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build sealing facts once and write every sealing report; return the index."""
-    return jobs.sealing_report_book(spark, root, _run_folder(spark, "sealing-reports"))
+    return jobs.sealing_report_book(spark, root, target or _run_folder(spark, "sealing-reports"))
 
 
 # ---------------------------------------------------------------- streams
 
-def charge_intake_by_day_stream(spark: SparkSession, root: str) -> DataFrame:
+def charge_intake_by_day_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Charge rows per county and scrape day, counted from the charges read as a stream."""
-    return intake.run_charge_intake(spark, table_path(root, "court_charges"), _run_folder(spark, "charge-intake"))
+    return intake.run_charge_intake(spark, table_path(root, "court_charges"), target or _run_folder(spark, "charge-intake"))
 
 
-def sealing_facts_stream(spark: SparkSession, root: str) -> DataFrame:
+def sealing_facts_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The sealing fact table maintained from case and charge streams."""
     return facts_stream.sealing_facts_stream(
         spark, table_path(root, "court_cases"), table_path(root, "court_charges"),
-        _run_folder(spark, "sealing-facts-stream"),
+        target or _run_folder(spark, "sealing-facts-stream"),
     )
 
 
-def expungement_facts_stream(spark: SparkSession, root: str) -> DataFrame:
+def expungement_facts_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The expungement fact table maintained from case and charge streams."""
     return facts_stream.expungement_facts_stream(
         spark, table_path(root, "court_cases"), table_path(root, "court_charges"),
-        _run_folder(spark, "expungement-facts-stream"),
+        target or _run_folder(spark, "expungement-facts-stream"),
     )
 
 
-def seal_levels_stream(spark: SparkSession, root: str) -> DataFrame:
+def seal_levels_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The flagship sealing levels maintained from case and charge streams."""
     return facts_stream.seal_levels_stream(
         spark, table_path(root, "court_cases"), table_path(root, "court_charges"),
-        _run_folder(spark, "seal-levels-stream"),
+        target or _run_folder(spark, "seal-levels-stream"),
     )
 
 

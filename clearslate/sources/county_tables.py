@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clearslate.sources.court import read_declared
 from clearslate.sources.schemas import SCHEMAS
 
 
@@ -42,8 +43,7 @@ def scan_county_tables(spark: SparkSession, root: str, table: str, counties: Ite
     file_schema = T.StructType([f for f in schema.fields if f.name != "county"])
     parts = [
         _with_county(
-            spark.read.schema(file_schema).option("ignoreCorruptFiles", "false").option("ignoreMissingFiles", "false")
-            .parquet(f"{root.rstrip('/')}/{name_pattern.format(county=county, table=table)}"),
+            read_declared(spark, f"{root.rstrip('/')}/{name_pattern.format(county=county, table=table)}", file_schema),
             county, table,
         )
         for county in counties

@@ -17,6 +17,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clearslate.policy import DEFAULT_POLICY, Policy
 from clearslate.sources.schemas import REQUIRED, SCHEMAS
@@ -29,12 +30,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _strict_reader(spark: SparkSession, name: str):
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("ignoreCorruptFiles", "false")
-        .option("ignoreMissingFiles", "false")
-    )
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
+    """Read Parquet files that must hold every column of ``schema``, with its type.
+
+    Spark alone would give nulls for a column that the files lack.
+    """
+    reader = spark.read.option("ignoreCorruptFiles", "false").option("ignoreMissingFiles", "false")
+    reader = reader.option("basePath", base) if base else reader
+    found = {field.name: field.dataType for field in reader.parquet(path).schema}
+    wrong = [f"{field.name} is {found[field.name].simpleString() if field.name in found else 'missing'}, not "
+             f"{field.dataType.simpleString()}" for field in schema if found.get(field.name) != field.dataType]
+    if wrong:
+        raise ValueError(f"{path} does not fit its declared schema: {'; '.join(wrong)}")
+    return reader.schema(schema).parquet(path)
 
 
 def require_not_null(df: DataFrame, columns: tuple[str, ...], table: str) -> DataFrame:
@@ -59,7 +67,7 @@ def read_table(spark: SparkSession, path: str, name: str, validate: bool = False
     wraps the columns in checks, which hides them from filter pushdown, so the
     load jobs validate and the reports do not.
     """
-    df = _strict_reader(spark, name).parquet(path)
+    df = read_declared(spark, path, SCHEMAS[name])
     if validate:
         df = require_not_null(df, REQUIRED[name], name)
     return df
@@ -68,7 +76,7 @@ def read_table(spark: SparkSession, path: str, name: str, validate: bool = False
 def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Read table ``name`` from a county-partitioned store written by ``court_table_load``."""
     path = f"{store.rstrip('/')}/{name}"
-    return _strict_reader(spark, name).option("basePath", path).parquet(path)
+    return read_declared(spark, path, SCHEMAS[name], base=path)
 
 
 @dataclass(eq=False)

@@ -1,112 +1,111 @@
-"""A fact table kept as numbered snapshots in one folder.
-
-``<target>/snapshot-000001``, ``snapshot-000002``, ... each hold a full,
-county-partitioned copy of the table.  A rebuild writes the next snapshot; the
-previous one stays readable until Spark's commit has written ``_SUCCESS`` into
-the new one, and readers always take the newest complete snapshot.  Appends go
-into the newest snapshot, and a one-county rebuild replaces that county's
-partition of it.  Nothing else is ever deleted here: pruning old snapshots is
-left to the table's owner.
-
-Paths go through Hadoop's FileSystem API, so the same code works on local
-disks, HDFS and object stores.
+"""Fact tables stored as numbered writes that become visible when they are complete.
+
+A table folder holds ``snapshot-N``, the whole table, and ``county-N-<county>``, one
+county rebuilt after it.  Readers take the newest complete snapshot and, for each county
+rebuilt since, its newest complete write instead.  A write that fails leaves a folder
+without a ``_SUCCESS`` file: readers pass over it, and the next write takes a higher
+number.  Nothing that a reader may hold is changed or removed.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PREFIX = "snapshot-"
+SNAPSHOT, COUNTY = "snapshot-", "county-"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _writes(spark: SparkSession, target: str) -> list[tuple[int, str, bool]]:
+    """Number, folder name and completeness of every write to a table, the oldest first."""
+    fs, hpath = file_system(spark, target)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    found = [(int(name.split("-")[1]), name, exists(spark, f"{target.rstrip('/')}/{name}/_SUCCESS"))
+             for name in names if name.startswith((SNAPSHOT, COUNTY))]
+    return sorted(found)
+
+
 def complete_snapshots(spark: SparkSession, target: str) -> list[int]:
-    """Numbers of the snapshots in ``target`` whose write has committed."""
-    fs, hpath = _fs_and_path(spark, target)
-    if not fs.exists(hpath):
-        return []
-    numbers = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-            if _exists(spark, f"{target.rstrip('/')}/{name}/_SUCCESS"):
-                numbers.append(int(name[len(PREFIX):]))
-    return sorted(numbers)
+    """Numbers of the whole-table writes that have committed."""
+    return [number for number, name, complete in _writes(spark, target) if complete and name.startswith(SNAPSHOT)]
 
 
 def snapshot_path(target: str, number: int) -> str:
-    return f"{target.rstrip('/')}/{PREFIX}{number:06d}"
+    return f"{target.rstrip('/')}/{SNAPSHOT}{number:06d}"
+
+
+def _next_number(spark: SparkSession, target: str) -> int:
+    """After every write, finished or not."""
+    return max((number for number, _, _ in _writes(spark, target)), default=0) + 1
 
 
-def current_path(spark: SparkSession, target: str) -> str | None:
-    numbers = complete_snapshots(spark, target)
-    return snapshot_path(target, numbers[-1]) if numbers else None
+def _rebuilt_counties(spark: SparkSession, target: str, since: int) -> dict[str, str]:
+    """The newest complete write of each county rebuilt after snapshot ``since``."""
+    return {unquote(name.split("-", 2)[2]): f"{target.rstrip('/')}/{name}"
+            for number, name, complete in _writes(spark, target) if complete and number > since and name.startswith(COUNTY)}
 
 
 def read_current(spark: SparkSession, target: str, schema=None) -> DataFrame | None:
-    """The newest complete snapshot, or None when the table has none yet."""
-    path = current_path(spark, target)
-    if path is None:
+    """The table as its newest complete writes have it, or None when it has none yet."""
+    snapshots = complete_snapshots(spark, target)
+    if not snapshots:
         return None
+    path = snapshot_path(target, snapshots[-1])
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.option("basePath", path).parquet(path)
+    table = reader.option("basePath", path).parquet(path)
+    rebuilt = _rebuilt_counties(spark, target, snapshots[-1])
+    if not rebuilt:
+        return table
+    parts = [spark.read.schema(table.schema).parquet(folder) for folder in rebuilt.values()]
+    return reduce(DataFrame.unionByName, parts, table.where(~F.col("county").isin(*rebuilt)))
 
 
 def write_snapshot(df: DataFrame, target: str) -> str:
-    """Write ``df`` as the next snapshot of ``target`` and return its path."""
-    numbers = complete_snapshots(df.sparkSession, target)
-    path = snapshot_path(target, (numbers[-1] + 1) if numbers else 1)
+    """Write ``df`` as the next snapshot of the whole table and return its path."""
+    path = snapshot_path(target, _next_number(df.sparkSession, target))
     df.write.mode("errorifexists").partitionBy("county").parquet(path)
     return path
 
 
-def append_rows(df: DataFrame, target: str) -> str:
-    """Append ``df`` to the newest snapshot (creating the first one if needed)."""
-    path = current_path(df.sparkSession, target)
-    if path is None:
-        return write_snapshot(df, target)
-    df.write.mode("append").partitionBy("county").parquet(path)
-    return path
-
+def append_rows(df: DataFrame, target: str) -> None:
+    """Add ``df`` to the table.
 
-def replace_county(staged: DataFrame, target: str, county: str) -> str:
-    """Make ``staged`` (rows of ``county`` only) that county's rows in the newest snapshot.
-
-    The write is a dynamic partition overwrite: Spark writes the new files
-    aside and then swaps in the ``county=`` partition, so the other counties'
-    files are not touched and the job writes only this county's rows.  Readers
-    of the snapshot see the county before or after the swap.  A dynamic
-    overwrite cannot empty a partition, so when the county is left with no rows
-    the next snapshot is written without it instead (the only case that copies
-    the other counties).  Returns the path of the snapshot holding the result.
+    Rows go to the newest snapshot; if counties have been rebuilt since, a new snapshot
+    with everything is written.
     """
-    spark = staged.sparkSession
-    path = current_path(spark, target)
-    if path is None:
-        return write_snapshot(staged, target)
-    if staged.isEmpty():
-        current = spark.read.schema(staged.schema).option("basePath", path).parquet(path)
-        return write_snapshot(current.where(F.col("county") != F.lit(county)), target)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("county")
-        .parquet(path)
-    )
-    return path
+    spark = df.sparkSession
+    snapshots = complete_snapshots(spark, target)
+    if not snapshots:
+        write_snapshot(df, target)
+    elif _rebuilt_counties(spark, target, snapshots[-1]):
+        write_snapshot(read_current(spark, target).unionByName(df), target)
+    else:
+        df.write.mode("append").partitionBy("county").parquet(snapshot_path(target, snapshots[-1]))
+
+
+def replace_county(rows: DataFrame, target: str, county: str) -> DataFrame:
+    """Make ``rows`` (of ``county`` only, maybe none) that county's part of the table; return them as stored."""
+    spark = rows.sparkSession
+    if not complete_snapshots(spark, target):  # an unpartitioned write keeps the columns of no rows
+        rows.where("false").write.parquet(snapshot_path(target, _next_number(spark, target)))
+    path = f"{target.rstrip('/')}/{COUNTY}{_next_number(spark, target):06d}-{quote(county, safe='')}"
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage(df: DataFrame, target: str) -> DataFrame:
@@ -114,8 +113,6 @@ def stage(df: DataFrame, target: str) -> DataFrame:
 
     The staged copy is what a job appends and what it returns, so the returned
     rows do not change once the append has made them part of the table.
-    Folders whose name starts with ``_`` are ignored by Parquet readers of the
-    table itself.
     """
     path = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)

@@ -45,7 +45,7 @@ from clearslate.policy import DEFAULT_POLICY, Policy
 from clearslate.sources.court import Court
 from clearslate.sources.schemas import COURT_CASES, COURT_CHARGES, EXPUNGEMENT_FACT_COLUMNS, SEALING_FACT_COLUMNS
 from clearslate.sources import fact_store
-from clearslate.streaming.sources import BatchSnapshots, read_stream
+from clearslate.streaming.sources import read_stream
 
 BUCKET = "person_bucket"
 MARKER = "bucket_marker"
@@ -131,23 +131,28 @@ class FactMaintainer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         for kind, name, schema in (("case", "court_cases", COURT_CASES), ("charge", "court_charges", COURT_CHARGES)):
             rows = batch.where(F.col("kind") == F.lit(kind)).select(F.from_json("payload", schema).alias("r")).select("r.*")
             rows.write.mode("overwrite").parquet(f"{self._raw(name)}/batch_id={batch_id}")
+        batch.unpersist()
 
         cases_all = self._stored(spark, "court_cases", COURT_CASES, batch_id)
         charges_all = self._stored(spark, "court_charges", COURT_CHARGES, batch_id)
         cases = self._bucket_of_case(_latest(cases_all, "docket_number"))
         charges = _latest(charges_all, "charge_id")
 
-        # Buckets touched by this batch: new case versions, their earlier versions, and
-        # the current case of every docket that received a charge.
+        # Buckets touched by this batch: those of every docket that a row of the batch names, or
+        # that an earlier version of one of its rows named.  A charge can move to another docket
+        # and a docket to another county or person; their old places are rebuilt too.
         case_versions = self._bucket_of_case(cases_all)
-        touched_dockets = cases_all.where(F.col("batch_id") == batch_id).select("county", "docket_number").union(
-            charges_all.where(F.col("batch_id") == batch_id).select("county", "docket_number")
-        ).distinct()
+        touched = [
+            versions.join(versions.where(F.col("batch_id") == batch_id).select(key).distinct(), key, "left_semi")
+            .select("county", "docket_number")
+            for versions, key in ((cases_all, "docket_number"), (charges_all, "charge_id"))
+        ]
         affected = (
-            case_versions.join(touched_dockets, ["county", "docket_number"], "left_semi")
+            case_versions.join(touched[0].union(touched[1]).distinct(), ["county", "docket_number"], "left_semi")
             .select("county", BUCKET).distinct()
         )
 
@@ -179,13 +184,10 @@ class FactMaintainer:
             levels = sealing_reports.seal_levels(levels_court)
             levels.write.mode("overwrite").parquet(f"{self.work}/levels/batch-{batch_id}")
 
-    def _batches(self, spark: SparkSession, folder: str) -> list[int]:
-        return BatchSnapshots(f"{self.work}/{folder}", self.kind.schema)._batches(spark)
-
     def read_facts(self, spark: SparkSession, with_bucket: bool = False) -> DataFrame | None:
         """The maintained fact table, or None before the first batch has committed."""
         path = self._facts_path()
-        fs, table = fact_store._fs_and_path(spark, path)
+        fs, table = fact_store.file_system(spark, path)
         if not fs.exists(table):
             return None
         df = spark.read.schema(self.facts_schema()).option("basePath", path).parquet(path)
@@ -193,10 +195,10 @@ class FactMaintainer:
         return df.where(~F.col(MARKER)).select(*columns)
 
     def read_levels(self, spark: SparkSession) -> DataFrame | None:
-        batches = self._batches(spark, "levels")
-        if not batches:
-            return None
-        return spark.read.parquet(f"{self.work}/levels/batch-{batches[-1]}")
+        fs, folder = fact_store.file_system(spark, f"{self.work}/levels")
+        names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        batches = [int(name.removeprefix("batch-")) for name in names if fact_store.exists(spark, f"{self.work}/levels/{name}/_SUCCESS")]
+        return spark.read.parquet(f"{self.work}/levels/batch-{max(batches)}") if batches else None
 
 
 def _fact_schema(columns: tuple[str, ...]) -> T.StructType:

@@ -1,56 +1,37 @@
 """Charge intake per county and scrape day, from the charges read as a stream.
 
-The scraper writes rows in any order of ``updated_at``; a row may arrive up to
-the policy's late-arrival window after the newest row already seen.  The
-aggregation keeps per-(county, day) counts in Structured Streaming state with a
-watermark of that window, so late rows land in their own day and state for days
-older than the window is dropped.  Each micro-batch's updated counts are
-upserted into a small result table kept as one snapshot per micro-batch
-(idempotent on replay), and the query's checkpoint lets a restart resume from
-saved progress without loss or duplication.
+The scraper writes rows in any order of ``updated_at``, some of them months late.  Each
+micro-batch is counted on its own and its counts are stored under its number; reading the
+result sums them.  So no row is too late to count, no state grows, and a batch that is
+replayed after a failure replaces its own counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clearslate.policy import DEFAULT_POLICY, Policy
+from clearslate.sources import fact_store
 from clearslate.sources.schemas import COURT_CHARGES
-from clearslate.streaming.sources import BatchSnapshots, read_stream
+from clearslate.streaming.sources import read_stream
 
-
-def intake_counts(charges: DataFrame, policy: Policy) -> DataFrame:
-    """Streaming (county, day, charges) counts with a late-arrival watermark."""
-    return (
-        charges.withColumn("event_time", F.col("updated_at").cast("timestamp"))
-        .withWatermark("event_time", f"{policy.late_arrival_days} days")
-        .groupBy("county", F.window("event_time", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("charges"))
-        .select("county", F.to_date(F.col("w.start")).alias("day"), "charges")
-    )
+COUNTS = "county string, day date, charges long"
 
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("county", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("charges", T.LongType()),
-])
+def intake_counts(charges: DataFrame) -> DataFrame:
+    """Charge rows per county and calendar date of ``updated_at``, which has no time zone."""
+    return charges.groupBy("county", F.to_date("updated_at").alias("day")).agg(F.count(F.lit(1)).alias("charges"))
 
 
-def run_charge_intake(spark: SparkSession, source: str, work: str, policy: Policy = DEFAULT_POLICY,
-                      files_per_trigger: int | None = None) -> DataFrame:
+def run_charge_intake(spark: SparkSession, source: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
     """Process every charge file available under ``source`` and return the counts.
 
-    ``work`` holds the query checkpoint (``work/checkpoint``) and the result
-    table (``work/result``); running again with the same ``work`` resumes.
+    ``work`` holds the query checkpoint (``work/checkpoint``) and the counts of each
+    micro-batch (``work/counts``); running again with the same ``work`` resumes.
     """
-    stream = read_stream(spark, source, COURT_CHARGES, files_per_trigger)
-    result = BatchSnapshots(f"{work}/result", RESULT_SCHEMA)
     query = (
-        intake_counts(stream, policy).writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: result.upsert(batch, ["county", "day"], batch_id))
+        read_stream(spark, source, COURT_CHARGES, files_per_trigger).writeStream
+        .foreachBatch(lambda batch, batch_id: intake_counts(batch).write.mode("overwrite").parquet(f"{work}/counts/batch={batch_id}"))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -60,4 +41,8 @@ def run_charge_intake(spark: SparkSession, source: str, work: str, policy: Polic
 
 
 def read_intake(spark: SparkSession, work: str) -> DataFrame:
-    return BatchSnapshots(f"{work}/result", RESULT_SCHEMA).current(spark)
+    """The counts so far: one row per county and day."""
+    if not fact_store.exists(spark, f"{work}/counts"):
+        return spark.createDataFrame([], COUNTS)
+    stored = spark.read.schema(f"{COUNTS}, batch long").parquet(f"{work}/counts")
+    return stored.groupBy("county", "day").agg(F.sum("charges").alias("charges"))

@@ -1,12 +1,7 @@
-"""Streaming sources and idempotent micro-batch sinks.
+"""Streaming sources.
 
 Court tables arrive as Parquet files.  ``read_stream`` opens a folder of such
 files (or a single file) as a stream with the table's declared schema.
-
-``BatchSnapshots`` keeps a small keyed result as one snapshot per micro-batch:
-batch ``n`` reads the newest snapshot older than ``n``, replaces the keys it
-updates and writes ``batch-n``.  Replaying a batch after a failure rewrites the
-same snapshot from the same inputs, so the result is exactly-once.
 """
 
 from __future__ import annotations
@@ -18,7 +13,7 @@ from clearslate.sources import fact_store
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    fs, hpath = fact_store._fs_and_path(spark, path)
+    fs, hpath = fact_store.file_system(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
@@ -36,45 +31,3 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(stream_path(spark, path))
-
-
-class BatchSnapshots:
-    """A small keyed table stored as one snapshot per micro-batch."""
-
-    PREFIX = "batch-"
-
-    def __init__(self, path: str, schema: T.StructType):
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _batches(self, spark: SparkSession) -> list[int]:
-        fs, hpath = fact_store._fs_and_path(spark, self.path)
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith(self.PREFIX) and name[len(self.PREFIX):].isdigit():
-                if fs.exists(fact_store._fs_and_path(spark, f"{self.path}/{name}/_SUCCESS")[1]):
-                    out.append(int(name[len(self.PREFIX):]))
-        return sorted(out)
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        batches = [b for b in self._batches(spark) if before is None or b < before]
-        if not batches:
-            return None
-        return spark.read.schema(self.schema).parquet(f"{self.path}/{self.PREFIX}{batches[-1]}")
-
-    def upsert(self, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-        """Write batch ``batch_id``'s snapshot: the previous one with ``updates`` replacing their keys."""
-        spark = updates.sparkSession
-        columns = [f.name for f in self.schema.fields]
-        merged = updates.select(*columns)
-        previous = self.read(spark, before=batch_id)
-        if previous is not None:
-            merged = previous.join(updates.select(*keys), keys, "left_anti").select(*columns).unionByName(merged)
-        merged.write.mode("overwrite").parquet(f"{self.path}/{self.PREFIX}{batch_id}")
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        latest = self.read(spark)
-        return latest if latest is not None else spark.createDataFrame([], self.schema)

@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from clearslate import runs
 from clearslate.plans import facts, jobs
 from clearslate.sources import fact_store
+from clearslate.sources.county_tables import scan_county_tables
 from clearslate.sources.court import Court, read_store_table, read_table, table_path
 from clearslate.sources.schemas import EXPUNGEMENT_FACT_COLUMNS, SEALING_FACT_COLUMNS
 
@@ -142,7 +144,6 @@ def test_county_left_without_facts_is_dropped(spark, root):
     # The county's cases are all gone from the newer snapshot.
     newer = _copy_snapshot(spark, root, change_cases=lambda df: df.where(F.col("county") != county))
     assert jobs.sealing_fact_load_by_county(spark, newer, target, county).count() == 0
-    assert fact_store.complete_snapshots(spark, target) == [1, 2]
     county_at = SEALING_FACT_COLUMNS.index("county")
     table = _rows(fact_store.read_current(spark, target).select(*SEALING_FACT_COLUMNS))
     assert table == {k: n for k, n in before.items() if k[county_at] != county}
@@ -153,3 +154,38 @@ def test_county_scope_reaches_the_scan(spark, root):
     plan = court.charges._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(county), EqualTo(county,beaver)]" in plan
     assert {r.county for r in court.cases.select("county").distinct().collect()} <= {"beaver"}
+
+
+def test_failed_writes_neither_hide_the_table_nor_block_the_next(spark):
+    target = tempfile.mkdtemp(prefix="failed-")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "charge_id long, county string")
+    broken = rows.withColumn("charge_id", F.when(F.col("county") == "b", F.raise_error(F.lit("made to fail"))).otherwise(1))
+    fact_store.write_snapshot(rows, target)
+    for write in (lambda: fact_store.write_snapshot(broken, target), lambda: fact_store.replace_county(broken, target, "b")):
+        with pytest.raises(Exception, match="made to fail"):
+            write()
+        assert _rows(fact_store.read_current(spark, target), ["charge_id", "county"]) == {(1, "a"): 1, (2, "b"): 1}
+    fact_store.replace_county(rows.where("county = 'b'").selectExpr("charge_id + 1 AS charge_id", "county"), target, "b")
+    fact_store.append_rows(rows.selectExpr("charge_id + 9 AS charge_id", "county"), target)
+    assert _rows(fact_store.read_current(spark, target), ["charge_id", "county"]) == {(1, "a"): 1, (3, "b"): 1, (10, "a"): 1, (11, "b"): 1}
+    fact_store.write_snapshot(rows, target)
+    assert fact_store.read_current(spark, target).count() == 2
+
+
+def test_files_that_lack_a_column_or_have_another_type_fail_the_load(spark, root):
+    cases = read_table(spark, table_path(root, "court_cases"), "court_cases").limit(3)
+    for name, wrong in (("missing", cases.drop("status")), ("type", cases.withColumn("filing_date", F.col("filing_date").cast("string")))):
+        folder = tempfile.mkdtemp(prefix=f"{name}-")
+        wrong.write.parquet(f"{folder}/court_cases.parquet")
+        with pytest.raises(ValueError, match="status is missing|filing_date is string"):
+            jobs.court_table_load(spark, folder, f"{folder}/store", tables=("court_cases",))
+        wrong.drop("county").write.parquet(f"{folder}/bucks_court_cases.parquet")
+        with pytest.raises(ValueError, match="status is missing|filing_date is string"):
+            scan_county_tables(spark, folder, "court_cases", ["bucks"])
+
+
+def test_a_kept_table_is_not_appended_to_twice(spark, root):
+    for run in (runs.expungement_fact_append, runs.sealing_fact_resume):
+        target = tempfile.mkdtemp(prefix="kept-")
+        assert run(spark, root, target).count() > 0
+        assert run(spark, root, target).count() == 0

@@ -137,3 +137,64 @@ def test_charge_intake_with_restart(spark, data_dir):
     charges = read_table(spark, table_path(root, "court_charges"), "court_charges")
     want = charges.groupBy("county", F.to_date("updated_at").alias("day")).agg(F.count(F.lit(1)).alias("charges"))
     assert _rows(got.select("county", "day", "charges")) == _rows(want)
+
+
+def test_moved_charges_and_dockets_leave_no_old_facts(spark):
+    # Invented dockets: a newer scrape moves a charge to another docket and a docket to another county.
+    import datetime as dt
+    from frames import case, charge
+    from clearslate.sources.schemas import COURT_CASES, COURT_CHARGES
+
+    scratch = tempfile.mkdtemp(prefix="moved-")
+    cases_src, charges_src = os.path.join(scratch, "cases"), os.path.join(scratch, "charges")
+
+    def write(rows, schema, name):
+        path = os.path.join(scratch, "parts", name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        return path
+
+    def changed(row, schema, **values):
+        return tuple(values.get(name, old) for name, old in zip(schema.fieldNames(), row, strict=True))
+
+    later = dt.datetime(2022, 3, 1)
+    cases = [case(f"CP-01-CR-000000{i}-2010", status="Closed", filing=dt.date(2010, 1, 1)) for i in range(3)]
+    cases = [changed(row, COURT_CASES, last_name=f"Name{i}") for i, row in enumerate(cases)]
+    charges = [charge(i, row[0], disposition_date=dt.date(2011, 1, 1)) for i, row in enumerate(cases)]
+    moved_case = changed(cases[1], COURT_CASES, county="elsewhere", updated_at=later)
+    moved_charges = [changed(charges[0], COURT_CHARGES, docket_number=cases[2][0], updated_at=later),
+                     changed(charges[1], COURT_CHARGES, county="elsewhere", updated_at=later)]
+    _feed([write(cases, COURT_CASES, "cases-0")], cases_src)
+    _feed([write(charges, COURT_CHARGES, "charges-0")], charges_src)
+    for run in (facts_stream.run_sealing_facts_stream, facts_stream.run_expungement_facts_stream):
+        assert run(spark, cases_src, charges_src, os.path.join(scratch, run.__name__)).read_facts(spark).count() == 3
+    _feed([write([moved_case], COURT_CASES, "cases-1")], cases_src)
+    _feed([write(moved_charges, COURT_CHARGES, "charges-1")], charges_src)
+    newest = Court.from_frames(spark, {
+        "court_cases": spark.createDataFrame([cases[0], moved_case, cases[2]], COURT_CASES),
+        "court_charges": spark.createDataFrame([*moved_charges, charges[2]], COURT_CHARGES)})
+    for run, plan in ((facts_stream.run_sealing_facts_stream, facts.sealing_facts),
+                      (facts_stream.run_expungement_facts_stream, facts.expungement_facts)):
+        table = run(spark, cases_src, charges_src, os.path.join(scratch, run.__name__)).read_facts(spark)
+        assert _rows(table) == _rows(plan(newest))
+
+
+def test_late_charges_count_on_their_own_day(spark):
+    # Invented charges, some scraped 200 days before others that arrive first.
+    import datetime as dt
+    from frames import case, charge
+    from clearslate.sources.schemas import COURT_CHARGES
+
+    scratch = tempfile.mkdtemp(prefix="late-")
+    source, work = os.path.join(scratch, "charges"), os.path.join(scratch, "work")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for run, day in enumerate((dt.datetime(2022, 3, 1, 1), dt.datetime(2021, 8, 13, 23), dt.datetime(2022, 3, 1, 23))):
+            rows = [(*charge(10 * run + i, "CP-01-CR-0000001-2010")[:-1], day) for i in range(2)]
+            path = os.path.join(scratch, "parts", str(run))
+            spark.createDataFrame(rows, COURT_CHARGES).coalesce(1).write.parquet(path)
+            _feed([path], source)
+            counts = intake.run_charge_intake(spark, source, work)
+        assert {row.day: row.charges for row in counts.collect()} == {dt.date(2022, 3, 1): 4, dt.date(2021, 8, 13): 2}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
