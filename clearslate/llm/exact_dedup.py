@@ -18,20 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: 64-bit words of the filter: 16 MB of bits.
-FILTER_WORDS = 1 << 21
+from clearslate.llm.bloom import FILTER_WORDS, place
 
 
 def _keyed(docs: DataFrame, filter_words: int) -> DataFrame:
     """Each row as ``doc``, with the SHA-256 of its text and its word and bits in the filter."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    bit = "shiftleft(1L, cast(shiftrightunsigned(h, {}) & 63 as int))"
     return docs.select(
         F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.sha2(text, 256).alias("sha256"), F.xxhash64(text).alias("h"),
-    ).select(
-        "doc", "id", "sha256", F.pmod("h", F.lit(filter_words)).alias("word"),
-        F.expr(" | ".join(bit.format(shift) for shift in (40, 46, 52, 58))).alias("bits"),
-    )
+    ).select("doc", "id", "sha256", *place(F.col("h"), filter_words))
 
 
 def repeated_bits(keyed: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearslate.llm.bloom import rows_that_may_join
 from clearslate.llm.components import Links, connected_components, whole_groups
 from clearslate.operators.materialize import materialize
 
@@ -196,7 +197,9 @@ def confirm(docs: DataFrame, groups: DataFrame, words_each: int, similarity: int
     placed = groups.join(sizes, "component").withColumn("x", F.pmod(F.xxhash64("doc_id"), "blocks")).select(
         "doc_id", "component", "x", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("y"))
     keyed = placed.select("doc_id", F.xxhash64("component", F.least("x", "y"), F.greatest("x", "y")).alias("pair"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(keyed, "doc_id").select("pair", "text")
+    # Most documents are in no group; a filter keeps their texts from the shuffle.
+    texts = rows_that_may_join(docs.select(F.col("doc_id").cast("long"), "text"), groups, "doc_id")
+    texts = texts.join(keyed, "doc_id").select("pair", "text")
     return texts.repartition("pair").sortWithinPartitions("pair").mapInArrow(linked, "a long, b long")
 
 
