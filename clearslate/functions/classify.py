@@ -78,10 +78,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
-
-
 def is_true(condition: Column) -> Column:
     """A predicate that is false, never null, when its input is null."""
     return F.coalesce(condition, F.lit(False))

@@ -210,12 +210,6 @@ def debt_buckets(df: DataFrame, flagged: Column, amount: str, limits: Sequence[i
 
 # ---------------------------------------------------------------- caseload shapes
 
-def by_year(df: DataFrame, keys: Sequence[str], value: Column | None = None, name: str = "n") -> DataFrame:
-    """Rows (or distinct ``value``) per keys; ``year`` must be among the keys."""
-    agg = F.count(F.lit(1)) if value is None else F.count_distinct(value)
-    return df.groupBy(*keys).agg(agg.alias(name))
-
-
 def year_spine_fill(counts: DataFrame, first_year: int, last_year: int, keep_later: bool,
                     per: str | None = None, name: str = "n") -> DataFrame:
     """Zero-fill ``counts`` (year, [per], n) on every year ``first_year``..``last_year``.
@@ -224,16 +218,20 @@ def year_spine_fill(counts: DataFrame, first_year: int, last_year: int, keep_lat
     spine.  ``keep_later`` keeps counted years after the spine; otherwise they
     are dropped.
     """
-    spine_years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
+    zero = F.lit(0).cast("long")
+    count = F.col(name).cast("long")
     if per is None:
-        zeros = counts.sparkSession.range(1).select(spine_years, F.lit(0).cast("long").alias(name))
         keys = ["year"]
+        years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
+        parts = counts.select("year", count.alias(name)).unionByName(
+            counts.sparkSession.range(1).select(years, zero.alias(name)))
     else:
-        zeros = counts.select(per).distinct().select(per, spine_years, F.lit(0).cast("long").alias(name))
+        # Every count brings the whole spine of its group, so ``counts`` is read once.
         keys = [per, "year"]
-    filled = zeros.unionByName(counts.select(*keys, F.col(name).cast("long").alias(name))).groupBy(*keys).agg(
-        F.sum(name).cast("long").alias(name)
-    )
+        spine = F.transform(F.sequence(F.lit(first_year), F.lit(last_year)), lambda y: F.struct(y.alias("year"), zero.alias(name)))
+        own = F.array(F.struct(F.col("year").cast("int").alias("year"), count.alias(name)))
+        parts = counts.select(per, F.inline(F.concat(own, spine)))
+    filled = parts.groupBy(*keys).agg(F.sum(name).cast("long").alias(name))
     if not keep_later:
         filled = filled.where(F.col("year") <= F.lit(last_year))
     return filled

@@ -12,21 +12,18 @@ without another pass over the data:
 
 * ``hot_keys`` keeps the keys with more than ``rows_per_split`` rows and gives
   each ``ceil(rows / rows_per_split)`` splits.  At most
-  ``total_rows / rows_per_split`` keys qualify, so the list has a size bound
-  that does not grow with the number of keys and is broadcast;
+  ``total_rows / rows_per_split`` keys qualify;
 * ``assign_split`` tags every row of the large side with a split number -- a
   hash of a spreading column (the docket or charge id) modulo its key's
-  splits, or 0 for ordinary keys -- through a broadcast join with the hot list
-  (no shuffle);
+  splits, or 0 for ordinary keys;
 * ``replicate`` copies the lookup row of a hot key once per split;
 * the shuffle join then runs on (key, split): every task receives at most
   about ``rows_per_split`` rows of one key, and ordinary keys join as before.
 
-``fetch_hot_keys`` evaluates the list once per snapshot, so the plan branches
-that use it do not re-aggregate, and returns ``None`` when no key is hot; the
-helpers then leave the join as it is.  With the default split size a list
-stays in the thousands of rows even for 10**11 rows of data; it is fetched with
-one small job and broadcast from the driver, as a broadcast join would do.
+``fetch_hot_keys`` evaluates the list once per snapshot into a small table, so the
+plan branches that use it do not re-aggregate, and returns ``None`` when no key is
+hot; the helpers then leave the join as it is.  Spark broadcasts the table while it
+is small.
 """
 
 from __future__ import annotations
@@ -36,6 +33,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearslate.operators.materialize import materialize
+
 SPLIT = "_split"
 SPLITS = "_splits"
 
@@ -55,12 +54,9 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
 
 def fetch_hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame | None:
-    """``hot_keys`` evaluated once, as a local table; ``None`` when no key is hot."""
-    hot = hot_keys(counts, keys, count_col, rows_per_split)
-    rows = hot.collect()
-    if not rows:
-        return None
-    return counts.sparkSession.createDataFrame(rows, hot.schema)
+    """``hot_keys`` evaluated once, as a stored table; ``None`` when no key is hot."""
+    hot = materialize(hot_keys(counts, keys, count_col, rows_per_split), "hot-keys")
+    return None if hot.isEmpty() else hot
 
 
 def split_columns(hot: DataFrame | None) -> list[str]:
@@ -75,7 +71,7 @@ def assign_split(many: DataFrame, keys: Sequence[str], hot: DataFrame | None, sp
     """
     if hot is None:
         return many
-    tagged = many.join(F.broadcast(hot), list(keys), "left")
+    tagged = many.join(hot, list(keys), "left")
     split = F.when(F.col(SPLITS).isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(F.col(spread)), F.col(SPLITS).cast("long")).cast("int")
     )
@@ -89,7 +85,7 @@ def replicate(one: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> Dat
     """
     if hot is None:
         return one
-    tagged = one.join(F.broadcast(hot), list(keys), "left")
+    tagged = one.join(hot, list(keys), "left")
     count = F.coalesce(F.col(SPLITS), F.lit(1))
     return tagged.withColumn(SPLIT, F.explode(F.sequence(F.lit(0), count - F.lit(1)))).drop(SPLITS)
 

@@ -92,11 +92,15 @@ def _per_county_and_combined(court: Court, test: str) -> DataFrame:
         .groupBy("county", "year")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    combined = rollups.year_spine_fill(
-        per_county.groupBy("year").agg(F.sum("n").alias("n")),
-        p.first_report_year, p.last_spine_year, keep_later=False,
-    ).select(F.lit(None).cast("string").alias("county"), "year", "n")
-    return per_county.select("county", "year", "n").unionByName(combined)
+    # Each count goes to its county and to all counties; the charges are joined once.
+    both = per_county.select(F.explode(F.array("county", F.lit(None))).alias("county"), "year", "n")
+    spine = court.spark.range(1).select(
+        F.lit(None).cast("string").alias("county"),
+        F.explode(F.sequence(F.lit(p.first_report_year), F.lit(p.last_spine_year))).alias("year"),
+        F.lit(0).cast("long").alias("n"),
+    )
+    summed = both.unionByName(spine).groupBy("county", "year").agg(F.sum("n").alias("n"))
+    return summed.where(F.col("county").isNotNull() | (F.col("year") <= F.lit(p.last_spine_year)))
 
 
 def favorable_by_year(court: Court) -> DataFrame:

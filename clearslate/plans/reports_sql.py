@@ -247,3 +247,7 @@ SEAL_BUT_FOR_LEVELS_EXCLUDING_COUNTY_SQL = " UNION ALL ".join(
         ("summary_pending_5y", SEAL_SUMMARY_PENDING_5Y_SQL),
     )
 )
+EXPUNGE_BY_ROUTE_EXCLUDING_COUNTY_SQL = f"SELECT * FROM ({EXPUNGE_BY_ROUTE_SQL}) WHERE lower(county) <> '{P.excluded_county}'"
+SEAL_BUT_FOR_SAME_CASE_EXCLUDING_COUNTY_SQL = (
+    f"SELECT * FROM ({SEAL_BUT_FOR_SAME_CASE_SQL}) WHERE lower(county) <> '{P.excluded_county}'"
+)

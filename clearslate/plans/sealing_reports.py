@@ -171,6 +171,11 @@ def seal_but_for_same_case(court: Court) -> DataFrame:
     )
 
 
+def seal_but_for_same_case_excluding_county(court: Court) -> DataFrame:
+    """``seal_but_for_same_case`` without the excluded county."""
+    return seal_but_for_same_case(court).where(F.lower("county") != F.lit(court.policy.excluded_county.lower()))
+
+
 def seal_but_for_wait(court: Court) -> DataFrame:
     return rollups.levels(_facts(court), misdemeanor_but_for("wait"))
 
@@ -230,11 +235,6 @@ def relief_any_by_county(court: Court) -> DataFrame:
     ).withColumn("either", F.col("expunge_only") + F.col("seal_only") + F.col("both"))
 
 
-def judged_facts_from_table(facts: DataFrame, court: Court) -> DataFrame:
-    """Judge an already stored sealing fact table (used by the report book)."""
-    return judge_sealing(facts, court.policy)
-
-
 def seal_but_for_levels_excluding_county(court: Court) -> DataFrame:
     """Every "but for" sealing levels report, labelled by ``report``, without the excluded county.
 

@@ -563,3 +563,13 @@ def top_non_guilty_dispositions(spark: SparkSession, root: str) -> DataFrame:
 def top_favorable_dispositions(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent favourable dispositions over all counties."""
     return caseload.top_favorable_dispositions(_court(spark, root))
+
+
+def expunge_by_route_excluding_county(spark: SparkSession, root: str) -> DataFrame:
+    """Expungeable charges by route, without the excluded county."""
+    return expungement_reports.expunge_by_route_excluding_county(_court(spark, root))
+
+
+def seal_but_for_same_case_excluding_county(spark: SparkSession, root: str) -> DataFrame:
+    """Convictions blocked only by a serious one on the same case, without the excluded county."""
+    return sealing_reports.seal_but_for_same_case_excluding_county(_court(spark, root))

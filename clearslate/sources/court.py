@@ -126,28 +126,6 @@ class Court:
         """Use ``df`` (for instance a stored fact table) as the derived frame ``key``."""
         self._derived[key] = df
 
-    # Derived frames that depend on the policy only through the as-of date and the
-    # closed statuses (the docket table and what is aggregated from it).
-    DOCKET_LEVEL = ("dockets", "history_dates", "profiles")
-    # Hot-key lists, which also depend on the split size.
-    HOT_KEYS = ("hot_people", "hot_dockets")
-
-    def with_policy(self, policy: Policy) -> "Court":
-        """The same tables judged by another policy.
-
-        Frames that the change cannot affect (the docket table, histories and
-        profiles, when the as-of date and closed statuses are unchanged) are
-        shared, so a what-if run does not rebuild them.
-        """
-        other = Court(spark=self.spark, root=self.root, policy=policy, validate=self.validate,
-                      counties=self.counties)
-        other._tables.update(self._tables)
-        if (policy.as_of, policy.closed_statuses) == (self.policy.as_of, self.policy.closed_statuses):
-            other._derived.update({k: v for k, v in self._derived.items() if k in self.DOCKET_LEVEL})
-            if policy.rows_per_split == self.policy.rows_per_split:
-                other._derived.update({k: v for k, v in self._derived.items() if k in self.HOT_KEYS})
-        return other
-
     @property
     def cases(self) -> DataFrame:
         return self.table("court_cases")
