@@ -92,3 +92,36 @@ def test_clock_restarting_grades(spark):
 def test_same_case_grades(spark):
     got = _eval(spark, ["M1", "f1", "H3", "M2", " M1", None, "F"], classify.bars_same_case)
     assert got == [True, True, True, False, False, False, True]
+
+
+def test_every_barred_statute(spark):
+    groups = {
+        "18 § 2301": "Part II Article B", "18 § 2501": "Part II Article B", "18 § 2601": "Part II Article B",
+        "18 § 2701": "Part II Article B", "18 § 2801": "Part II Article B", "18 § 2901": "Part II Article B",
+        "18 § 3001": "Part II Article B", "18 § 3101": "Part II Article B", "18 § 3201": "Part II Article B",
+        "18 § 4304": "Part II Article D", "18 § 6105": "Firearms", "18 § 5533": "Cruelty to Animals",
+        "18 § 6301 §§ A1": "Corruption of Minors", "18 § 2401": None, "18 § 3301": None, "18 § 3921 §§ A": None,
+        "75 § 2301": None, "18 § 5534": None, None: None,
+    }
+    # A white space in front hides a statute from the groups above, but not from the sex offences.
+    sex_offences = """1591; 1801; 2241; 2242; 2243; 2244; 2251; 2252; 2260; 2421; 2422 §§ A; 2422 §§ B; 2423 §§ A; 2423 §§ B;
+        2423 §§ C; 2424; 2425; 2901 §§ A1; 2902 §§ B; 2903 §§ B; 2904; 2910; 3011 §§ B; 3121; 3122.1 §§ A2; 3122.1 §§ B; 3123;
+        3124.2 §§ A; 3125; 3126 §§ A; 4302 §§ B; 5902 §§ B; 5903 §§ A3ii; 5903 §§ A4ii; 5903 §§ A5ii; 5903 §§ A6; 6301 §§ A1ii;
+        6312; 6318; 6320; 7507.1"""
+    groups |= {f" 18 § {section.strip()}": "Sex Offense" for section in sex_offences.split(";")}
+    groups |= {" 18 § 2422 §§ C": None, " 18 § 2901 §§ A2": None, " 18 § 3126 §§ B": None, " 18 § 2701": None}
+    rows = spark.createDataFrame([(statute,) for statute in groups], "statute string")
+    found = rows.select("statute", classify.prohibited_offense(F.col("statute")).alias("offence")).collect()
+    assert {row.statute: row.offence for row in found} == groups
+
+
+def test_every_disposition_phrase(spark):
+    outcomes = {
+        "Nolle Prossed": "Non-Conviction", "Charges Dismissed": "Non-Conviction", "Case quashed": "Non-Conviction",
+        "Not Guilty": "Non-Conviction", "Withdrawn": "Non-Conviction", "Judgment of Acquittal": "Non-Conviction",
+        "Mistrial": "Non-Conviction", "Demurrer Sustained": "Non-Conviction", "Guilty Plea": "Conviction",
+        "Nolo Contendere": "Conviction", "Found Guilty": "Unknown", "ARD": "Unknown", None: "Unknown",
+    }
+    rows = spark.createDataFrame([(text,) for text in outcomes], "disposition string")
+    found = rows.select("disposition", classify.disposition_category(F.col("disposition")).alias("category")).collect()
+    assert {row.disposition: row.category for row in found} == outcomes

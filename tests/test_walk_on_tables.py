@@ -38,7 +38,7 @@ OTHERS = {
 
 
 def _convicted(text) -> bool:
-    text = (_none(text) or "migrated disposition").strip().lower()
+    text = (_none(text) or "migrated disposition").rstrip().lower()
     assert text in CONVICTIONS | OTHERS
     return text in CONVICTIONS
 
