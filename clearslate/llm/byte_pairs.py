@@ -136,7 +136,7 @@ def encode(text: Column, ranks_file: str | None = None) -> Column:
         ends = np.cumsum([0] + [len(row) // 4 for row in rows], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
-    return ids(text)
+    return ids.asNondeterministic()(text)  # else decoding in the same query would encode again
 
 
 def decode(ids: Column, ranks_file: str | None = None) -> Column:

@@ -95,7 +95,7 @@ def format_conversations(conversations: DataFrame, render: Render = bracket_temp
 
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return whole.select("conv_id", formatted("turns").alias("found")).select("conv_id", "found.*")
+    return whole.select("conv_id", formatted.asNondeterministic()("turns").alias("found")).select("conv_id", "found.*")
 
 
 FORMATTED = pa.struct([

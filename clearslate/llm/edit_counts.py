@@ -144,7 +144,7 @@ def count_tree(text: Column, tokenizer_file: str | None = None) -> Column:
                                            pa.array([tree.tokens for tree in built], pa.list_(pa.int32()))],
                                           names=["chars", "tokens"])
 
-    return trees(text)
+    return trees.asNondeterministic()(text)  # else an edit in the same query would build it again
 
 
 def edit(text: Column, tree: Column, edits: Column, tokenizer_file: str | None = None) -> Column:
@@ -171,7 +171,7 @@ def edit(text: Column, tree: Column, edits: Column, tokenizer_file: str | None =
                                            pa.array([d.encoded for d in done], pa.int64())],
                                           names=["text", "tree", "encoded_chars"])
 
-    return edited(text, tree, edits)
+    return edited.asNondeterministic()(text, tree, edits)
 
 
 def recounted(docs: DataFrame) -> DataFrame:
