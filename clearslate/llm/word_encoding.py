@@ -46,6 +46,10 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
 
 
+def latin(letters: str) -> bool:
+    return letters.isascii() or max(letters) < AFTER_LATIN
+
+
 class Pieces(dict):
     """Ids of pieces; a piece that is asked for and missing is encoded and kept.
 
@@ -112,19 +116,19 @@ class WordCache:
                 for text, runs, start, end in zip(texts, np.diff(uneven).tolist(), ends[:-1], ends[1:], strict=True)]
 
     def _encode_exact(self, piece: str) -> bytes:
-        if piece.isalpha() and max(piece) < AFTER_LATIN:
+        if piece.isalpha() and latin(piece):
             return self.encode_letters(piece, spaced=False)
         return self.encode_piece(piece)
 
     def _encode_word(self, word: str) -> bytes | None:
         """None for what is left of a run of white space, which no word boundary cuts."""
-        if word.isalpha() and max(word) < AFTER_LATIN:
+        if word.isalpha() and latin(word):
             return self.encode_letters(word, spaced=True)
         if word[:1] == "\n":
             body = word[1:]
             return None if not body or EDGE_SPACE.search(body) else self.exact["\n"] + self.exact[body]
         stem = word.rstrip(MARKS)
-        if stem != word and stem.isalpha() and max(stem) < AFTER_LATIN:
+        if stem != word and stem.isalpha() and latin(stem):
             return self.words[stem] + self.exact[word[len(stem):]]
         return None if not word or EDGE_SPACE.search(word) else self.encode_piece(f" {word}")
 
@@ -151,8 +155,10 @@ class WordEncoder(WordCache):
     def encode_letters(self, letters: str, spaced: bool) -> bytes:
         """One pre-token, straight from the library's merge model."""
         letters = letters.lower() if self.lower else letters
-        spelled = (self.space if spaced else "") + letters.encode().decode("latin-1").translate(self.letters)
-        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
+        if not letters.isascii():  # ASCII letters stand for themselves
+            letters = letters.encode().decode("latin-1").translate(self.letters)
+        tokens = self.model.tokenize(self.space + letters if spaced else letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
 
 
 @lru_cache(maxsize=2)
