@@ -30,9 +30,9 @@ AFTER_LATIN = "ɐ"
 MARKS = "!#$%&()*+,-./:;=?@[]^_{|}~"
 
 #: Pieces kept per worker process in each of two generations, about 200 bytes each.
-MAX_CACHED_PIECES = 400_000
+MAX_CACHED_PIECES = 250_000
 #: Characters of text encoded at a time, so that memory follows this figure and not the batch.
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 4_000_000
 
 
 def byte_letters() -> dict[int, str]:
