@@ -34,7 +34,10 @@ COURT_LOAD_TABLES = ("court_cases", "court_charges", "previous_cases", "not_foun
 
 def court_table_load(spark: SparkSession, root: str, store: str,
                      tables: tuple[str, ...] = COURT_LOAD_TABLES) -> DataFrame:
-    """Store each table of ``root`` under ``store/<table>``, partitioned by county.
+    """Store each table of ``root`` under ``store/<table>.parquet``, partitioned by county.
+
+    The store is a snapshot folder itself; a job that opens it for one county reads
+    that county's files alone.
 
     Rows are stored exactly as read (repeats included).  Returns the rows stored
     per (table_name, county), counted from the stored copy.
@@ -42,7 +45,7 @@ def court_table_load(spark: SparkSession, root: str, store: str,
     counts = []
     for name in tables:
         df = read_table(spark, table_path(root, name), name, validate=True)
-        df.write.mode("errorifexists").partitionBy("county").parquet(f"{store.rstrip('/')}/{name}")
+        df.write.mode("errorifexists").partitionBy("county").parquet(table_path(store, name))
         stored = read_store_table(spark, store, name)
         counts.append(stored.groupBy("county").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "county", "rows"))

@@ -447,9 +447,12 @@ def _counties(spark: SparkSession, root: str) -> list[str]:
 
 def _load_county_by_county(spark: SparkSession, root: str, target: str, load, columns: tuple[str, ...]) -> DataFrame:
     """Run a one-county fact rebuild for every county into one table, as a nightly run would over
-    the counties with new rows; each run is a distributed job over that county's rows."""
-    for county in _counties(spark, root):
-        load(spark, root, target, county)
+    the counties with new rows.  The tables are parted by county first, so all runs together read
+    them once."""
+    store = _run_folder(spark, "court-store")
+    jobs.court_table_load(spark, root, store, tables=("court_cases", "court_charges"))
+    for county in _counties(spark, store):
+        load(spark, store, target, county)
     return fact_store.read_current(spark, target).select(*columns)
 
 

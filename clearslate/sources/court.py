@@ -75,7 +75,7 @@ def read_table(spark: SparkSession, path: str, name: str, validate: bool = False
 
 def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Read table ``name`` from a county-partitioned store written by ``court_table_load``."""
-    path = f"{store.rstrip('/')}/{name}"
+    path = table_path(store, name)
     return read_declared(spark, path, SCHEMAS[name], base=path)
 
 
