@@ -21,8 +21,8 @@ def place(value: Column, words: int = FILTER_WORDS) -> list[Column]:
     return [F.pmod(value, F.lit(words)).alias("word"), bits.alias("bits")]
 
 
-def rows_that_may_join(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """``rows`` without most of those whose ``column`` isn't among the values of ``others``."""
+def sift(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Each of ``rows`` as ``doc``, with ``possible``: false if its ``column`` isn't among the values of ``others``."""
     held = others.select(*place(F.xxhash64(column))).groupBy("word").agg(F.bit_or("bits").alias("held"))
-    tested = rows.select("*", *place(F.xxhash64(column))).join(F.broadcast(held), "word")
-    return tested.where("held & bits = bits").select(*rows.columns)
+    placed = rows.select(F.struct("*").alias("doc"), *place(F.xxhash64(column)))
+    return placed.join(F.broadcast(held), "word", "left").selectExpr("doc", "coalesce(held & bits = bits, false) AS possible")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,7 @@ PLACEHOLDER = "\ue000"
 TURNS = "array<struct<role string, start int, end int, loss boolean>>"
 
 
+@lru_cache(maxsize=512)  # each turn is rendered again with every later one
 def escape(text: str) -> str:
     """Break up control strings with a backslash after their first character."""
     return CONTROLS.sub(lambda found: "\\\\" if found[0] == "\\" else f"{found[0][0]}\\{found[0][1:]}", text)

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearslate.llm.bloom import rows_that_may_join
+from clearslate.llm.bloom import sift
 from clearslate.llm.components import Links, connected_components, whole_groups
 from clearslate.operators.materialize import materialize
 
@@ -198,7 +198,7 @@ def confirm(docs: DataFrame, groups: DataFrame, words_each: int, similarity: int
         "doc_id", "component", "x", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("y"))
     keyed = placed.select("doc_id", F.xxhash64("component", F.least("x", "y"), F.greatest("x", "y")).alias("pair"))
     # Most documents are in no group; a filter keeps their texts from the shuffle.
-    texts = rows_that_may_join(docs.select(F.col("doc_id").cast("long"), "text"), groups, "doc_id")
+    texts = sift(docs.select(F.col("doc_id").cast("long"), "text"), groups, "doc_id").where("possible").select("doc.*")
     texts = texts.join(keyed, "doc_id").select("pair", "text")
     return texts.repartition("pair").sortWithinPartitions("pair").mapInArrow(linked, "a long, b long")
 
@@ -243,8 +243,12 @@ def mark_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, similarit
 
 def drop_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near copies; rows that repeat its id stay with it."""
-    dropped = mark_near_copies(docs, words_each, similarity).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs.doc_id == dropped.dropped_id, "left_anti")
+    marked = mark_near_copies(docs, words_each, similarity)
+    dropped = materialize(marked.where("NOT kept").select("doc_id").distinct(), "near-copies")
+    # Only documents that a filter suspects are shuffled.
+    sifted = sift(docs, dropped, "doc_id")
+    left = sifted.where("possible").join(dropped, F.col("doc.doc_id") == F.col("doc_id"), "left_anti")
+    return sifted.where("NOT possible").unionByName(left).select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
