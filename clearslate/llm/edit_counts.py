@@ -15,13 +15,14 @@ empty tables and other columns need no care.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearslate.llm.word_encoding import SPACE, tokenizer_path, word_encoder
+from clearslate.llm.word_encoding import SPACE, in_runs, tokenizer_path, word_encoder
 
 TOKENIZER = "byte_bpe_50k.json"
 LEAF_CHARS = 256
@@ -136,10 +137,11 @@ def count_tree(text: Column, tokenizer_file: str | None = None) -> Column:
 
     @F.arrow_udf(TREE)
     def trees(texts: pa.Array) -> pa.Array:
-        count, built = _counter(file), []
-        for value in texts:
-            leaves = cut_leaves(value.as_py() or "")
-            built.append(CountTree.build([len(leaf) for leaf in leaves], [count(leaf) for leaf in leaves]))
+        encoder, built = word_encoder(file), []
+        for run in in_runs(value.as_py() for value in texts):
+            documents = [cut_leaves(text) for text in run]
+            counts = (len(ids) // 4 for ids in encoder.encode_all([leaf for leaves in documents for leaf in leaves]))
+            built += [CountTree.build([len(leaf) for leaf in leaves], list(islice(counts, len(leaves)))) for leaves in documents]
         return pa.StructArray.from_arrays([pa.array([tree.chars for tree in built], pa.list_(pa.int32())),
                                            pa.array([tree.tokens for tree in built], pa.list_(pa.int32()))],
                                           names=["chars", "tokens"])

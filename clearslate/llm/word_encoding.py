@@ -101,8 +101,11 @@ class WordCache:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, with one look-up for each distinct word among them."""
-        # The line feed in front makes the first word one like those that start a line.
-        split = pc.split_pattern(pa.array(["\n" + text.replace("\n", " \n") for text in texts], pa.large_string()), " ")
+        # Every word must follow a space or a line feed.  A text that starts with neither gets a line feed.
+        spaced = [text[:1] == " " for text in texts]
+        cut = [text.replace("\n", " \n") for text in texts]
+        cut = [text[1:] if after else "\n" + text for text, after in zip(cut, spaced, strict=True)]
+        split = pc.split_pattern(pa.array(cut, pa.large_string()), " ")
         words = split.values.dictionary_encode()
         self.exact.age()
         self.words.age()
@@ -112,8 +115,8 @@ class WordCache:
         uneven = np.concatenate([[0], np.cumsum(np.array([i is None for i in ids], bool)[words.indices.to_numpy()])])[starts]
         ends = np.frombuffer(pieces.buffers()[1], np.int64)[starts].tolist()
         joined, feed = (pieces.buffers()[2] or pa.py_buffer(b"")).to_pybytes(), len(self.exact["\n"])
-        return [self.encode(text) if runs else joined[start + feed:end]
-                for text, runs, start, end in zip(texts, np.diff(uneven).tolist(), ends[:-1], ends[1:], strict=True)]
+        return [self.encode(text) if runs else joined[start if after else start + feed:end]
+                for text, after, runs, start, end in zip(texts, spaced, np.diff(uneven).tolist(), ends[:-1], ends[1:], strict=True)]
 
     def _encode_exact(self, piece: str) -> bytes:
         if piece.isalpha() and latin(piece):
