@@ -8,6 +8,8 @@ submit configuration; ``build_session`` applies them for local runs.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -31,13 +33,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The folder for checkpoints and intermediate tables, which all executors share.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Jobs that write intermediate tables need it; there is deliberately no
-    machine-local fallback.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  A cluster
+    must name one.  On a local master, where driver and executors are one process, a new
+    temporary folder serves if none is named.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="clearslate-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for intermediate tables")
     return root.rstrip("/")
