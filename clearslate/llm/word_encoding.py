@@ -47,7 +47,8 @@ def byte_letters() -> dict[int, str]:
 
 
 def latin(letters: str) -> bool:
-    return letters.isascii() or max(letters) < AFTER_LATIN
+    """Whether letters are Latin and stay letters in lower case; a capital dotted I gets a combining dot, which cuts words."""
+    return letters.isascii() or (max(letters) < AFTER_LATIN and letters.lower().isalpha())
 
 
 class Pieces(dict):

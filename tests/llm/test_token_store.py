@@ -10,7 +10,7 @@ from clearslate.llm.word_encoding import tokenizer_path
 
 TEXTS = {
     1: "The cat sat.\nThe cat, again!", 2: None, 3: "", 4: "tabs\tand  runs of   space \n\n end ", 5: "don't  ÉTÉ <|endoftext|> 12,5",
-    6: "word " * 30_000, 9: "The cat sat.\nThe cat, again!",
+    6: "word " * 30_000, 7: "İstanbul, DİYARBAKIR ve İzmir", 9: "The cat sat.\nThe cat, again!",
 }
 
 
