@@ -3,7 +3,8 @@
 A document is the set of its word shingles.  Equal sets are one from here on.  In each
 of several trees a set goes down the branches named by a few of its minwise shingles;
 alike sets choose alike, so they meet in some node.  Nodes with few sets are compared
-exhaustively by short sketches, larger ones branch again.  A pair at the threshold is
+exhaustively by short sketches, larger ones branch again.  A node that stays large is
+compared in blocks, every block with every other, so no task holds all of it.  A pair at the threshold is
 missed by all trees with a chance of about one in a hundred million, and by the sketches
 of about one in a hundred thousand.
 
@@ -47,7 +48,7 @@ MAX_DEPTH = 2
 #: which are then drawn more widely: by the triangle inequality for Jaccard distances they reach all of its own.
 CLOSE_EQUAL = 60
 LEAST_EQUAL_CROWDED = 28
-#: Documents of a group in one block.
+#: Members of a group, or of a node that is still crowded at ``MAX_DEPTH``, in one block.
 BLOCK = 1000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -162,16 +163,33 @@ def compare_nodes(members: DataFrame, similarity: int) -> DataFrame:
     return sorted_members.mapInArrow(linked, "a long, b long")
 
 
+def in_pairs(members: DataFrame, sizes: DataFrame, group: str, member: str) -> DataFrame:
+    """``members`` once for every pair of blocks that holds theirs, with the key of the pair as ``pair``.
+
+    ``sizes`` has the count of each group; groups that it leaves out are one block.
+    """
+    blocks = members.join(sizes.select(group, F.ceil(F.col("count") / BLOCK).alias("blocks")), group, "left").withColumn(
+        "blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    # A member of block x goes to the pairs of blocks (x, y) for every y; one block is its own pair.
+    placed = blocks.withColumn("x", F.pmod(F.xxhash64(member), "blocks")).withColumn(
+        "y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return placed.withColumn("pair", F.xxhash64(group, F.least("x", "y"), F.greatest("x", "y"))).drop("blocks", "x", "y")
+
+
 def candidate_links(sets: DataFrame, similarity: int) -> DataFrame:
     """Links between distinct sets (set_id, n_shingles, signature) that may be alike."""
     members, found = sets.withColumn("node", F.lit(None).cast("long")), None
     for depth in range(MAX_DEPTH):
         below = branch(members, sketched=True)
-        crowded = materialize(below.groupBy("node").count().where(f"count > {NODE_SETS if depth < MAX_DEPTH - 1 else 1 << 62}")
-                              .select("node"), "crowded-nodes")
-        links = materialize(compare_nodes(below.join(crowded, "node", "left_anti"), similarity).distinct(), "candidates")
+        last = depth == MAX_DEPTH - 1
+        crowded = materialize(below.groupBy("node").count().where(f"count > {BLOCK if last else NODE_SETS}"), "crowded-nodes")
+        if last:
+            nodes = in_pairs(below, crowded, "node", "set_id").select(F.col("pair").alias("node"), "set_id", "n_shingles", "signature")
+        else:
+            nodes = below.join(crowded, "node", "left_anti")
+        links = materialize(compare_nodes(nodes, similarity).distinct(), "candidates")
         found = links if found is None else found.union(links)
-        if crowded.isEmpty():
+        if last or crowded.isEmpty():
             break
         members = materialize(branch(members, sketched=False).join(crowded, "node", "left_semi"), "crowded-members")
     return found
@@ -192,11 +210,7 @@ def confirm(docs: DataFrame, groups: DataFrame, words_each: int, similarity: int
                 found += [(ids[i], ids[root]) for i in range(len(ids)) if (root := links.root(i)) != i]
             yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    # A set of block x goes to the pairs of blocks (x, y) for every y; one block is its own pair.
-    placed = groups.join(sizes, "component").withColumn("x", F.pmod(F.xxhash64("doc_id"), "blocks")).select(
-        "doc_id", "component", "x", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("y"))
-    keyed = placed.select("doc_id", F.xxhash64("component", F.least("x", "y"), F.greatest("x", "y")).alias("pair"))
+    keyed = in_pairs(groups, groups.groupBy("component").count(), "component", "doc_id").select("doc_id", "pair")
     # Most documents are in no group; a filter keeps their texts from the shuffle.
     texts = sift(docs.select(F.col("doc_id").cast("long"), "text"), groups, "doc_id").where("possible").select("doc.*")
     texts = texts.join(keyed, "doc_id").select("pair", "text")

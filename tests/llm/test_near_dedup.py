@@ -49,6 +49,22 @@ def test_groups_equal_an_exhaustive_search(spark, monkeypatch, node_sets, block,
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_no_task_holds_a_whole_crowded_node(spark, monkeypatch):
+    compare, largest = near_dedup.compare_nodes, []
+
+    def measured(members, similarity):
+        largest.append(members.groupBy("node").count().agg({"count": "max"}).first()[0] or 0)
+        return compare(members, similarity)
+
+    monkeypatch.setattr(near_dedup, "compare_nodes", measured)
+    monkeypatch.setattr(near_dedup, "NODE_SETS", 10)
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    passage = " ".join(f"w{i}" for i in range(300))
+    docs = spark.createDataFrame([(i, f"{passage} end{i}") for i in range(200)], "doc_id long, text string")
+    assert {row.component_id for row in mark_near_copies(docs).collect()} == {0}
+    assert max(largest) < 60
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, 1), (2, text + " more", 2), (None, "", 3), (5, "", 4), (6, None, 5), (7, "other", 6)]
