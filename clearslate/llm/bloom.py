@@ -21,8 +21,11 @@ def place(value: Column, words: int = FILTER_WORDS) -> list[Column]:
     return [F.pmod(value, F.lit(words)).alias("word"), bits.alias("bits")]
 
 
-def sift(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """Each of ``rows`` as ``doc``, with ``possible``: false if its ``column`` isn't among the values of ``others``."""
+def sift(rows: DataFrame, others: DataFrame, column: Column | str) -> DataFrame:
+    """Each of ``rows`` as ``doc``, with ``possible``: false if its ``column`` isn't among the values of ``others``.
+
+    Equal numbers of different types have different hashes, so ``column`` must have one type in both.
+    """
     held = others.select(*place(F.xxhash64(column))).groupBy("word").agg(F.bit_or("bits").alias("held"))
     placed = rows.select(F.struct("*").alias("doc"), *place(F.xxhash64(column)))
     return placed.join(F.broadcast(held), "word", "left").selectExpr("doc", "coalesce(held & bits = bits, false) AS possible")

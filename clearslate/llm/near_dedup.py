@@ -236,8 +236,8 @@ def join_alike(sets: list[np.ndarray], similarity: int) -> Links:
     return links
 
 
-def mark_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """doc_id, n_shingles, component_id (the smallest doc_id that links reach) and kept, for each row of ``docs``."""
+def marked_sets(docs: DataFrame, words_each: int, similarity: int) -> DataFrame:
+    """What ``mark_near_copies`` gives, with the set_id of each row; null for an empty set."""
     signed = materialize(signed_sets(docs, words_each), "sets")
     sets = signed.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"))
@@ -251,17 +251,33 @@ def mark_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, similarit
     named = materialize(classes.join(smallest, "component").select("set_id", "component_id"), "classes")
     found = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
     return found.join(named, "set_id", "left").select(
-        "doc_id", F.col("n_shingles").cast("long"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "set_id", "doc_id", F.col("n_shingles").cast("long"), F.coalesce("component_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def mark_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """doc_id, n_shingles, component_id (the smallest doc_id that links reach) and kept, for each row of ``docs``."""
+    return marked_sets(docs, words_each, similarity).drop("set_id")
+
+
 def drop_near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of near copies; rows that repeat its id stay with it."""
-    marked = mark_near_copies(docs, words_each, similarity)
-    dropped = materialize(marked.where("NOT kept").select("doc_id").distinct(), "near-copies")
+    """``docs`` with one document of each group of near copies; rows of the group that repeat its id stay with it.
+
+    Other texts under the id of a dropped one stay.
+    """
+
+    @F.arrow_udf("long")
+    def set_of(texts: pa.Array) -> pa.Array:
+        return pa.array([set_id(shingle_set(text.as_py(), words_each)) for text in texts], pa.int64())
+
+    marked = marked_sets(docs, words_each, similarity)
+    dropped = materialize(marked.where("NOT kept").select("doc_id", "set_id").distinct(), "near-copies")
     # Only documents that a filter suspects are shuffled.
-    sifted = sift(docs, dropped, "doc_id")
-    left = sifted.where("possible").join(dropped, F.col("doc.doc_id") == F.col("doc_id"), "left_anti")
+    doc_id = F.col("doc_id").cast("long")
+    sifted = sift(docs, dropped, doc_id)
+    suspected = sifted.where("possible").withColumn("set_of_doc", set_of("doc.text"))
+    left = suspected.join(dropped, (F.col("set_of_doc") == F.col("set_id")) & F.col("doc.doc_id").cast("long").eqNullSafe(F.col("doc_id")),
+                          "left_anti").drop("set_of_doc")
     return sifted.where("NOT possible").unionByName(left).select("doc.*")
 
 

@@ -75,6 +75,14 @@ def test_one_document_of_each_group_stays(spark):
     assert drop_near_copies(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["int", "long"])
+def test_copies_are_dropped_by_id_and_text(spark, kind):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (2, text + " more"), (2, "another text under the same id"), (3, text + " end")]
+    left = drop_near_copies(spark.createDataFrame(rows, f"doc_id {kind}, text string"))
+    assert sorted(row.text for row in left.collect()) == ["another text under the same id", text]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100)], "a long, b long")
     found = {row.id: row.component for row in connected_components(edges).collect()}
