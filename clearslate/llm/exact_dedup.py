@@ -38,11 +38,16 @@ def repeated_bits(keyed: DataFrame) -> DataFrame:
     return texts.groupBy("word").agg(F.expr(repeated).alias("repeated")).where("repeated != 0")
 
 
-def mark_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """Each row of ``docs`` (doc_id, text, ...) as ``doc`` with keep_id, group_size, kept and text_sha256."""
+def _tested(docs: DataFrame, filter_words: int) -> DataFrame:
+    """Each row as ``doc``, with ``possible``: false if its text has no copy."""
     keyed = _keyed(docs, filter_words)
-    tested = keyed.join(F.broadcast(repeated_bits(keyed)), "word", "left").withColumn(
+    return keyed.join(F.broadcast(repeated_bits(keyed)), "word", "left").withColumn(
         "possible", F.expr("coalesce(repeated & bits = bits, false)"))
+
+
+def mark_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """Each row of ``docs`` (doc_id, text, ...) as ``doc`` with keep_id, group_size, kept and text_sha256."""
+    tested = _tested(docs, filter_words)
     unique = tested.where(~F.col("possible")).select(
         "doc", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
         F.col("sha256").alias("text_sha256"))
@@ -56,9 +61,10 @@ def mark_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
 
 def drop_copies(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
     """``docs`` with one row for each distinct text."""
-    kept = mark_copies(docs, filter_words).where("kept")
-    single = kept.where("group_size = 1")
-    return single.unionByName(kept.where("group_size > 1").dropDuplicates(["text_sha256"])).select("doc.*")
+    tested = _tested(docs, filter_words)
+    # Each task picks its own row of a text first, so the copies never meet.  A null id in a struct comes before all others.
+    kept = tested.where("possible").groupBy("sha256").agg(F.max_by("doc", F.struct("id")).alias("doc"))
+    return tested.where("NOT possible").select("doc").unionByName(kept.select("doc")).select("doc.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,14 @@ def test_largest_id_of_equal_texts_stays(spark, filter_words):
     assert sorted(row.text or "" for row in left.collect()) == sorted(ids)
 
 
+def test_copies_do_not_meet_in_a_join(spark):
+    docs = spark.createDataFrame([(i, "same") for i in range(50)] + [(None, "same"), (None, "lost"), (None, "lost")], "doc_id long, text string")
+    left = drop_copies(docs)
+    assert sorted(map(tuple, left.collect()), key=str) == [(49, "same"), (None, "lost")]
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "sha256" in line]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert mark_copies(docs).count() == drop_copies(docs).count() == 0
