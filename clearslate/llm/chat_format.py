@@ -11,8 +11,8 @@ that a text holds, so the texts can be read back.  A conversation is one row of
 output; its turns must fit a task's memory.
 
 Turns are ordered by number, then role, then text; repeated rows are turns of their own.
-Null roles and texts count as empty.  Rows without a conversation id form one
-conversation.  No turns give no rows.  Other columns are not carried.
+Null roles and texts count as empty.  Each row without a conversation id is a
+conversation of its own, as nothing tells which belong together.  No turns give no rows.  Other columns are not carried.
 """
 
 from __future__ import annotations
@@ -96,7 +96,9 @@ def format_conversations(conversations: DataFrame, render: Render = bracket_temp
         return pa.array(rows, FORMATTED)
 
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    turns = conversations.select("conv_id", alone.alias("alone"), turn.alias("turn"))
+    whole = turns.groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return whole.select("conv_id", formatted.asNondeterministic()("turns").alias("found")).select("conv_id", "found.*")
 
 

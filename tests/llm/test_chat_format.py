@@ -39,6 +39,14 @@ def test_templates_that_rewrite_history_are_detected(spark):
     assert [(row.rewrites_history, len(row.turns)) for row in rows] == [(True, 0), (False, 1)]
 
 
+def test_rows_without_a_conversation_are_not_joined(spark):
+    # Turns made up for the test.
+    rows = [(None, 0, "user", "hello"), (None, 0, "user", "hello"), (None, 1, "assistant", "well"), (1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = sorted((row.conv_id or 0, len(row.turns)) for row in format_conversations(conversations).collect())
+    assert found == [(0, 1), (0, 1), (0, 1), (1, 2)]
+
+
 def test_no_control_string_survives_in_a_text(spark):
     conversations = spark.createDataFrame(TURNS[:3], "conv_id long, turn long, role string, text string")
     text = format_conversations(conversations).first().formatted
