@@ -14,8 +14,8 @@ The whole automaton grows with the corpus and fits nowhere, but a group of texts
 its states.  So texts are read in groups of about ``GROUP_TOKENS``.  Each asks for the counts of its
 own n-grams; questions are dealt out by a hash of the n-gram, counted over all groups, and the
 answers sent back.  From these a group builds its part of the automaton.  N-grams travel as packed
-arrays of hashes: 64 bits for single words; longer ones have 50 bits at least, so about one
-n-gram in a hundred thousand gets the count of another.
+arrays of hashes: 64 bits for single words, 48 at least for longer ones, of which a few in a
+hundred thousand may so get the count of another.
 
 Tokens are words parted by ASCII white space, A to Z in lower case, and one end for each text.
 Null and empty texts have an end only.  Repeated rows count as often as they are there.
@@ -23,11 +23,15 @@ Null and empty texts have an end only.  Repeated rows count as often as they are
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,10 +50,9 @@ CLASSES = 128
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: What stands before a text and after it; neither is a word.
 START, END = b" ", b""
-START_HASH = np.uint64(xxhash.xxh3_64_intdigest(START))
 
 TEXTS = "array<struct<doc_id:long,held_out:boolean,tokens:int>>"
-#: Either the texts of a group as numbers of words (length 0, hashes of the words in ``keys``), or a question about
+#: Either the texts of a group as numbers of words (length 0, marks of the words in ``keys``), or a question about
 #: n-grams of some length that went to one part, or the answer to it.
 PARCEL = f"part int, group long, length int, keys binary, counts binary, texts {TEXTS}, tokens long, words long"
 COUNTED = f"group long, words binary, texts {TEXTS}, counts array<binary>, followed array<array<long>>, fresh array<array<long>>, total long, distinct long"
@@ -69,78 +72,119 @@ def widen(counts: bytes, n: int) -> np.ndarray:
     return np.frombuffer(counts, f"u{len(counts) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
 
 
+def pack(words: np.ndarray) -> bytes:
+    """Numbers of words, compressed.  Bytes of like weight lie next to each other, as they are alike."""
+    planes = np.ascontiguousarray(words.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, texts: list[dict]) -> np.ndarray:
+    n = sum(text["tokens"] + 1 for text in texts)
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, codec="zstd", asbytes=True), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel().astype(np.int64)
+
+
+@dataclass
 class Grams:
     """The distinct n-grams of one length in a group of texts.
 
-    ``at`` numbers the n-gram that ends at each token, -1 where a text is too short before it.  Each n-gram has a
-    hash, its context and its suffix (numbers of n-grams shorter by one word) and its last word.
+    ``at`` has the number of the n-gram that ends at each token, -1 where the text is too short before it.
+    ``context`` and ``suffix`` are numbers of n-grams shorter by the last or the first word, ``last`` of words.
     """
 
-    def __init__(self, words: np.ndarray, hashes: np.ndarray, shorter: Grams | None = None):
-        if shorter is None:
-            self.at, self.hashes, self.last = words, hashes, np.arange(len(hashes))
-            return
-        context = np.r_[-1, shorter.at[:-1]]
-        long_enough = (context >= 0) & (shorter.at >= 0) & (words != 0)
-        codes = context[long_enough] * len(hashes) + words[long_enough]
-        codes, first, number = np.unique(codes, return_index=True, return_inverse=True)
-        self.at = np.full(len(words), -1)
-        self.at[long_enough] = number
-        self.context, self.last = codes // len(hashes), codes % len(hashes)
-        self.suffix = shorter.at[long_enough][first]
-        self.hashes = mix(mix(shorter.hashes[self.context]) + hashes[self.last])
+    at: np.ndarray
+    context: np.ndarray
+    suffix: np.ndarray
+    last: np.ndarray
 
-    def asked(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams in the order of their hashes, and where each part's begin in it."""
-        order = np.argsort(self.hashes)
-        owner = (self.hashes[order] >> np.uint64(64 - int(log2(parts)))).astype(np.int64)
-        return order, np.searchsorted(owner, np.arange(parts + 1))
+    def __len__(self) -> int:
+        return len(self.last)
 
 
-def grams_of(words: np.ndarray, hashes: np.ndarray, order: int) -> list[Grams]:
-    grams = [Grams(words, hashes)]
+def grams_of(words: np.ndarray, n_words: int, order: int) -> list[Grams]:
+    """The n-grams of up to ``order`` words in a row of texts, which all begin with word 0."""
+    none = np.full(n_words, -1)
+    grams = [Grams(words, none, none, np.arange(n_words))]
     while len(grams) < order:
-        grams.append(Grams(words, hashes, grams[-1]))
+        shorter = grams[-1].at
+        context = np.r_[-1, shorter[:-1]]
+        long_enough = (context >= 0) & (shorter >= 0) & (words != 0)
+        codes = context[long_enough] * n_words + words[long_enough]
+        codes, first, number = np.unique(codes, return_index=True, return_inverse=True)
+        at = np.full(len(words), -1)
+        at[long_enough] = number
+        grams.append(Grams(at, codes // n_words, shorter[long_enough][first], codes % n_words))
     return grams
 
 
+def hashes_of(grams: list[Grams], words: np.ndarray) -> list[np.ndarray]:
+    """Hashes of all n-grams from those of their words."""
+    hashes = [words]
+    for longer in grams[1:]:
+        hashes.append(mix(mix(hashes[-1][longer.context]) + words[longer.last]))
+    return hashes
+
+
+class Dealer:
+    """Which part is asked about an n-gram, told by its words' marks, the first 16 bits of their hashes.
+
+    Within a part, n-grams come in the order of some more bits, which so need little room.
+    """
+
+    def __init__(self, parts: int):
+        self.parts, bits = parts, int(log2(parts))
+        self.bits, self.below = max(16, bits), max(16, bits) - bits
+
+    def deal(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams in the order of the parts, where each part begins, and the bits below."""
+        places = (marks >> np.uint64(64 - self.bits)).astype(np.uint16 if self.bits == 16 else np.uint32)
+        order = np.argsort(places, kind="stable")
+        places = places[order]
+        return order, np.searchsorted(places >> self.below, np.arange(self.parts + 1)), (places & ((1 << self.below) - 1)).astype(np.uint8)
+
+
 def key_bytes(length: int) -> int:
-    return 8 if length == 1 else 5
+    """Bytes of an n-gram's hash that are sent besides those that its part tells."""
+    return 6 if length == 1 else 4
 
 
 def ask(docs: DataFrame, order: int, parts: int) -> DataFrame:
     """Texts (doc_id, text, held_out) as groups of numbered words, and the questions of each group."""
+    dealer = Dealer(parts)
 
     def parcels(numbers: dict[bytes, int], words: list[int], texts: list[dict], group: int) -> pa.RecordBatch:
         hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in numbers], np.uint64)
+        marks = hashes >> np.uint64(48) << np.uint64(48)
         sequence = np.array(words)
-        trained = np.repeat([not text["held_out"] for text in texts], [text["tokens"] + 1 for text in texts])
-        # Bytes of like weight next to each other take less room when compressed.
-        planes = np.ascontiguousarray(sequence.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
         part = xxhash.xxh3_64_intdigest(group.to_bytes(8)) % parts
-        rows = [{"part": part, "group": group, "length": 0, "keys": hashes.tobytes(), "counts": planes.tobytes(), "texts": texts}]
-        for length, grams in enumerate(grams_of(sequence, hashes, order), 1):
-            there = grams.at >= 0
-            counts = np.bincount(grams.at[there], trained[there], len(grams.hashes)).astype(np.int64)
-            ranked, bounds = grams.asked(parts)
-            keys, counts = grams.hashes[ranked].view(np.uint8).reshape(-1, 8)[:, :key_bytes(length)], counts[ranked]
-            rows += [{"part": part, "group": group, "length": length, "keys": keys[start:end].tobytes(), "counts": narrow(counts[start:end])}
-                     for part, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if start < end]
+        rows = [{"part": part, "group": group, "length": 0, "keys": (hashes >> np.uint64(48)).astype(np.uint16).tobytes(),
+                 "counts": pack(sequence), "texts": texts}]
+        trained = trained_tokens(texts)
+        grams = grams_of(sequence, len(hashes), order)
+        for length, (gram, mark, key) in enumerate(zip(grams, hashes_of(grams, marks), hashes_of(grams, hashes), strict=True), 1):
+            counts = own_counts(gram, trained)
+            if length == 1:
+                counts[0] = 0
+            dealt, bounds, below = dealer.deal(mark)
+            counts = counts[dealt]
+            keys = np.column_stack([key[dealt].view(np.uint8).reshape(-1, 8)[:, :key_bytes(length)], below])
+            rows += [{"part": part, "group": group, "length": length, "keys": keys[start:end].T.tobytes(), "counts": narrow(counts[start:end])}
+                     for part, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)) if start < end]
         return pa.RecordBatch.from_pylist(rows, parcel_schema)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = TaskContext.get().partitionId() << 32
-        numbers, words, texts = {START: 0, END: 1}, [], []
+        numbers, words, texts = new_numbers(), [], []
         for batch in batches:
             for doc_id, text, held_out in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 spelled = (text or "").encode("utf-8", "surrogatepass").lower().split()
                 words.append(0)
-                words += [numbers.setdefault(word, len(numbers)) for word in spelled]
+                words += map(numbers.__getitem__, spelled)
                 words.append(1)
                 texts.append({"doc_id": doc_id, "held_out": held_out, "tokens": len(spelled) + 1})
                 if len(words) > GROUP_TOKENS:
                     yield parcels(numbers, words, texts, group)
-                    group, numbers, words, texts = group + 1, {START: 0, END: 1}, [], []
+                    group, numbers, words, texts = group + 1, new_numbers(), [], []
         if texts:
             yield parcels(numbers, words, texts, group)
 
@@ -150,143 +194,148 @@ def ask(docs: DataFrame, order: int, parts: int) -> DataFrame:
     return docs.mapInArrow(grouped, PARCEL)
 
 
+def new_numbers() -> dict[bytes, int]:
+    """Gives each new word the next number."""
+    numbers: dict[bytes, int] = defaultdict(itertools.count().__next__)
+    assert (numbers[START], numbers[END]) == (0, 1)
+    return numbers
+
+
+def trained_tokens(texts: list[dict]) -> np.ndarray:
+    return np.repeat([not text["held_out"] for text in texts], [text["tokens"] + 1 for text in texts])
+
+
+def own_counts(gram: Grams, trained: np.ndarray) -> np.ndarray:
+    return np.bincount(gram.at[(gram.at >= 0) & trained], minlength=len(gram))
+
+
 def answer(asked: pa.Table) -> pa.Table:
     """Count what all groups asked one part.  A row with group -1 - part has the part's trained tokens and distinct words."""
-    parcels = asked.to_pylist()
-    done, tokens, words = [parcel for parcel in parcels if not parcel["length"]], 0, 0
-    for length in {parcel["length"] for parcel in parcels} - {0}:
-        rows = [parcel for parcel in parcels if parcel["length"] == length]
-        width = key_bytes(length)
+    texts, questions = asked.filter(pc.equal(asked["length"], 0)), asked.filter(pc.greater(asked["length"], 0))
+    part, done, tokens, words = asked["part"][0].as_py(), [], 0, 0
+    for length in questions["length"].unique().to_pylist():
+        rows = questions.filter(pc.equal(questions["length"], length)).select(["group", "keys", "counts"]).to_pylist()
+        width = key_bytes(length) + 1
         sizes = [len(row["keys"]) // width for row in rows]
         keys = np.zeros((sum(sizes), 8), np.uint8)
-        keys[:, :width] = np.frombuffer(b"".join(row["keys"] for row in rows), np.uint8).reshape(-1, width)
+        keys[:, :width] = np.concatenate([np.frombuffer(row["keys"], np.uint8).reshape(width, -1).T for row in rows])
         counts = np.concatenate([widen(row["counts"], size) for row, size in zip(rows, sizes, strict=True)])
         distinct, number = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
         totals = np.bincount(number, counts, len(distinct)).astype(np.int64)
-        for row, found in zip(rows, np.split(totals[number], np.cumsum(sizes)[:-1]), strict=True):
-            done.append({**row, "keys": None, "counts": narrow(found)})
+        done += [{"part": part, "group": row["group"], "length": length, "counts": narrow(found)}
+                 for row, found in zip(rows, np.split(totals[number], np.cumsum(sizes)[:-1]), strict=True)]
         if length == 1:
-            known = totals[distinct != START_HASH]
-            tokens, words = int(known.sum()), int(np.count_nonzero(known))
-    done.append({"part": parcels[0]["part"], "group": -1 - parcels[0]["part"], "length": 0, "tokens": tokens, "words": words})
-    return pa.Table.from_pylist(done, asked.schema)
+            tokens, words = int(totals.sum()), int(np.count_nonzero(totals))
+    done.append({"part": part, "group": -1 - part, "length": 0, "tokens": tokens, "words": words})
+    return pa.concat_tables([texts, pa.Table.from_pylist(done, asked.schema)])
 
 
 def count_class(counts: np.ndarray) -> np.ndarray:
     return (2 * np.log2(np.maximum(counts, 1))).astype(np.int64)
 
 
-def unpack(hashes: bytes, planes: bytes) -> tuple[np.ndarray, np.ndarray]:
-    sequence = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
-    return sequence, np.frombuffer(hashes, np.uint64)
-
-
 def collect_answers(order: int, parts: int):
     """A group's texts with the counts of its n-grams, and how often its contexts were followed by something new."""
+    dealer = Dealer(parts)
 
     def counted(answers: pa.Table) -> pa.Table:
-        parcels = answers.to_pylist()
         schema = pa.schema([("group", pa.int64()), ("words", pa.binary()), ("texts", answers.schema.field("texts").type),
                             ("counts", pa.list_(pa.binary())), ("followed", pa.list_(pa.list_(pa.int64()))),
                             ("fresh", pa.list_(pa.list_(pa.int64()))), ("total", pa.int64()), ("distinct", pa.int64())])
-        texts = next(parcel for parcel in parcels if not parcel["length"])
-        if texts["group"] < 0:
-            return pa.Table.from_pylist([{"group": texts["group"], "total": texts["tokens"], "distinct": texts["words"]}], schema)
-        words, hashes = unpack(texts["keys"], texts["counts"])
-        trained = np.repeat([not text["held_out"] for text in texts["texts"]], [text["tokens"] + 1 for text in texts["texts"]])
+        group = answers.filter(pc.equal(answers["length"], 0)).to_pylist()[0]
+        if group["group"] < 0:
+            return pa.Table.from_pylist([{"group": group["group"], "total": group["tokens"], "distinct": group["words"]}], schema)
+        words = unpack(group["counts"], group["texts"])
+        marks = np.frombuffer(group["keys"], np.uint16).astype(np.uint64) << np.uint64(48)
+        trained, grams = trained_tokens(group["texts"]), grams_of(words, len(marks), order)
         counts, followed, fresh = [], [], []
-        for length, grams in enumerate(grams_of(words, hashes, order), 1):
-            found = {parcel["part"]: parcel["counts"] for parcel in parcels if parcel["length"] == length}
-            ranked, bounds = grams.asked(parts)
-            total = np.zeros(len(ranked), np.int64)
-            for part, column in found.items():
-                total[ranked[bounds[part]:bounds[part + 1]]] = widen(column, int(bounds[part + 1] - bounds[part]))
-            if length > 1:
-                own = np.bincount(grams.at[(grams.at >= 0) & trained], minlength=len(total))
-                context = counts[-1][grams.context]
-                more = context > 1
-                classes = count_class(context[more] - 1)
+        for length, (gram, mark) in enumerate(zip(grams, hashes_of(grams, marks), strict=True), 1):
+            dealt, bounds, _ = dealer.deal(mark)
+            total = np.zeros(len(gram), np.int64)
+            found = answers.filter(pc.equal(answers["length"], length))
+            for part, column in zip(found["part"].to_pylist(), found["counts"].to_pylist(), strict=True):
+                total[dealt[bounds[part]:bounds[part + 1]]] = widen(column, int(bounds[part + 1] - bounds[part]))
+            if length == 1:
+                # Texts start as often as they end.
+                total[0] = total[1]
+            else:
+                own, before = own_counts(gram, trained), counts[-1][gram.context]
+                more = before > 1
+                classes = count_class(before[more] - 1)
                 followed.append(np.bincount(classes, own[more], CLASSES).astype(np.int64).tolist())
                 fresh.append(np.bincount(classes, own[more] * (total[more] == 1), CLASSES).astype(np.int64).tolist())
             counts.append(total)
-        # The hashes have done their part.
-        row = {"group": texts["group"], "words": texts["counts"], "texts": texts["texts"], "counts": [narrow(count) for count in counts],
+        row = {"group": group["group"], "words": group["counts"], "texts": group["texts"], "counts": [narrow(count) for count in counts],
                "followed": followed, "fresh": fresh}
+        if not followed:
+            row |= {"followed": [], "fresh": []}
         return pa.Table.from_pylist([row], schema)
 
     return counted
 
 
 class Automaton:
-    """The states that a group of texts visits: all its n-grams that the corpus has, and the empty one.
+    """The states and arcs that a group of texts can use.
 
-    ``arcs`` leads from a state and a word (state * words + word) to the logarithm of the word's probability and the
-    next state; ``failure`` from a state to the weight of backing off and the state for one word less.
+    Every n-gram that training has is the arc that reads its last word after its context, with the weight ``arcs``.  A
+    context is a state; its failure arc, to the state without its first word, has the weight ``failures``.  Weights are
+    logarithms to base 10.
     """
 
     def __init__(self, grams: list[Grams], counts: list[np.ndarray], total: int, distinct: int, novelty: np.ndarray):
-        self.words = len(counts[0])
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.failure: list[tuple[float, int]] = [(0.0, 0)]
-        # The state that a text is in after an n-gram: its own if it was seen, or that of its suffix.
-        state = np.zeros(self.words, np.int64)
-        chance = self.unigrams = (counts[0] + 0.5) / (total + 0.5 * (distinct + 1))
-        shorter = state
-        for length, (gram, count) in enumerate(zip(grams, counts, strict=True), 1):
-            if length == 1:
-                begin, suffix_state = np.zeros(self.words, np.int64), np.zeros(self.words, np.int64)
-                seen = np.ones(self.words, bool)
+        self.grams, self.counts = grams, counts
+        chance = (counts[0] + 0.5) / (total + 0.5 * (distinct + 1))
+        self.arcs, self.failures = [np.log10(chance)], []
+        for gram, count, context_count, new in zip(grams[1:], counts[1:], counts, novelty, strict=False):
+            # A context that training lacks is no state: a text is in that of its suffix already, and backs off freely.
+            back_off = np.where(context_count > 0, new[count_class(context_count)], 1.0)
+            weight = back_off[gram.context]
+            chance = (1 - weight) * count / np.maximum(context_count[gram.context], 1) + weight * chance[gram.suffix]
+            self.arcs.append(np.log10(chance))
+            self.failures.append(np.log10(back_off))
+
+    def walk(self) -> np.ndarray:
+        """The weight of reading each token of the texts in its turn.
+
+        A text's state at a token is the longest n-gram before it.  The numbers of the n-grams at each token so tell
+        the arcs that it takes: failure arcs, until a state has one for the token.
+        """
+        weights = np.zeros(len(self.grams[0].at))
+        waiting = np.arange(len(weights))
+        for length in range(len(self.grams), 0, -1):
+            number = self.grams[length - 1].at[waiting]
+            there = number >= 0
+            if length > 1:
+                read = there & (self.counts[length - 1][number] > 0)
+                failed = there & ~read
+                weights[waiting[failed]] += self.failures[length - 2][self.grams[length - 1].context[number[failed]]]
             else:
-                context_count = counts[length - 2][gram.context]
-                new = novelty[length - 2][count_class(context_count)]
-                chance = np.where(context_count > 0, (1 - new) * count / np.maximum(context_count, 1) + new * chance[gram.suffix], chance[gram.suffix])
-                begin, suffix_state, seen = shorter[gram.context], shorter[gram.suffix], count > 0
-            state = suffix_state.copy()
-            if length < len(grams):
-                own = np.flatnonzero(count > 0)
-                state[own] = len(self.failure) + np.arange(len(own))
-                weights = np.log10(novelty[length - 1][count_class(count[own])])
-                self.failure += zip(weights.tolist(), suffix_state[own].tolist(), strict=True)
-            arcs = begin[seen] * self.words + gram.last[seen]
-            self.arcs.update(zip(arcs.tolist(), zip(np.log10(chance[seen]).tolist(), state[seen].tolist(), strict=True), strict=True))
-            shorter = state
-            if length == 1:
-                self.start = int(state[0])
-
-    def score(self, words: list[int]) -> float:
-        """Log-probability of a text, read from left to right."""
-        arcs, failure, size, state, total = self.arcs, self.failure, self.words, self.start, 0.0
-        for word in words:
-            while (arc := arcs.get(state * size + word)) is None:
-                weight, state = failure[state]
-                total += weight
-            weight, state = arc
-            total += weight
-        return total
+                read = there
+            weights[waiting[read]] += self.arcs[length - 1][number[read]]
+            waiting = waiting[~read]
+        return weights
 
 
 def score_groups(counted: DataFrame, order: int, total: int, distinct: int, novelty: np.ndarray) -> DataFrame:
+    schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                        ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                words, _ = unpack(b"", row["words"])
-                n_words = int(words.max()) + 1
-                grams = grams_of(words, np.zeros(n_words, np.uint64), order)
-                counts = [widen(count, len(gram.hashes)) for count, gram in zip(row["counts"], grams, strict=True)]
+                texts, words = row["texts"], unpack(row["words"], row["texts"])
+                grams = grams_of(words, int(words.max()) + 1, order)
+                counts = [widen(count, len(gram)) for count, gram in zip(row["counts"], grams, strict=True)]
                 automaton = Automaton(grams, counts, total, distinct, novelty)
-                known, base = counts[0] > 0, np.log10(automaton.unigrams)
-                spelled, begin, done = words.tolist(), 0, []
-                for text in row["texts"]:
-                    begin, end = begin + 1, begin + 1 + text["tokens"]
-                    own = words[begin:end]
-                    done.append({"doc_id": text["doc_id"], "held_out": text["held_out"], "n_tokens": text["tokens"],
-                                 "n_known": int(np.count_nonzero(known[own])), "train_tokens": total, "base_score": float(base[own].sum()),
-                                 "score": automaton.score(spelled[begin:end])})
-                    begin = end
-                yield pa.RecordBatch.from_pylist(done, pa.schema([
-                    ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                    ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
+                tokens = np.array([text["tokens"] for text in texts])
+                # Nothing is read at the start of a text.
+                read, begin = words != 0, np.cumsum(tokens) - tokens
+                sums = [np.add.reduceat(values[read], begin) for values in ((counts[0][words] > 0).astype(np.int64), automaton.arcs[0][words], automaton.walk())]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([text["doc_id"] for text in texts], pa.int64()), pa.array([text["held_out"] for text in texts], pa.bool_()),
+                    pa.array(tokens, pa.int64()), pa.array(sums[0], pa.int64()), pa.array(np.full(len(texts), total), pa.int64()),
+                    pa.array(sums[1], pa.float64()), pa.array(sums[2], pa.float64())], schema=schema)
 
     columns = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return counted.select("words", "texts", "counts").mapInArrow(scored, columns)

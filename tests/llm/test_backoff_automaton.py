@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearslate.llm import backoff_automaton
-from clearslate.llm.backoff_automaton import CLASSES, Automaton, document_scores, grams_of, score_texts
+from clearslate.llm.backoff_automaton import CLASSES, Automaton, document_scores, grams_of, own_counts, score_texts
 
 SCHEMA = "doc_id long, text string"
 
@@ -71,17 +71,14 @@ def test_scores_equal_the_formula(spark, monkeypatch, order, group_tokens):
 
 def test_chances_after_a_context_add_up_to_one():
     """Over all words, the end and one unseen word."""
-    spelled = ["<", ">", "a", "b", "c", "new"]
     texts = [[0, 2, 3, 2, 4, 1], [0, 2, 3, 3, 1], [0, 4, 2, 3, 1]]
-    every_pair = [word for first in (2, 3, 4) for second in (1, 2, 3, 4, 5) for word in (0, first, second)]
-    words = np.array([word for text in texts for word in text] + every_pair)
-    grams = grams_of(words, np.arange(len(spelled), dtype=np.uint64), 2)
+    pairs = [[0, first, second] for first in (2, 3, 4) for second in (1, 2, 3, 4, 5)]
+    words = np.array([word for text in texts + pairs for word in text])
+    grams = grams_of(words, 6, 2)
     trained = np.arange(len(words)) < sum(map(len, texts))
-    counts = [np.bincount(gram.at[(gram.at >= 0) & trained], minlength=len(gram.hashes)) for gram in grams]
-    automaton = Automaton(grams, counts, 13, 4, np.full((1, CLASSES), 0.3))
-    for context in (2, 3, 4):
-        before = automaton.score([context])
-        assert sum(10 ** (automaton.score([context, word]) - before) for word in (1, 2, 3, 4, 5)) == pytest.approx(1)
+    automaton = Automaton(grams, [own_counts(gram, trained) for gram in grams], 13, 4, np.full((1, CLASSES), 0.3))
+    last = automaton.walk()[len(words) - 3 * len(pairs):].reshape(3, 5, 3)[:, :, 2]
+    assert (10 ** last).sum(axis=1) == pytest.approx([1, 1, 1])
 
 
 def test_no_rows_and_nothing_to_learn_from(spark):
