@@ -10,6 +10,7 @@ joins each aggregate row to its case and attaches the person key.
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from clearslate.functions.identity import age_at, person_id, person_key
 from clearslate.operators.relations import DOCKET_KEY
 from clearslate.policy import Policy
 
+PERSON = ("county", "person_key")
+
 
 def charge_order(sequence_number: Column, charge_id: Column) -> Column:
     """Exact numeric key ordering charges by (sequence_number, charge_id).
@@ -83,16 +86,17 @@ def docket_table(cases: DataFrame, charges: DataFrame, policy: Policy) -> DataFr
     )
 
 
-def person_dates(dockets: DataFrame) -> DataFrame:
+def person_dates(dockets: DataFrame, person: Sequence[str] = PERSON) -> DataFrame:
     """A person's history: per (county, person_key, filing date) the number of charge
-    rows filed that day and how many of them restart the conviction clock.
+    rows filed that day and how many of them restart the conviction clock.  ``person``
+    names the columns that tell people apart.
 
     Dates are a calendar domain, so a person never has more rows here than there
     are days in the filing range, however many charges they hold.
     """
     return (
         dockets.where(F.col("filing_date").isNotNull())
-        .groupBy("county", "person_key", "filing_date")
+        .groupBy(*person, "filing_date")
         .agg(
             F.sum("total_charges").alias("rows"),
             F.sum("clock_restarts").alias("clock_restarts"),
@@ -100,14 +104,14 @@ def person_dates(dockets: DataFrame) -> DataFrame:
     )
 
 
-def person_profiles(dockets: DataFrame) -> DataFrame:
+def person_profiles(dockets: DataFrame, person: Sequence[str] = PERSON) -> DataFrame:
     """Lifetime profile per person and county over all their dockets, any status.
 
     ``dockets`` counts the person's dockets; joins use it to spread people with
     very many dockets over several tasks.
     """
     return (
-        dockets.groupBy("county", "person_key")
+        dockets.groupBy(*person)
         .agg(
             F.count(F.lit(1)).alias("dockets"),
             *[F.sum(c).cast("int").alias(c) for c in ("fs", "m1s", "ms")],

@@ -38,7 +38,7 @@ frames, which Spark evaluates in quadratic time).
 from __future__ import annotations
 
 import datetime as dt
-from typing import Mapping
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +55,7 @@ def free_periods(
     qualifying: str,
     waits: Mapping[str, int],
     as_of: dt.date,
+    person: Sequence[str] = PERSON,
 ) -> DataFrame:
     """Status and date of each free period for every distinct (county, person_key, anchor).
 
@@ -63,24 +64,26 @@ def free_periods(
     ``dates`` has one row per (county, person_key, filing_date) with a column
     ``qualifying`` counting the rows of that date that restart the clock.
     ``waits`` maps an output prefix to a period in days; the result has
-    ``<prefix>_status`` and ``<prefix>_date`` for each.
+    ``<prefix>_status``, ``<prefix>_date`` and ``<prefix>_from`` for each.  The
+    last is the day from which the status is ``True``, whatever the as-of date.
+    ``person`` names the columns that tell people apart in both frames.
 
     One exchange and one sort per person: anchors and dates are scanned in
     descending date order by two window passes over the same ordering.
     """
     history = dates.select(
-        *PERSON,
+        *person,
         F.col("filing_date").alias("d"),
         F.lit(1).alias("kind"),
         F.col(qualifying).cast("long").alias("n_q"),
     )
     anchor_rows = (
         anchors.where(F.col("anchor").isNotNull())
-        .select(*PERSON, F.col("anchor").alias("d"))
+        .select(*person, F.col("anchor").alias("d"))
         .distinct()
-        .select(*PERSON, "d", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("n_q"))
+        .select(*person, "d", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("n_q"))
     )
-    order = Window.partitionBy(*PERSON).orderBy(F.col("d").desc(), F.col("kind").desc())
+    order = Window.partitionBy(*person).orderBy(F.col("d").desc(), F.col("kind").desc())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,7 +108,7 @@ def free_periods(
     latest_q_rows = F.max(F.when(qualifies & (F.col("q_rank") == 1), F.col("n_q"))).over(whole)
     second_q = F.max(F.when(qualifies & (F.col("q_rank") == 2), d)).over(whole)
     scanned = first_pass.select(
-        *PERSON,
+        *person,
         "d",
         "kind",
         F.min(F.when(qualifies, d)).over(running).alias("next_qualifying"),
@@ -116,16 +119,16 @@ def free_periods(
 
     outputs: list[Column] = []
     for name, days in waits.items():
-        status, date = _walk_result(
+        status, date, free_from = _walk_result(
             F.col("d"), F.col("next_qualifying"), F.col(f"end_{name}"),
             F.col("last_filing"), F.col("second_last"), days, as_of,
         )
-        outputs += [status.alias(f"{name}_status"), date.alias(f"{name}_date")]
-    return scanned.select(*PERSON, F.col("d").alias("anchor"), *outputs)
+        outputs += [status.alias(f"{name}_status"), date.alias(f"{name}_date"), free_from.alias(f"{name}_from")]
+    return scanned.select(*person, F.col("d").alias("anchor"), *outputs)
 
 
 def _walk_result(anchor: Column, first_next: Column, island_end: Column, last: Column,
-                 second_last: Column, days: int, as_of: dt.date) -> tuple[Column, Column]:
+                 second_last: Column, days: int, as_of: dt.date) -> tuple[Column, Column, Column]:
     moves = first_next.isNotNull() & (F.datediff(first_next, anchor) < F.lit(days))
     end = F.when(moves, island_end).otherwise(anchor)
     end_plus = F.date_add(end, days)
@@ -133,4 +136,4 @@ def _walk_result(anchor: Column, first_next: Column, island_end: Column, last: C
     status = F.when(done, F.lit(TRUE_STATUS)).otherwise(F.lit(WAITING_STATUS))
     stopped_early = first_next.isNotNull() & (F.date_add(F.greatest(anchor, second_last), days) > F.lit(as_of))
     date = F.when(done, end_plus).when(stopped_early, F.date_add(last, days)).otherwise(end_plus)
-    return status, date
+    return status, date, end_plus

@@ -53,20 +53,23 @@ def dockets(court: Court) -> DataFrame:
     )
 
 
-def history_dates(court: Court) -> DataFrame:
-    return court.derived("history_dates", lambda: person_dates(dockets(court)))
+def history_dates(court: Court, person: Sequence[str] = PERSON) -> DataFrame:
+    return court.derived(f"history_dates by {person}", lambda: person_dates(dockets(court), person))
 
 
-def lifetime_profiles(court: Court) -> DataFrame:
-    """Per person and county: conviction counts, listed-offence flags and the lifetime bar."""
-    return court.derived("profiles", lambda: person_profiles(dockets(court)))
+def lifetime_profiles(court: Court, person: Sequence[str] = PERSON) -> DataFrame:
+    """Per person and county: conviction counts, listed-offence flags and the lifetime bar.
+
+    Like the other histories, they span all counties if ``person`` is the key alone.
+    """
+    return court.derived(f"profiles by {person}", lambda: person_profiles(dockets(court), person))
 
 
-def hot_people(court: Court) -> DataFrame | None:
+def hot_people(court: Court, person: Sequence[str] = PERSON) -> DataFrame | None:
     """People with more dockets than one join task should take, with their number of splits (None if none)."""
     return court.derived(
-        "hot_people",
-        lambda: fetch_hot_keys(lifetime_profiles(court), PERSON, "dockets", court.policy.rows_per_split),
+        f"hot_people by {person}",
+        lambda: fetch_hot_keys(lifetime_profiles(court, person), person, "dockets", court.policy.rows_per_split),
     )
 
 
@@ -78,7 +81,7 @@ def hot_dockets(court: Court) -> DataFrame | None:
     )
 
 
-def _charges_with_info(court: Court, charges: DataFrame, info: DataFrame, on_disposition_date: bool = False):
+def charges_with_info(court: Court, charges: DataFrame, info: DataFrame, on_disposition_date: bool = False):
     """Charges (alias ``c``) joined to one info row per docket (alias ``i``), hot dockets spread by charge id.
 
     With ``on_disposition_date`` the info rows are per (docket, disposition
@@ -127,7 +130,7 @@ def same_case_bar(court: Court) -> DataFrame:
 
 # ---------------------------------------------------------------- expungement
 
-def _arrest_free_by_disposition_date(court: Court) -> DataFrame:
+def arrest_free_dockets(court: Court) -> DataFrame:
     """Arrest-free periods per (closed docket, disposition date) with the docket's columns.
 
     Charges of one docket share few disposition dates, so this frame is much
@@ -138,7 +141,7 @@ def _arrest_free_by_disposition_date(court: Court) -> DataFrame:
     closed = dockets(court).where(F.col("closed"))
     dates = court.charges.select(*DOCKET_KEY, "disposition_date").distinct()
     keyed = dates.join(
-        closed.select(*DOCKET_KEY, "person_key", "person_id", "age", "filing_date", "total_charges",
+        closed.select(*DOCKET_KEY, "person_key", "person_id", "dob", "age", "filing_date", "total_charges",
                       "fines_and_fees", "restitution", "status"),
         DOCKET_KEY,
         "inner",
@@ -159,31 +162,32 @@ def _arrest_free_by_disposition_date(court: Court) -> DataFrame:
 
 
 def expungement_facts(court: Court) -> DataFrame:
-    def build() -> DataFrame:
-        joined = _charges_with_info(court, court.charges, _arrest_free_by_disposition_date(court),
-                                    on_disposition_date=True)
-        category = disposition_category(F.col("c.disposition"))
-        return joined.select(
-            F.col("i.docket_number").alias("docket_number"),
-            F.col("i.person_id").alias("person_id"),
-            F.col("i.county").alias("county"),
-            F.col("i.total_charges").alias("total_charges"),
-            F.col("c.sequence_number").alias("charge_no"),
-            F.col("c.charge_id").alias("charge_id"),
-            F.col("i.filing_date").alias("filing_date"),
-            category.alias("disposition_category"),
-            F.upper(F.col("c.grade")).alias("charge_grade"),
-            F.col("i.five_year_status").alias("five_year_status"),
-            F.col("i.five_year_date").alias("five_year_date"),
-            ard_status(category, F.col("i.status")).alias("ard_status"),
-            F.col("i.age").alias("age"),
-            F.col("i.ten_year_status").alias("ten_year_status"),
-            F.col("i.ten_year_date").alias("ten_year_date"),
-            F.col("i.fines_and_fees").alias("fines_and_fees"),
-            F.col("i.restitution").alias("restitution"),
-        ).select(*EXPUNGEMENT_FACT_COLUMNS)
-
-    return court.derived("expungement_facts", build)
+    return court.derived("expungement_facts", lambda: expungement_facts_of(court, court.charges))
+
+
+def expungement_facts_of(court: Court, charges: DataFrame) -> DataFrame:
+    """Expungement fact rows of some of the court's charges; histories still use all."""
+    joined = charges_with_info(court, charges, arrest_free_dockets(court), on_disposition_date=True)
+    category = disposition_category(F.col("c.disposition"))
+    return joined.select(
+        F.col("i.docket_number").alias("docket_number"),
+        F.col("i.person_id").alias("person_id"),
+        F.col("i.county").alias("county"),
+        F.col("i.total_charges").alias("total_charges"),
+        F.col("c.sequence_number").alias("charge_no"),
+        F.col("c.charge_id").alias("charge_id"),
+        F.col("i.filing_date").alias("filing_date"),
+        category.alias("disposition_category"),
+        F.upper(F.col("c.grade")).alias("charge_grade"),
+        F.col("i.five_year_status").alias("five_year_status"),
+        F.col("i.five_year_date").alias("five_year_date"),
+        ard_status(category, F.col("i.status")).alias("ard_status"),
+        F.col("i.age").alias("age"),
+        F.col("i.ten_year_status").alias("ten_year_status"),
+        F.col("i.ten_year_date").alias("ten_year_date"),
+        F.col("i.fines_and_fees").alias("fines_and_fees"),
+        F.col("i.restitution").alias("restitution"),
+    ).select(*EXPUNGEMENT_FACT_COLUMNS)
 
 
 def arrest_free_periods(court: Court) -> DataFrame:
@@ -238,14 +242,15 @@ def expungement_eligibility(court: Court) -> DataFrame:
 
 # ---------------------------------------------------------------- sealing
 
-def _sealing_dockets(court: Court, only: DataFrame | None = None,
-                     waits: Mapping[str, int] | None = None) -> DataFrame:
+def sealing_dockets(court: Court, only: DataFrame | None = None,
+                     waits: Mapping[str, int] | None = None, person: Sequence[str] = PERSON) -> DataFrame:
     """Closed dockets with case anchor, conviction-free period, same-case bar and profile.
 
     ``only`` optionally limits the dockets (by docket_number) whose rows are
     produced; histories and profiles still use every docket.  ``waits`` names
     the conviction-free waits to evaluate (``<name>_status``, ``<name>_date``);
-    by default the policy's wait as ``ten_year``.
+    by default the policy's wait as ``ten_year``.  ``person`` names the columns
+    that link a history.
     """
     p = court.policy
     waits = waits or {"ten_year": p.conviction_free_days}
@@ -256,33 +261,34 @@ def _sealing_dockets(court: Court, only: DataFrame | None = None,
     if only is not None:
         closed = closed.join(only.select("docket_number").distinct(), "docket_number", "left_semi")
     periods = free_periods(
-        closed.select(*PERSON, F.col("case_anchor_date").alias("anchor")),
-        history_dates(court),
+        closed.select(*person, F.col("case_anchor_date").alias("anchor")),
+        history_dates(court, person),
         "clock_restarts",
         waits,
         p.as_of,
+        person,
     ).withColumnRenamed("anchor", "case_anchor_date")
-    hot = hot_people(court)
-    profiles = lifetime_profiles(court).drop("dockets")
+    hot = hot_people(court, person)
+    profiles = lifetime_profiles(court, person).drop("dockets")
     return (
-        assign_split(closed, PERSON, hot, "docket_number")
-        .join(replicate(periods, PERSON, hot), [*PERSON, "case_anchor_date", *split_columns(hot)], "left")
-        .join(replicate(profiles, PERSON, hot), [*PERSON, *split_columns(hot)], "left")
+        assign_split(closed, person, hot, "docket_number")
+        .join(replicate(periods, person, hot), [*person, "case_anchor_date", *split_columns(hot)], "left")
+        .join(replicate(profiles, person, hot), [*person, *split_columns(hot)], "left")
         .drop(SPLIT)
     )
 
 
 def conviction_free_periods(court: Court) -> DataFrame:
-    return _sealing_dockets(court).select(
+    return sealing_dockets(court).select(
         "docket_number", "county", "case_anchor_date", "ten_year_status", "ten_year_date"
     )
 
 
 def sealing_facts_for(court: Court, only: DataFrame | None = None) -> DataFrame:
     """Sealing fact rows of all closed dockets, or of the dockets listed in ``only``."""
-    info = _sealing_dockets(court, only)
+    info = sealing_dockets(court, only)
     charges = court.charges.drop("updated_at", "sentence")
-    joined = _charges_with_info(court, charges, info)
+    joined = charges_with_info(court, charges, info)
     return _sealing_rows(joined, F.col("i.ten_year_status"), F.col("i.ten_year_date"))
 
 
@@ -294,7 +300,7 @@ def sealing_facts_by_wait(court: Court, waits: Sequence[int]) -> DataFrame:
     waits costs one shuffle of the charges rather than one per wait.
     """
     names = {f"wait_{days}": days for days in waits}
-    info = _sealing_dockets(court, waits=names)
+    info = sealing_dockets(court, waits=names)
     charges = court.charges.drop("updated_at", "sentence")
     per_wait = F.explode(F.array(*[
         F.struct(
@@ -304,7 +310,7 @@ def sealing_facts_by_wait(court: Court, waits: Sequence[int]) -> DataFrame:
         )
         for name, days in names.items()
     ])).alias("w")
-    joined = _charges_with_info(court, charges, info).select("*", per_wait)
+    joined = charges_with_info(court, charges, info).select("*", per_wait)
     return _sealing_rows(joined, F.col("w.status"), F.col("w.date"), wait_days=F.col("w.wait_days"))
 
 
@@ -409,26 +415,28 @@ def misdemeanor_but_for(gate: str):
 
 
 def judged_relief_rows(court: Court) -> DataFrame:
-    """Every charge of a closed case with both verdicts (``x_any``, ``s_any``).
+    """Every charge of a closed case with both verdicts (``x_any``, ``s_any``) and the sealing inputs and flags.
 
     The expungement inputs (per docket and disposition date) and the sealing
     inputs (per docket) are joined at docket grain first, so the charges are
     shuffled once instead of once per fact table plus a join of the two.
     """
-    expunge_info = _arrest_free_by_disposition_date(court)
-    seal_info = _sealing_dockets(court).select(
+    expunge_info = arrest_free_dockets(court)
+    seal_info = sealing_dockets(court).select(
         *DOCKET_KEY,
         F.col("ten_year_status").alias("seal_wait_status"),
+        F.col("ten_year_date").alias("seal_wait_date"),
         "case_anchor_date",
         "same_case_bar",
         "lifetime_bar",
     )
     info = expunge_info.join(seal_info, DOCKET_KEY, "inner")
-    joined = _charges_with_info(court, court.charges, info, on_disposition_date=True)
+    joined = charges_with_info(court, court.charges, info, on_disposition_date=True)
     category = disposition_category(F.col("c.disposition"))
     rows = joined.select(
         F.col("i.county").alias("county"),
         F.col("i.docket_number").alias("docket_number"),
+        F.col("i.person_id").alias("person_id"),
         F.col("c.charge_id").alias("charge_id"),
         category.alias("disposition_category"),
         F.upper(F.col("c.grade")).alias("charge_grade"),
@@ -439,14 +447,16 @@ def judged_relief_rows(court: Court) -> DataFrame:
         F.col("i.fines_and_fees").alias("fines_and_fees"),
         F.col("i.restitution").alias("restitution"),
         F.col("i.seal_wait_status").alias("seal_wait_status"),
+        F.col("i.seal_wait_date").alias("seal_wait_date"),
         F.col("i.case_anchor_date").alias("case_anchor_date"),
         F.col("i.same_case_bar").alias("same_case_bar"),
         F.col("i.lifetime_bar").alias("lifetime_bar"),
         prohibited_offense(F.col("c.statute")).alias("prohibited_offense"),
     )
     expunged = judge_expungement(rows, court.policy.elder_age).select(
-        "county", "docket_number", "charge_id", "x_any", "disposition_category", "charge_grade", "restitution",
-        F.col("seal_wait_status").alias("ten_year_status"), F.col("case_anchor_date").alias("disposition_date"),
+        "county", "docket_number", "person_id", "charge_id", "x_any", "disposition_category", "charge_grade",
+        "fines_and_fees", "restitution", F.col("seal_wait_status").alias("ten_year_status"),
+        F.col("seal_wait_date").alias("ten_year_date"), F.col("case_anchor_date").alias("disposition_date"),
         "same_case_bar", "lifetime_bar", "prohibited_offense",
     )
-    return judge_sealing(expunged, court.policy).select("county", "docket_number", "charge_id", "x_any", "s_any")
+    return judge_sealing(expunged, court.policy)

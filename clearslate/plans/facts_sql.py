@@ -98,26 +98,31 @@ DOCKET_PERSON_IDENTITY_SQL = (
 
 # Common table expressions shared by the fact statements: cases with identity,
 # charges joined to their cases, and each person's history rows.
-_BASE_CTES = f"""
+def _base_ctes(history_county: str) -> str:
+    """``history_county`` is what a person's dockets must share to be one history: the county, or a constant."""
+    return f"""
 cs AS (
-    SELECT *, {PERSON_ID_SQL} AS person_id, lower({PERSON_ID_SQL}) AS person_key,
+    SELECT *, {history_county} AS history_county, {PERSON_ID_SQL} AS person_id, lower({PERSON_ID_SQL}) AS person_key,
            {AGE_SQL} AS age, {closed_sql()} AS closed
     FROM court_cases
 ),
 cc AS (
     SELECT ch.charge_id, ch.county, ch.docket_number, ch.sequence_number, ch.statute, ch.grade,
            ch.disposition, ch.disposition_date, {category_sql('ch.disposition')} AS category,
-           cs.person_id, cs.person_key, cs.filing_date, cs.closed, cs.age, cs.status,
+           cs.history_county, cs.person_id, cs.person_key, cs.filing_date, cs.closed, cs.age, cs.status,
            cs.fines_and_fees, cs.restitution
     FROM court_charges ch JOIN cs ON ch.county = cs.county AND ch.docket_number = cs.docket_number
 ),
 tot AS (SELECT county, docket_number, count(*) AS total_charges FROM court_charges GROUP BY county, docket_number),
 person_last AS (
-    SELECT county, person_key, max(filing_date) AS last FROM cc WHERE filing_date IS NOT NULL
-    GROUP BY county, person_key
+    SELECT history_county AS county, person_key, max(filing_date) AS last FROM cc WHERE filing_date IS NOT NULL
+    GROUP BY history_county, person_key
 )"""
 
 
+_BASE_CTES = _base_ctes("county")
+
+
 def _walk_ctes(name: str, anchors: str, rows: str, days: int) -> str:
     """Recursive walk: one step per history row, stopping at the first decisive row."""
     t = AS_OF
@@ -188,13 +193,13 @@ _LIFETIME_FLAGS = [
      f"bool_or(category = 'Conviction' AND statute IN ({_in_list(FAIL_REGISTER_STATUTES)}))"),
 ]
 
-def _sealing_ctes(days: int) -> str:
+def _sealing_ctes(days: int, history_county: str = "county") -> str:
     return f"""
-WITH RECURSIVE {_BASE_CTES},
+WITH RECURSIVE {_base_ctes(history_county)},
 qual AS (
-    SELECT cc.county, cc.person_key, cc.filing_date AS d, pl.last,
-           row_number() OVER (PARTITION BY cc.county, cc.person_key ORDER BY cc.filing_date) AS idx
-    FROM cc JOIN person_last pl ON pl.county = cc.county AND pl.person_key = cc.person_key
+    SELECT cc.history_county AS county, cc.person_key, cc.filing_date AS d, pl.last,
+           row_number() OVER (PARTITION BY cc.history_county, cc.person_key ORDER BY cc.filing_date) AS idx
+    FROM cc JOIN person_last pl ON pl.county = cc.history_county AND pl.person_key = cc.person_key
     WHERE cc.filing_date IS NOT NULL AND cc.category = 'Conviction'
       AND (cc.grade = 'M' OR starts_with(cc.grade, 'M1') OR starts_with(cc.grade, 'M2')
            OR starts_with(cc.grade, 'H') OR starts_with(cc.grade, 'F'))
@@ -206,7 +211,7 @@ first_charge AS (
     ) WHERE rn = 1
 ),
 docket_anchor AS (
-    SELECT docket_number AS aid, county, person_key, coalesce(disposition_date, filing_date) AS anchor
+    SELECT docket_number AS aid, history_county AS county, person_key, coalesce(disposition_date, filing_date) AS anchor
     FROM first_charge
 ),
 {_walk_ctes('wait', 'docket_anchor', 'qual', days)},
@@ -217,14 +222,14 @@ bar AS (
     FROM cc GROUP BY county, docket_number
 ),
 prof AS (
-    SELECT county, person_key,
+    SELECT history_county AS county, person_key,
            CAST(count(*) FILTER (WHERE category = 'Conviction' AND (starts_with(upper(grade), 'F')
                 OR starts_with(upper(grade), 'H'))) AS INTEGER) AS fs,
            CAST(count(*) FILTER (WHERE category = 'Conviction' AND upper(grade) = 'M1') AS INTEGER) AS m1s,
            CAST(count(*) FILTER (WHERE category = 'Conviction' AND starts_with(upper(grade), 'M')
                 AND NOT starts_with(upper(grade), 'M3')) AS INTEGER) AS ms,
            {", ".join(f"coalesce({expr}, false) AS {name}" for name, expr in _LIFETIME_FLAGS)}
-    FROM cc GROUP BY county, person_key
+    FROM cc GROUP BY history_county, person_key
 ),
 profile AS (
     SELECT *, ({" OR ".join(name for name, _ in _LIFETIME_FLAGS)}) AS specific_lifetime_conviction,
@@ -252,8 +257,8 @@ SAME_CASE_BAR_SQL = f"""{_SEALING_CTES}
 SELECT docket_number, county, same_case_bar FROM bar
 """
 
-def sealing_facts_sql(days: int) -> str:
-    return f"""{_sealing_ctes(days)}
+def sealing_facts_sql(days: int, history_county: str = "county") -> str:
+    return f"""{_sealing_ctes(days, history_county)}
 SELECT cc.docket_number, cc.person_id, cc.county, tot.total_charges, cc.sequence_number AS charge_no,
        cc.charge_id, cc.filing_date, a.anchor AS disposition_date, cc.category AS disposition_category,
        lower(cc.disposition) AS disposition, upper(cc.grade) AS charge_grade,
@@ -267,7 +272,7 @@ JOIN tot ON tot.county = cc.county AND tot.docket_number = cc.docket_number
 JOIN docket_anchor a ON a.aid = cc.docket_number
 LEFT JOIN wait ON wait.aid = cc.docket_number
 JOIN bar ON bar.county = cc.county AND bar.docket_number = cc.docket_number
-JOIN profile ON profile.county = cc.county AND profile.person_key = cc.person_key
+JOIN profile ON profile.county = cc.history_county AND profile.person_key = cc.person_key
 WHERE cc.closed
 """
 
@@ -302,7 +307,7 @@ FROM ({JUDGED_EXPUNGEMENT_SQL})
 _GATES = ("wait", "restitution", "offense", "same_case", "lifetime")
 SUMMARY_CUTOFF = f"DATE '{P.summary_seal_cutoff.isoformat()}'"
 
-def judged_sealing_sql(days: int) -> str:
+def judged_sealing_sql(days: int, history_county: str = "county") -> str:
     return f"""
 SELECT *,
        {_flag("nonconv = 1 OR s_summary = 1 OR s_misd = 1")} AS s_any
@@ -329,7 +334,7 @@ FROM (
                    {_flag("prohibited_offense IS NOT NULL")} AS offense_blocked,
                    {_flag("same_case_bar")} AS same_case_blocked,
                    {_flag("lifetime_bar")} AS lifetime_blocked
-            FROM ({sealing_facts_sql(days)})
+            FROM ({sealing_facts_sql(days, history_county)})
         )
     )
 )

@@ -13,7 +13,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearslate.plans import caseload, estimates, expungement_reports, facts, jobs, people, quality, sealing_reports
+from clearslate.plans import (
+    caseload,
+    clinic,
+    estimates,
+    expungement_reports,
+    facts,
+    forecast,
+    jobs,
+    people,
+    quality,
+    reoffending,
+    sealing_reports,
+    statewide,
+    upkeep,
+)
 from clearslate.session import checkpoint_root
 from clearslate.sources import fact_store
 from clearslate.sources.court import Court, table_path
@@ -576,3 +590,52 @@ def expunge_by_route_excluding_county(spark: SparkSession, root: str) -> DataFra
 def seal_but_for_same_case_excluding_county(spark: SparkSession, root: str) -> DataFrame:
     """Convictions blocked only by a serious one on the same case, without the excluded county."""
     return sealing_reports.seal_but_for_same_case_excluding_county(_court(spark, root))
+
+
+# ---------------------------------------------------------------- planning relief
+
+def statewide_sealing_recheck(spark: SparkSession, root: str) -> DataFrame:
+    """Every sealing verdict by one county's history and by that of all counties."""
+    return statewide.statewide_sealing_recheck(_court(spark, root))
+
+
+def relief_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Charges and whole records that qualify for relief in each of the next ten years."""
+    return forecast.relief_forecast(_court(spark, root))
+
+
+def relief_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Dockets that can be petitioned for now, with what a petition clears and leaves."""
+    return clinic.relief_worklist(_court(spark, root))
+
+
+def restitution_fund_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Whole records that paying restitution would unlock, cheapest first."""
+    return clinic.restitution_fund_plan(_court(spark, root))
+
+
+def diversion_expungement(spark: SparkSession, root: str) -> DataFrame:
+    """Charges that the completed diversion programme lets be expunged."""
+    return clinic.diversion_expungement(_court(spark, root))
+
+
+def time_to_next_case(spark: SparkSession, root: str) -> DataFrame:
+    """Share of people still free of a new case after 1 to 20 years."""
+    return reoffending.time_to_next_case(_court(spark, root))
+
+
+# ---------------------------------------------------------------- keeping the tables right
+
+def case_version_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store both case snapshots and the log of vanished dockets as dated case versions; return them."""
+    return upkeep.case_version_history(_court(spark, root), target or _run_folder(spark, "case-versions"))
+
+
+def clean_charge_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store tidy charges without copies, and the quarantined rows; return the charges."""
+    return upkeep.clean_charge_load(_court(spark, root), target or _run_folder(spark, "clean-charges"))
+
+
+def removed_record_purge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the tables without the dockets that the court has removed; return what was deleted for each."""
+    return upkeep.removed_record_purge(_court(spark, root), target or _run_folder(spark, "purged-tables"))

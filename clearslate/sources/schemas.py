@@ -64,12 +64,21 @@ STORED_FACT_KEYS = _schema(
     ("stored_at", _TS),
 )
 
+DIVERSION_LOG = _schema(
+    ("docket_number", _STR),
+    ("county", _STR),
+    ("event", _STR),
+    ("event_date", _DATE),
+    ("logged_at", _TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "court_cases": COURT_CASES,
     "court_charges": COURT_CHARGES,
     "previous_cases": PREVIOUS_CASES,
     "not_found": NOT_FOUND,
     "stored_fact_keys": STORED_FACT_KEYS,
+    "diversion_log": DIVERSION_LOG,
 }
 
 REQUIRED: dict[str, tuple[str, ...]] = {
@@ -78,6 +87,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "previous_cases": ("county", "docket_number", "updated_at"),
     "not_found": ("checked_at", "county", "docket_number"),
     "stored_fact_keys": ("charge_id", "county", "docket_number", "fact_kind", "stored_at"),
+    "diversion_log": ("county", "docket_number", "event", "logged_at"),
 }
 
 # Fact table schemas, in column order.

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-COURT_TABLES = ("court_cases", "court_charges", "previous_cases", "not_found", "stored_fact_keys")
+COURT_TABLES = ("court_cases", "court_charges", "previous_cases", "not_found", "stored_fact_keys", "diversion_log")
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:

@@ -6,10 +6,10 @@ import os
 import pytest
 
 from clearslate import runs
-from clearslate.plans import caseload_sql, facts_sql, reports_sql
+from clearslate.plans import caseload_sql, facts_sql, planning_sql, reports_sql
 from compare import diff, duckdb_over
 
-SQL_MODULES = (facts_sql, caseload_sql, reports_sql)
+SQL_MODULES = (facts_sql, caseload_sql, reports_sql, planning_sql)
 
 
 def _reference_sql(name):
@@ -29,7 +29,9 @@ QUERIES = sorted(
 ODD_SAMPLE = ("sealing_facts", "expungement_facts", "seal_levels", "expunge_but_for_fees", "seal_but_for_restitution",
               "top_dispositions", "removed_cases", "half_written_dockets", "person_records", "duplicate_charge_rows",
               "case_status_changes", "lifetime_profiles", "record_blockers", "migrated_by_year", "pending_dockets",
-              "seal_levels_by_wait", "seal_but_for_levels_excluding_county")
+              "seal_levels_by_wait", "seal_but_for_levels_excluding_county",
+              "statewide_sealing_recheck", "relief_worklist", "restitution_fund_plan", "diversion_expungement", "time_to_next_case",
+              "removed_record_purge")
 
 
 @pytest.fixture(scope="module")
@@ -52,4 +54,4 @@ def test_odd_snapshot(spark, data_dir, connections, name):
 
 
 def test_every_query_has_reference_sql():
-    assert len(QUERIES) >= 74
+    assert len(QUERIES) >= 83
