@@ -4,7 +4,8 @@ The library spends over ten microseconds on every word, whether or not it has
 seen it before.  Its byte-level pre-tokenizers never join a word with the white
 space after it, so a text can be cut in front of every lone space or line feed
 that stands between two visible characters, and the ids of the pieces joined.
-Each worker process keeps the ids of the pieces that it has met lately.
+Each worker process keeps the ids of the words that it has met, found by 64-bit hashes in
+arrays: some 30 bytes for each word, and no Python object but for new ones.
 """
 
 from __future__ import annotations
@@ -26,14 +27,23 @@ PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 EDGE_SPACE = re.compile(f"^[{SPACE}]|[{SPACE}]$")
 #: Letters below this one are Latin; their case and composed forms need no context.
 AFTER_LATIN = "ɐ"
+#: Latin letters that keep their place in lower case, and what consists of them.
+LATIN = "".join(chr(i) for i in range(0x250) if chr(i).isalpha() and chr(i).lower().isalpha() and i not in (0xAA, 0xB5, 0xBA))
+LATIN_WORD = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
 #: A run of these after a word is a pre-token of its own.
 MARKS = "!#$%&()*+,-./:;=?@[]^_{|}~"
 
-#: Pieces kept per worker process in each of two generations, about 200 bytes each.
-MAX_CACHED_PIECES = 250_000
+#: Pieces kept as strings in each of two generations, about 200 bytes each.
+MAX_CACHED_PIECES = 60_000
+#: Words kept in arrays per worker process; then it starts anew.
+MAX_WORDS = 1 << 21
 #: Characters of text encoded at a time, so that memory follows this figure and not the batch.
 CHARS_AT_ONCE = 4_000_000
 
+ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Its inverse in 64-bit arithmetic.
+INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
+
 
 def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies.
@@ -72,6 +82,73 @@ class Pieces(dict):
             self.clear()
 
 
+class WordTable:
+    """Ids of words by hash: an open-addressed table that looks up many words at once."""
+
+    def __init__(self) -> None:
+        draw = np.random.default_rng(11)
+        self.letters = draw.integers(1, 1 << 63, 256, dtype=np.uint64)
+        self.keys, self.numbers = np.zeros(2 * MAX_WORDS, np.uint64), np.zeros(2 * MAX_WORDS, np.int32)
+        # Pages of these take no memory before they are written.
+        self.starts, self.lengths = np.zeros(MAX_WORDS, np.int64), np.zeros(MAX_WORDS, np.int32)
+        self.ids, self.words, self.filled = np.zeros(1 << 16, np.uint32), 0, 0
+
+    def hash(self, words: pa.LargeStringArray) -> np.ndarray:
+        """A polynomial over the bytes of each word, from sums over all of them."""
+        ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.letters[data] * np.cumprod(np.full(len(data), ODD)))])
+        # Dividing by the power at its start makes a word's hash the same wherever it stands.
+        hashes = (sums[ends[1:]] - sums[ends[:-1]]) * np.cumprod(np.full(len(data) + 1, INVERSE))[ends[:-1]]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * ODD + np.diff(ends).astype(np.uint64)
+        return np.maximum(hashes ^ (hashes >> np.uint64(29)), 1)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of the words, -1 for those not kept."""
+        found, left = np.full(len(hashes), -1), np.arange(len(hashes))
+        slots = (hashes % np.uint64(len(self.keys))).astype(np.int64)
+        while len(left):
+            keys = self.keys[slots]
+            hit = keys == hashes[left]
+            found[left[hit]] = self.numbers[slots[hit]]
+            on = ~hit & (keys != 0)
+            left, slots = left[on], (slots[on] + 1) % len(self.keys)
+        return found
+
+    def add(self, hashes: np.ndarray, ids: list[bytes | None]) -> np.ndarray:
+        """Keep words that are not there yet; returns their numbers."""
+        numbers = self.words + np.arange(len(hashes))
+        lengths = np.array([-1 if word is None else len(word) // 4 for word in ids], np.int32)
+        tokens = np.frombuffer(b"".join([word for word in ids if word]), np.uint32)
+        if self.filled + len(tokens) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:self.filled], np.zeros(self.filled + len(tokens), np.uint32)])
+        self.ids[self.filled:self.filled + len(tokens)] = tokens
+        sizes = np.maximum(lengths, 0)
+        self.starts[numbers], self.lengths[numbers] = self.filled + np.cumsum(sizes) - sizes, lengths
+        self.words, self.filled = self.words + len(ids), self.filled + len(tokens)
+        left, slots = np.arange(len(hashes)), (hashes % np.uint64(len(self.keys))).astype(np.int64)
+        while len(left):
+            free = self.keys[slots] == 0
+            self.keys[slots[free]] = hashes[left[free]]
+            placed = free & (self.keys[slots] == hashes[left])
+            self.numbers[slots[placed]] = numbers[left[placed]]
+            left, slots = left[~placed], (slots[~placed] + 1) % len(self.keys)
+        return numbers
+
+    def clear(self) -> None:
+        self.keys[:] = 0
+        self.words = self.filled = 0
+
+    def gather(self, numbers: np.ndarray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """Ids of words as bytes, and which of them have none of their own."""
+        starts, lengths = self.starts[numbers], self.lengths[numbers]
+        sizes = np.maximum(lengths, 0).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(numbers), [None, pa.py_buffer(4 * ends), pa.py_buffer(data)]), lengths < 0
+
+
 class WordCache:
     """Ids of whole texts as little-endian unsigned 32-bit integers, from an encoder of pieces.
 
@@ -79,9 +156,13 @@ class WordCache:
     whether a space stands before them.
     """
 
+    #: Whether upper and lower case have the same ids.
+    lower = False
+
     def __init__(self) -> None:
         self.exact = Pieces(self._encode_exact)  # pieces as they stand in the text
         self.words = Pieces(self._encode_word)  # words without the space before them
+        self.table = WordTable()
 
     def encode_piece(self, piece: str) -> bytes:
         raise NotImplementedError
@@ -108,17 +189,45 @@ class WordCache:
         cut = [text[1:] if after else "\n" + text for text, after in zip(cut, spaced, strict=True)]
         split = pc.split_pattern(pa.array(cut, pa.large_string()), " ")
         words = split.values.dictionary_encode()
+        if len(words.dictionary) > MAX_WORDS:
+            return [self.encode(text) for text in texts]
         self.exact.age()
         self.words.age()
-        ids = list(map(self.words.__getitem__, words.dictionary.to_pylist()))
-        pieces = pa.array(ids, pa.large_binary()).take(words.indices)
+        ids, no_ids = self._ids_of(words.dictionary)
+        pieces = ids.take(words.indices)
         starts = np.frombuffer(split.buffers()[1], np.int32)[:len(texts) + 1]
-        uneven = np.concatenate([[0], np.cumsum(np.array([i is None for i in ids], bool)[words.indices.to_numpy()])])[starts]
+        uneven = np.concatenate([[0], np.cumsum(no_ids[words.indices.to_numpy()])])[starts]
         ends = np.frombuffer(pieces.buffers()[1], np.int64)[starts].tolist()
         joined, feed = (pieces.buffers()[2] or pa.py_buffer(b"")).to_pybytes(), len(self.exact["\n"])
         return [self.encode(text) if runs else joined[start if after else start + feed:end]
                 for text, after, runs, start, end in zip(texts, spaced, np.diff(uneven).tolist(), ends[:-1], ends[1:], strict=True)]
 
+    def _ids_of(self, words: pa.LargeStringArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """Ids of distinct words that follow a space, and which have none of their own.
+
+        Marks after a Latin word are looked up apart from it, so that each word is encoded once.
+        """
+        stems = pc.utf8_rtrim(words, characters=MARKS)
+        plain = pc.match_substring_regex(stems, LATIN_WORD)
+        bare = pc.if_else(plain, pc.utf8_lower(stems) if self.lower else stems, words).dictionary_encode()
+        ids, no_ids = self.table.gather(self._numbers(bare.dictionary))
+        marks = pc.if_else(plain, pc.utf8_ltrim(words, characters=LATIN), "").dictionary_encode()
+        mark_ids = pa.array([self.exact[mark] if mark else b"" for mark in marks.dictionary.to_pylist()], pa.large_binary())
+        joined = pc.binary_join_element_wise(ids.take(bare.indices), mark_ids.take(marks.indices), pa.scalar(b"", pa.large_binary()))
+        return joined, no_ids[bare.indices.to_numpy()]
+
+    def _numbers(self, words: pa.LargeStringArray) -> np.ndarray:
+        """Where the table has distinct words; new ones are encoded."""
+        hashes = self.table.hash(words)
+        numbers = self.table.find(hashes)
+        new = np.flatnonzero(numbers < 0)
+        if self.table.words + len(new) > MAX_WORDS:
+            self.table.clear()
+            new = np.arange(len(words))
+        if len(new):
+            numbers[new] = self.table.add(hashes[new], list(map(self._encode_word, words.take(pa.array(new)).to_pylist())))
+        return numbers
+
     def _encode_exact(self, piece: str) -> bytes:
         if piece.isalpha() and latin(piece):
             return self.encode_letters(piece, spaced=False)

@@ -1,12 +1,13 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from clearslate.llm import token_store
 from clearslate.llm.wavelet import WaveletMatrix
-from clearslate.llm.word_encoding import tokenizer_path
+from clearslate.llm.word_encoding import WordTable, tokenizer_path
 
 TEXTS = {
     1: "The cat sat.\nThe cat, again!", 2: None, 3: "", 4: "tabs\tand  runs of   space \n\n end ", 5: "don't  ÉTÉ <|endoftext|> 12,5",
@@ -66,3 +67,16 @@ def test_checksums_of_a_folder(spark, tmp_path):
     ids = np.frombuffer(token_store.word_encoder(tokenizer_path(token_store.TOKENIZER)).encode("a"), "<u4").tolist()
     assert rows[0].ids_crc32 == zlib.crc32(np.array([*ids, 1], "<u4").tobytes())
     assert rows[1].start == 2
+
+
+def test_words_are_found_again_wherever_they_stand():
+    table = WordTable()
+    words = ["the", "cat", "The", "", "the cat", "cät", "x" * 5000]
+    first = table.hash(pa.array(words, pa.large_string()))
+    assert len(set(first.tolist())) == len(words)
+    numbers = table.add(first, [bytes(4 * i) if i != 3 else None for i in range(len(words))])
+    again = table.find(table.hash(pa.array(["new", *reversed(words)], pa.large_string())))
+    assert again.tolist() == [-1, *reversed(numbers.tolist())]
+    ids, without = table.gather(again[1:])
+    assert [len(word) // 4 for word in ids.to_pylist()] == [6, 5, 4, 0, 2, 1, 0]
+    assert without.tolist() == [False, False, False, True, False, False, False]
