@@ -1,9 +1,9 @@
 """Near-duplicate documents by a set similarity join over chosen paths.
 
 A document is the set of its word shingles.  Equal sets are one from here on.  In each
-of several trees a set goes down the branches named by a few of its minwise shingles;
-alike sets choose alike, so they meet in some node.  Nodes with few sets are compared
-exhaustively by short sketches, larger ones branch again.  A node that stays large is
+of several trees a set goes down the branches named by a few of its minwise shingles, and
+from there down those named by some more; alike sets choose alike, so they meet in some node.
+Sets of a node are compared exhaustively by short sketches.  A crowded node is
 compared in blocks, every block with every other, so no task holds all of it.  A pair at the threshold is
 missed by all trees with a chance of about one in a hundred million, and by the sketches
 of about one in a hundred thousand.
@@ -41,14 +41,7 @@ MINHASHES = 64
 #: Sketches with fewer equal places can't belong to a pair at the threshold.
 LEAST_EQUAL = 36
 TREES, BRANCHES = 4, 3
-#: Sets that a node compares exhaustively; nodes with more branch again, down to ``MAX_DEPTH``.
-NODE_SETS = 500
-MAX_DEPTH = 2
-#: In a node that is still crowded there, a set with so many equal places to another is left to that one's links,
-#: which are then drawn more widely: by the triangle inequality for Jaccard distances they reach all of its own.
-CLOSE_EQUAL = 60
-LEAST_EQUAL_CROWDED = 28
-#: Members of a group, or of a node that is still crowded at ``MAX_DEPTH``, in one block.
+#: Members of a group or a node in one block.
 BLOCK = 1000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -100,47 +93,43 @@ def signed_sets(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signed, f"doc_id long, {SIGNED}")
 
 
-def branch(members: DataFrame, sketched: bool) -> DataFrame:
-    """Send sets (node, set_id, n_shingles, signature) to the nodes below theirs; a null node is the root of all trees.
+def branch(sets: DataFrame) -> DataFrame:
+    """The nodes (node, set_id, n_shingles, signature) that each set reaches in all trees.
 
-    ``sketched`` leaves one byte of each minwise hash, enough to compare sets.
+    One byte of each minwise hash is left there, enough to compare sets.
     """
 
-    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             if not n:
                 continue
-            minima = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint32).reshape(n, MINHASHES)
-            signatures = [row.tobytes() for row in minima.astype(np.uint8)] if sketched else batch.column(3)
-            signatures = pa.array(signatures, pa.binary()) if sketched else signatures
-            root = batch.column(0).null_count == n
-            nodes = np.zeros(n, np.uint64) if root else batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            for choice in range(TREES * BRANCHES if root else BRANCHES):
-                chosen = np.full(n, choice) if root else (mix(nodes + np.uint64(choice)) % np.uint64(MINHASHES)).astype(np.int64)
-                value = minima[np.arange(n), chosen].astype(np.uint64) << np.uint64(8) | chosen.astype(np.uint64)
-                below = mix(mix(value) + nodes * ODD).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(below), batch.column(1), batch.column(2), signatures],
-                                                 names=["node", "set_id", "n_shingles", "signature"])
+            minima = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(n, MINHASHES)
+            sketches = pa.array([row.tobytes() for row in minima.astype(np.uint8)], pa.binary())
+            for first in range(TREES * BRANCHES):
+                above = below(minima, np.zeros(n, np.uint64), np.full(n, first))
+                for choice in range(BRANCHES):
+                    chosen = (mix(above + np.uint64(choice)) % np.uint64(MINHASHES)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(below(minima, above, chosen).view(np.int64)), batch.column(0), batch.column(1), sketches],
+                                                     names=["node", "set_id", "n_shingles", "signature"])
 
-    return members.select("node", "set_id", "n_shingles", "signature").mapInArrow(children, f"node long, {SIGNED}")
+    return sets.select("set_id", "n_shingles", "signature").mapInArrow(nodes, f"node long, {SIGNED}")
+
+
+def below(minima: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The node that each set reaches from another by its minwise shingle under a chosen seed."""
+    value = minima[np.arange(len(nodes)), chosen].astype(np.uint64) << np.uint64(8) | chosen.astype(np.uint64)
+    return mix(mix(value) + nodes * ODD)
 
 
 def sketch_links(sketches: np.ndarray, sizes: np.ndarray, similarity: int) -> Links:
     """Union of the sets of a node that may be alike by their sketches and sizes."""
-    links, crowded = Links(len(sizes)), len(sizes) > NODE_SETS
-    left = np.arange(len(sizes))
-    while len(left) > 1:
-        one, left = left[0], left[1:]
-        equal = np.count_nonzero(sketches[left] == sketches[one], axis=1)
-        if crowded:
-            alike = equal >= LEAST_EQUAL_CROWDED
-        else:
-            alike = (equal >= LEAST_EQUAL) & (100 * np.minimum(sizes[left], sizes[one]) >= similarity * np.maximum(sizes[left], sizes[one]))
-        for other in left[alike]:
-            links.join(int(one), int(other))
-        if crowded:
-            left = left[equal < CLOSE_EQUAL]
+    links = Links(len(sizes))
+    for one in range(len(sizes) - 1):
+        equal = np.count_nonzero(sketches[one + 1:] == sketches[one], axis=1)
+        least, most = np.minimum(sizes[one + 1:], sizes[one]), np.maximum(sizes[one + 1:], sizes[one])
+        for other in np.flatnonzero((equal >= LEAST_EQUAL) & (100 * least >= similarity * most)):
+            links.join(one, one + 1 + int(other))
     return links
 
 
@@ -178,21 +167,10 @@ def in_pairs(members: DataFrame, sizes: DataFrame, group: str, member: str) -> D
 
 def candidate_links(sets: DataFrame, similarity: int) -> DataFrame:
     """Links between distinct sets (set_id, n_shingles, signature) that may be alike."""
-    members, found = sets.withColumn("node", F.lit(None).cast("long")), None
-    for depth in range(MAX_DEPTH):
-        below = branch(members, sketched=True)
-        last = depth == MAX_DEPTH - 1
-        crowded = materialize(below.groupBy("node").count().where(f"count > {BLOCK if last else NODE_SETS}"), "crowded-nodes")
-        if last:
-            nodes = in_pairs(below, crowded, "node", "set_id").select(F.col("pair").alias("node"), "set_id", "n_shingles", "signature")
-        else:
-            nodes = below.join(crowded, "node", "left_anti")
-        links = materialize(compare_nodes(nodes, similarity).distinct(), "candidates")
-        found = links if found is None else found.union(links)
-        if last or crowded.isEmpty():
-            break
-        members = materialize(branch(members, sketched=False).join(crowded, "node", "left_semi"), "crowded-members")
-    return found
+    nodes = branch(sets)
+    crowded = materialize(nodes.select("node").groupBy("node").count().where(f"count > {BLOCK}"), "crowded-nodes")
+    blocks = in_pairs(nodes, crowded, "node", "set_id").select(F.col("pair").alias("node"), "set_id", "n_shingles", "signature")
+    return materialize(compare_nodes(blocks, similarity).distinct(), "candidates")
 
 
 def confirm(docs: DataFrame, groups: DataFrame, words_each: int, similarity: int) -> DataFrame:

@@ -33,9 +33,8 @@ def near_copies(groups: int, each: int, words: int, changes: float) -> list[str]
     return texts
 
 
-@pytest.mark.parametrize("node_sets,block,size", [(500, 1000, 2), (3, 4, 2), (500, 1000, 5)])
-def test_groups_equal_an_exhaustive_search(spark, monkeypatch, node_sets, block, size):
-    monkeypatch.setattr(near_dedup, "NODE_SETS", node_sets)
+@pytest.mark.parametrize("block,size", [(1000, 2), (4, 2), (1000, 5)])
+def test_groups_equal_an_exhaustive_search(spark, monkeypatch, block, size):
     monkeypatch.setattr(near_dedup, "BLOCK", block)
     texts = near_copies(25, 4, 60, 0.05) + near_copies(2, 25, 40, 0.04) + near_copies(60, 1, 30, 0)
     texts += ["a b c d e", "a b c d e", "A\tB c d\n e", None, "", " ", "one", "ONE", "é É", "É É", "long " * 30_000, "long " * 29_000]
@@ -57,7 +56,6 @@ def test_no_task_holds_a_whole_crowded_node(spark, monkeypatch):
         return compare(members, similarity)
 
     monkeypatch.setattr(near_dedup, "compare_nodes", measured)
-    monkeypatch.setattr(near_dedup, "NODE_SETS", 10)
     monkeypatch.setattr(near_dedup, "BLOCK", 10)
     passage = " ".join(f"w{i}" for i in range(300))
     docs = spark.createDataFrame([(i, f"{passage} end{i}") for i in range(200)], "doc_id long, text string")
