@@ -131,20 +131,33 @@ def _counter(tokenizer_file: str):
     return lambda text: len(encoder.encode(text)) // 4
 
 
+def _build_trees(texts: list[str], tokenizer_file: str) -> list[CountTree]:
+    documents = [cut_leaves(text) for text in texts]
+    ids = word_encoder(tokenizer_file).encode_all([leaf for leaves in documents for leaf in leaves])
+    counts = (len(leaf) // 4 for leaf in ids)
+    return [CountTree.build([len(leaf) for leaf in leaves], list(islice(counts, len(leaves)))) for leaves in documents]
+
+
+def _edited(text: str, tree: CountTree, changes: list[dict] | None, count) -> EditedDocument:
+    document = EditedDocument(text, tree, count)
+    for change in changes or []:
+        if change is not None:
+            document.apply(change["start"] or 0, change["removed"] or 0, change["inserted"] or "")
+    return document
+
+
+def _as_trees(trees: list[CountTree]) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array([tree.chars for tree in trees], pa.list_(pa.int32())),
+                                       pa.array([tree.tokens for tree in trees], pa.list_(pa.int32()))], names=["chars", "tokens"])
+
+
 def count_tree(text: Column, tokenizer_file: str | None = None) -> Column:
     """The segment tree of a text's token counts: its root, at index 1, holds the totals."""
     file = tokenizer_file or tokenizer_path(TOKENIZER)
 
     @F.arrow_udf(TREE)
     def trees(texts: pa.Array) -> pa.Array:
-        encoder, built = word_encoder(file), []
-        for run in in_runs(value.as_py() for value in texts):
-            documents = [cut_leaves(text) for text in run]
-            counts = (len(ids) // 4 for ids in encoder.encode_all([leaf for leaves in documents for leaf in leaves]))
-            built += [CountTree.build([len(leaf) for leaf in leaves], list(islice(counts, len(leaves)))) for leaves in documents]
-        return pa.StructArray.from_arrays([pa.array([tree.chars for tree in built], pa.list_(pa.int32())),
-                                           pa.array([tree.tokens for tree in built], pa.list_(pa.int32()))],
-                                          names=["chars", "tokens"])
+        return _as_trees([tree for run in in_runs(value.as_py() for value in texts) for tree in _build_trees(run, file)])
 
     return trees.asNondeterministic()(text)  # else an edit in the same query would build it again
 
@@ -161,27 +174,38 @@ def edit(text: Column, tree: Column, edits: Column, tokenizer_file: str | None =
         count, done = _counter(file), []
         for text, tree, changes in zip(texts, trees, edits, strict=True):
             sums = tree.as_py()
-            document = EditedDocument(text.as_py() or "", CountTree(sums["chars"], sums["tokens"]), count)
-            for change in changes.as_py() or []:
-                if change is not None:
-                    document.apply(change["start"] or 0, change["removed"] or 0, change["inserted"] or "")
-            done.append(document)
-        sums = pa.StructArray.from_arrays([pa.array([d.tree.chars for d in done], pa.list_(pa.int32())),
-                                           pa.array([d.tree.tokens for d in done], pa.list_(pa.int32()))],
-                                          names=["chars", "tokens"])
-        return pa.StructArray.from_arrays([pa.array(["".join(d.leaves) for d in done], pa.string()), sums,
+            done.append(_edited(text.as_py() or "", CountTree(sums["chars"], sums["tokens"]), changes.as_py(), count))
+        return pa.StructArray.from_arrays([pa.array(["".join(d.leaves) for d in done], pa.string()), _as_trees([d.tree for d in done]),
                                            pa.array([d.encoded for d in done], pa.int64())],
                                           names=["text", "tree", "encoded_chars"])
 
     return edited.asNondeterministic()(text, tree, edits)
 
 
+def count_and_edit(text: Column, edits: Column, tokenizer_file: str | None = None) -> Column:
+    """``count_tree`` and ``edit`` in one step, for texts that have no tree yet: one worker process instead of two.
+
+    A struct of tokens_before, the new text's tokens_after, the text, and encoded_chars, the characters encoded anew.
+    """
+    file = tokenizer_file or tokenizer_path(TOKENIZER)
+
+    @F.arrow_udf("text string, tokens_before long, tokens_after long, encoded_chars long")
+    def changed(texts: pa.Array, edits: pa.Array) -> pa.Array:
+        count, changes, done = _counter(file), iter(edits), []
+        for run in in_runs(value.as_py() for value in texts):
+            for text, tree in zip(run, _build_trees(run, file), strict=True):
+                before = tree.tokens[1]
+                document = _edited(text, tree, next(changes).as_py(), count)
+                done.append(("".join(document.leaves), before, document.tree.tokens[1], document.encoded))
+        columns = [pa.array([row[i] for row in done], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.int64(), pa.int64()))]
+        return pa.StructArray.from_arrays(columns, names=["text", "tokens_before", "tokens_after", "encoded_chars"])
+
+    return changed.asNondeterministic()(text, edits)
+
+
 def recounted(docs: DataFrame) -> DataFrame:
     """Count documents (doc_id, text, edits), apply their edits and give the counts before and after."""
-    counted = docs.select("doc_id", "text", "edits", count_tree(F.col("text")).alias("tree"))
-    changed = counted.select("doc_id", "tree", edit(F.col("text"), F.col("tree"), F.col("edits")).alias("new"))
+    changed = docs.select("doc_id", count_and_edit(F.col("text"), F.col("edits")).alias("new"))
     return changed.select(
-        "doc_id", F.get("tree.tokens", F.lit(1)).cast("long").alias("tokens_before"),
-        F.get("new.tree.tokens", F.lit(1)).cast("long").alias("tokens_after"),
-        F.length("new.text").cast("long").alias("chars_after"), F.sha2("new.text", 256).alias("text_sha256"),
-        F.col("new.encoded_chars").alias("encoded_chars"))
+        "doc_id", "new.tokens_before", "new.tokens_after", F.length("new.text").cast("long").alias("chars_after"),
+        F.sha2("new.text", 256).alias("text_sha256"), "new.encoded_chars")

@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clearslate.llm import edit_counts
-from clearslate.llm.edit_counts import CountTree, EditedDocument, count_tree, cut_leaves, edit
+from clearslate.llm.edit_counts import CountTree, EditedDocument, count_and_edit, count_tree, cut_leaves, edit
 from clearslate.llm.word_encoding import tokenizer_path, word_encoder
 
 ENCODER = word_encoder(tokenizer_path(edit_counts.TOKENIZER))
@@ -44,4 +44,8 @@ def test_only_the_edited_part_is_encoded_again(spark):
     assert [row.new.text for row in found] == after
     assert [row.new.tree.tokens[1] for row in found] == [count(text) for text in after]
     assert found[0].new.encoded_chars < 1000 and found[2].new.encoded_chars == 0
+    at_once = docs.select("id", count_and_edit(F.col("text"), F.col("edits")).alias("new")).orderBy("id").collect()
+    assert [row.new.text for row in at_once] == after
+    assert [(row.new.tokens_before, row.new.tokens_after) for row in at_once] == [
+        (count(text or ""), count(new)) for (_, text, _), new in zip(rows, after, strict=True)]
     assert trees.where("false").select(edit(F.col("text"), F.col("tree"), F.col("edits"))).count() == 0
