@@ -67,3 +67,10 @@ class Links:
     def join(self, i: int, j: int) -> None:
         i, j = sorted((self.root(i), self.root(j)))
         self.parent[j] = i
+
+    def stars(self, ids: list[int]) -> list[tuple[int, int]]:
+        """Each joined member with the smallest of ``ids`` in its component, so that other tasks find the same links."""
+        roots, smallest = [self.root(i) for i in range(len(ids))], {}
+        for root, member in zip(roots, ids, strict=True):
+            smallest[root] = min(member, smallest.get(root, member))
+        return [(member, smallest[root]) for root, member in zip(roots, ids, strict=True) if member != smallest[root]]

@@ -145,7 +145,7 @@ def compare_nodes(members: DataFrame, similarity: int) -> DataFrame:
                 if end - start < 2:
                     continue
                 links = sketch_links(sketches[start:end], sizes[start:end], similarity)
-                found += [(ids[start + i], ids[start + root]) for i in range(end - start) if (root := links.root(i)) != i]
+                found += links.stars(ids[start:end].tolist())
             yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     sorted_members = members.repartition("node").sortWithinPartitions("node")
@@ -184,8 +184,7 @@ def confirm(docs: DataFrame, groups: DataFrame, words_each: int, similarity: int
             texts, found = table.column(1), []
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 sets = sorted((shingle_set(texts[int(i)].as_py(), words_each) for i in range(start, end)), key=len)
-                ids, links = [set_id(s) for s in sets], join_alike(sets, similarity)
-                found += [(ids[i], ids[root]) for i in range(len(ids)) if (root := links.root(i)) != i]
+                found += join_alike(sets, similarity).stars([set_id(s) for s in sets])
             yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     keyed = in_pairs(groups, groups.groupBy("component").count(), "component", "doc_id").select("doc_id", "pair")
