@@ -72,6 +72,10 @@ def person_bucket(county: Column, key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(county, key), F.lit(buckets)).cast("int")
 
 
+#: JSON keeps milliseconds by default; two versions of a row can lie closer together.
+FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def _envelope(df: DataFrame, kind: str, key: str) -> DataFrame:
     return df.select(
         F.lit(kind).alias("kind"),
@@ -79,7 +83,7 @@ def _envelope(df: DataFrame, kind: str, key: str) -> DataFrame:
         "county",
         "docket_number",
         "updated_at",
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("payload"),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns]), FULL_TIMES).alias("payload"),
     )
 
 
@@ -133,7 +137,7 @@ class FactMaintainer:
         spark = batch.sparkSession
         batch = batch.persist()
         for kind, name, schema in (("case", "court_cases", COURT_CASES), ("charge", "court_charges", COURT_CHARGES)):
-            rows = batch.where(F.col("kind") == F.lit(kind)).select(F.from_json("payload", schema).alias("r")).select("r.*")
+            rows = batch.where(F.col("kind") == F.lit(kind)).select(F.from_json("payload", schema, FULL_TIMES).alias("r")).select("r.*")
             rows.write.mode("overwrite").parquet(f"{self._raw(name)}/batch_id={batch_id}")
         batch.unpersist()
 

@@ -1,7 +1,8 @@
 """Streaming sources.
 
 Court tables arrive as Parquet files.  ``read_stream`` opens a folder of such
-files (or a single file) as a stream with the table's declared schema.
+files (or a single file) as a stream with the table's declared schema.  If the files that
+are there when it starts lack a column, it fails; Spark would read nulls.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clearslate.sources import fact_store
+from clearslate.sources.court import read_declared
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -27,6 +29,9 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 files_per_trigger: int | None = None) -> DataFrame:
+    fs, folder = fact_store.file_system(spark, path)
+    if _is_file(spark, path) or (fs.exists(folder) and any(status.getPath().getName().endswith(".parquet") for status in fs.listStatus(folder))):
+        read_declared(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -1,14 +1,18 @@
 """Streams fed in several files, with a restart between two runs, end equal to the batch plans."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
 
+import pytest
+from frames import case, charge
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clearslate.plans import facts, sealing_reports
 from clearslate.sources.court import Court, read_table, table_path
+from clearslate.sources.schemas import COURT_CASES, COURT_CHARGES
 from clearslate.streaming import facts_stream, intake
 
 
@@ -198,3 +202,27 @@ def test_late_charges_count_on_their_own_day(spark):
         assert {row.day: row.charges for row in counts.collect()} == {dt.date(2022, 3, 1): 4, dt.date(2021, 8, 13): 2}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("stream", [facts_stream.sealing_facts_stream, facts_stream.expungement_facts_stream])
+def test_versions_less_than_a_millisecond_apart(spark, stream):
+    scratch = tempfile.mkdtemp(prefix="versions-")
+    day, filing = dt.datetime(2022, 1, 1), dt.date(2010, 1, 1)
+    closed, reopened = case("A", filing=filing), case("A", status="Active", filing=filing)
+    charges = spark.createDataFrame([charge(1, "A")], COURT_CHARGES)
+    charges.coalesce(1).write.parquet(f"{scratch}/charges")
+    # The case was opened again 300 microseconds after it was closed, but that row arrives first.
+    for name, row, when in (("later", reopened, 900), ("earlier", closed, 600)):
+        version = (*row[:-1], day + dt.timedelta(microseconds=when))
+        spark.createDataFrame([version], COURT_CASES).coalesce(1).write.parquet(f"{scratch}/{name}")
+        _feed([f"{scratch}/{name}"], f"{scratch}/cases")
+        found = stream(spark, f"{scratch}/cases", f"{scratch}/charges", f"{scratch}/facts").collect()
+    assert found == []
+
+
+def test_files_without_a_declared_column_are_refused(spark):
+    scratch = tempfile.mkdtemp(prefix="columns-")
+    spark.createDataFrame([case("A")], COURT_CASES).drop("status").write.parquet(f"{scratch}/cases")
+    spark.createDataFrame([charge(1, "A")], COURT_CHARGES).write.parquet(f"{scratch}/charges")
+    with pytest.raises(ValueError, match="status is missing"):
+        facts_stream.sealing_facts_stream(spark, f"{scratch}/cases", f"{scratch}/charges", f"{scratch}/facts")
