@@ -125,6 +125,11 @@ def _byte_pairs(ranks_file: str) -> BytePairs:
     return BytePairs(ranks_file)
 
 
+def _as_lists(rows: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(row) // 4 for row in rows], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+
+
 def encode(text: Column, ranks_file: str | None = None) -> Column:
     """Token ids of a text, without special tokens."""
     file = ranks_file or tokenizer_path(RANKS)
@@ -132,9 +137,7 @@ def encode(text: Column, ranks_file: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _byte_pairs(file)
-        rows = [ids for run in in_runs(value.as_py() for value in texts) for ids in encoder.encode_all(run)]
-        ends = np.cumsum([0] + [len(row) // 4 for row in rows], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        return _as_lists([ids for run in in_runs(value.as_py() for value in texts) for ids in encoder.encode_all(run)])
 
     return ids.asNondeterministic()(text)  # else decoding in the same query would encode again
 
@@ -152,10 +155,27 @@ def decode(ids: Column, ranks_file: str | None = None) -> Column:
     return joined(ids)
 
 
+def encode_and_decode(text: Column, ranks_file: str | None = None) -> Column:
+    """``encode`` and then ``decode`` in one worker process: a struct of ids and decoded."""
+    file = ranks_file or tokenizer_path(RANKS)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, rows, decoded = _byte_pairs(file), [], []
+        token = encoder.tokens.__getitem__
+        for run in in_runs(value.as_py() for value in texts):
+            encoded = encoder.encode_all(run)
+            rows += encoded
+            decoded += [b"".join(map(token, np.frombuffer(ids, "<i4").tolist())) for ids in encoded]
+        return pa.StructArray.from_arrays([_as_lists(rows), pa.array(decoded, pa.binary())], names=["ids", "decoded"])
+
+    return both.asNondeterministic()(text)  # else each use of its fields would encode again
+
+
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document of a folder and decode its ids: their number and digests of both."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", encode(F.col("text")).alias("ids"))
-    return docs.select("doc_id", "ids", decode(F.col("ids")).alias("decoded")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", encode_and_decode(F.col("text")).alias("trip"))
+    return docs.select(
+        "doc_id", F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"))

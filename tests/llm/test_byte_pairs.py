@@ -1,9 +1,12 @@
 import base64
+import hashlib
+import os
+from collections import Counter
 
 import tiktoken
 from pyspark.sql import functions as F
 
-from clearslate.llm.byte_pairs import PATTERN, RANKS, BytePairs, PerfectHash, decode, encode
+from clearslate.llm.byte_pairs import PATTERN, RANKS, BytePairs, PerfectHash, decode, encode, round_trip
 from clearslate.llm.word_encoding import tokenizer_path
 
 TEXTS = ["The cat sat.\nThe cat, again!", None, "", "tabs\tand  runs of   space \n\n end ", "don't  ÉTÉ <|endoftext|> 12,5",
@@ -39,3 +42,14 @@ def test_merging_alone_equals_the_library():
     pairs, library = BytePairs(tokenizer_path(RANKS)), reference()
     for word in (" thtionatly", "Erwhinly", "aaaaaaaaaaa", "ünübertrefflich"):
         assert pairs.merge(word.encode()) == library.encode_ordinary(word)
+
+
+def test_digests_of_a_folder_equal_the_library(spark, data_dir):
+    folder, library = os.path.join(data_dir, "odd"), reference()
+    texts = Counter((row.doc_id, row.text or "") for row in spark.read.parquet(f"{folder}/documents.parquet").collect())
+    want = Counter()
+    for (doc_id, text), n in texts.items():
+        ids = library.encode_ordinary(text)
+        digests = (hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        want[doc_id, len(ids), *digests] += n
+    assert Counter(map(tuple, round_trip(spark, folder).collect())) == want
