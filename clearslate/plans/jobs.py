@@ -18,6 +18,7 @@ files here).
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from clearslate.operators import relations
 from clearslate.plans import caseload, expungement_reports, facts, quality, sealing_reports
-from clearslate.sources import fact_store
+from clearslate.sources import fact_store, table_set
 from clearslate.sources.court import Court, read_store_table, read_table, table_path
 from clearslate.sources.schemas import EXPUNGEMENT_FACT_COLUMNS, SEALING_FACT_COLUMNS
 
@@ -34,25 +35,20 @@ COURT_LOAD_TABLES = ("court_cases", "court_charges", "previous_cases", "not_foun
 
 def court_table_load(spark: SparkSession, root: str, store: str,
                      tables: tuple[str, ...] = COURT_LOAD_TABLES) -> DataFrame:
-    """Store each table of ``root`` under ``store/<table>.parquet``, partitioned by county.
+    """Store each table of ``root`` below ``store``, partitioned by county.
 
-    The store is a snapshot folder itself; a job that opens it for one county reads
-    that county's files alone.
+    Every load is a new snapshot folder, current once all its tables are written
+    (``table_set.current_folder``).  A job that opens it for one county reads that
+    county's files alone.
 
     Rows are stored exactly as read (repeats included).  Returns the rows stored
     per (table_name, county), counted from the stored copy.
     """
-    counts = []
-    for name in tables:
-        df = read_table(spark, table_path(root, name), name, validate=True)
-        df.write.mode("errorifexists").partitionBy("county").parquet(table_path(store, name))
-        stored = read_store_table(spark, store, name)
-        counts.append(stored.groupBy("county").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("table_name"), "county", "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    folder = table_set.write_set(
+        spark, {name: read_table(spark, table_path(root, name), name, validate=True) for name in tables}, store, ("county",))
+    counts = [read_store_table(spark, folder, name).groupBy("county").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "county", "rows") for name in tables]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _validated_court(spark: SparkSession, root: str) -> Court:
@@ -205,14 +201,15 @@ SEALING_REPORTS: dict[str, ReportFn] = {
 
 
 def _write_book(court: Court, reports: dict[str, ReportFn], out: str) -> DataFrame:
-    """Write every report to ``out/<report>`` and return an index of (report, rows, path)."""
+    """Write every report as one set below ``out`` and return an index of (report, rows, path).
+
+    Readers see the reports of one run together; a later run adds a new set.
+    """
     spark = court.spark
-    index = []
-    for name, build in reports.items():
-        path = f"{out.rstrip('/')}/{name}"
-        build(court).write.mode("errorifexists").parquet(path)
-        index.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(index, "report string, rows bigint, path string")
+    folder = table_set.write_set(spark, {name: build(court) for name, build in reports.items()}, out)
+    paths = {name: f"{folder}/{name}.parquet" for name in reports}
+    return spark.createDataFrame([(name, spark.read.parquet(path).count(), path) for name, path in paths.items()],
+                                 "report string, rows bigint, path string")
 
 
 def general_report_book(spark: SparkSession, root: str, out: str) -> DataFrame:

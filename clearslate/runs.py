@@ -29,7 +29,7 @@ from clearslate.plans import (
     upkeep,
 )
 from clearslate.session import checkpoint_root
-from clearslate.sources import fact_store
+from clearslate.sources import fact_store, table_set
 from clearslate.sources.court import Court, table_path
 from clearslate.sources.schemas import EXPUNGEMENT_FACT_COLUMNS, SEALING_FACT_COLUMNS
 from clearslate.streaming import facts_stream, intake
@@ -465,6 +465,7 @@ def _load_county_by_county(spark: SparkSession, root: str, target: str, load, co
     them once."""
     store = _run_folder(spark, "court-store")
     jobs.court_table_load(spark, root, store, tables=("court_cases", "court_charges"))
+    store = table_set.current_folder(spark, store)
     for county in _counties(spark, store):
         load(spark, store, target, county)
     return fact_store.read_current(spark, target).select(*columns)

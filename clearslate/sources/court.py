@@ -15,11 +15,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clearslate.policy import DEFAULT_POLICY, Policy
+from clearslate.sources.fact_store import exists
 from clearslate.sources.schemas import REQUIRED, SCHEMAS
 
 TABLES = tuple(SCHEMAS)
@@ -33,11 +35,17 @@ def table_path(root: str, name: str) -> str:
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
     """Read Parquet files that must hold every column of ``schema``, with its type.
 
-    Spark alone would give nulls for a column that the files lack.
+    Spark alone would give nulls for a column that the files lack.  A partitioned table that was
+    written without rows has no files, and is empty.
     """
     reader = spark.read.option("ignoreCorruptFiles", "false").option("ignoreMissingFiles", "false")
     reader = reader.option("basePath", base) if base else reader
-    found = {field.name: field.dataType for field in reader.parquet(path).schema}
+    try:
+        found = {field.name: field.dataType for field in reader.parquet(path).schema}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not exists(spark, f"{path}/_SUCCESS"):
+            raise
+        return spark.createDataFrame([], schema)
     wrong = [f"{field.name} is {found[field.name].simpleString() if field.name in found else 'missing'}, not "
              f"{field.dataType.simpleString()}" for field in schema if found.get(field.name) != field.dataType]
     if wrong:

@@ -35,11 +35,11 @@ def current_folder(spark: SparkSession, target: str) -> str | None:
     return _folder(target, complete[-1]) if complete else None
 
 
-def write_set(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> str:
+def write_set(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write all tables as ``<name>.parquet`` below a new folder, make them current together, and return the folder."""
     folder = _folder(target, max(_numbers(spark, target), default=0) + 1)
     for name, table in tables.items():
-        table.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+        table.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{folder}/{name}.parquet")
     fs, marker = file_system(spark, f"{folder}/{COMPLETE}")
     fs.create(marker).close()
     return folder

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clearslate import runs
 from clearslate.plans import facts, jobs
-from clearslate.sources import fact_store
+from clearslate.sources import fact_store, table_set
 from clearslate.sources.county_tables import scan_county_tables
 from clearslate.sources.court import Court, read_store_table, read_table, table_path
 from clearslate.sources.schemas import EXPUNGEMENT_FACT_COLUMNS, SEALING_FACT_COLUMNS
@@ -66,7 +66,7 @@ def test_court_store_keeps_every_row(spark, root):
     counts = {(r.table_name, r.county): r.rows for r in jobs.court_table_load(spark, root, store).collect()}
     for name in jobs.COURT_LOAD_TABLES:
         original = read_table(spark, table_path(root, name), name)
-        stored = read_store_table(spark, store, name)
+        stored = read_store_table(spark, table_set.current_folder(spark, store), name)
         assert _rows(stored, original.columns) == _rows(original)
         per_county = {r.county: r["count"] for r in original.groupBy("county").count().collect()}
         assert {c: n for (t, c), n in counts.items() if t == name} == per_county
@@ -189,3 +189,50 @@ def test_a_kept_table_is_not_appended_to_twice(spark, root):
         target = tempfile.mkdtemp(prefix="kept-")
         assert run(spark, root, target).count() > 0
         assert run(spark, root, target).count() == 0
+
+
+def test_court_store_can_be_loaded_again_after_a_failure(spark, root):
+    store = tempfile.mkdtemp(prefix="reload-")
+    broken = _copy_snapshot(spark, root, change_charges=lambda df: df.withColumn("docket_number", F.lit(None).cast("string")))
+    first = _rows(jobs.court_table_load(spark, root, store))
+    folder = table_set.current_folder(spark, store)
+    with pytest.raises(Exception, match="court_charges.docket_number is null"):
+        jobs.court_table_load(spark, broken, store)
+    assert table_set.current_folder(spark, store) == folder
+    assert _rows(jobs.court_table_load(spark, root, store)) == first
+    assert table_set.current_folder(spark, store) > folder
+
+
+def test_a_table_without_rows_is_stored(spark, root):
+    folder = tempfile.mkdtemp(prefix="no-rows-")
+    read_table(spark, table_path(root, "not_found"), "not_found").where("false").write.parquet(f"{folder}/not_found.parquet")
+    assert jobs.court_table_load(spark, folder, f"{folder}/store", tables=("not_found",)).count() == 0
+
+
+@pytest.mark.parametrize("book,reports", [
+    (runs.general_report_book, jobs.GENERAL_REPORTS), (runs.expungement_report_book, jobs.EXPUNGEMENT_REPORTS),
+    (runs.sealing_report_book, jobs.SEALING_REPORTS)])
+def test_report_books_hold_what_each_report_gives(spark, root, book, reports):
+    target = tempfile.mkdtemp(prefix="book-")
+    index = {row.report: row for row in book(spark, root, target).collect()}
+    assert set(index) == set(reports)
+    court = Court.open(spark, root)
+    for name, build in reports.items():
+        stored = spark.read.parquet(index[name].path)
+        assert _rows(stored) == _rows(build(court)), name
+        assert stored.count() == index[name].rows
+
+
+def test_a_report_book_can_be_written_again_after_a_failure(spark, root, monkeypatch):
+    target = tempfile.mkdtemp(prefix="rebook-")
+    few = {name: jobs.GENERAL_REPORTS[name] for name in ("cases_by_county", "cases_by_year")}
+    monkeypatch.setattr(jobs, "GENERAL_REPORTS", few)
+    first = {row.report: row for row in jobs.general_report_book(spark, root, target).collect()}
+    fails = lambda court: court.cases.select(F.raise_error(F.lit("made to fail")).cast("string").alias("county"))
+    monkeypatch.setattr(jobs, "GENERAL_REPORTS", {**few, "cases_by_year": fails})
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.general_report_book(spark, root, target)
+    monkeypatch.setattr(jobs, "GENERAL_REPORTS", few)
+    again = {row.report: row for row in jobs.general_report_book(spark, root, target).collect()}
+    assert {name: row.rows for name, row in again.items()} == {name: row.rows for name, row in first.items()}
+    assert all(again[name].path > first[name].path for name in few)
