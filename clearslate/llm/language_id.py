@@ -3,7 +3,8 @@
 A text becomes a vector of its letter pairs and triples, hashed, weighted by TF-IDF and
 scaled to length one.  Training clusters the vectors of each language, as registers
 differ within it.  A text gets the language of the centroid nearest by cosine.  It is
-rejected if it lies much further from that centroid than any text it was made from.
+rejected if it lies much further from that centroid than nearly all training texts with
+about as many different letter groups do from theirs: few groups are like no centroid.
 
 Training takes at most about ``SAMPLE`` texts of each language; rows without a text or
 a language are left out.  Texts that are null or without letters are ``und`` with score
@@ -28,10 +29,14 @@ from clearslate.operators.materialize import materialize
 UNKNOWN = "und"
 BUCKETS = 4096
 CLUSTERS = 4
+#: Share of a language's training texts that a cluster needs.  Else one text in two languages could claim the other one.
+SMALLEST = 0.05
 #: Training texts taken of each language, about.
 SAMPLE = 600
-#: Share of the lowest similarity in training below which a text is rejected.
-SLACK = 0.25
+#: A text is rejected below ``SLACK`` times the similarity that all but the ``LOW`` share of training texts reach.
+LOW, SLACK = 0.01, 0.5
+#: Training texts that a floor should rest on; classes with fewer borrow from their neighbours.
+ENOUGH = 50
 CHARS_AT_ONCE = 1 << 20
 
 
@@ -59,7 +64,7 @@ def count_grams(text: str) -> np.ndarray | None:
 class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray
-    floors: np.ndarray  # the least similarity that each centroid accepts
+    floors: np.ndarray  # the least similarity accepted in each class of variety
     weights: np.ndarray  # inverse document frequencies
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
@@ -69,26 +74,38 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         near = self.centroids @ unit(np.log1p(counts) * self.weights)
         best = int(near.argmax())
-        return self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < self.floors[best])
+        return self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < self.floors[variety(counts)])
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)).astype(np.float32)
 
 
+def variety(counts: np.ndarray) -> np.ndarray | int:
+    """The class of texts by their number of different letter groups, in powers of two."""
+    return np.log2(np.maximum((counts > 0).sum(axis=-1), 1)).astype(int)
+
+
+def similarity_floors(classes: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """The floor of each class of variety, from the training texts' classes and similarities."""
+    floors = np.zeros(BUCKETS.bit_length())
+    for i in range(len(floors) if len(near) else 0):
+        apart = np.abs(classes - i)
+        reach = np.sort(apart)[min(ENOUGH, len(near)) - 1]
+        floors[i] = SLACK * np.quantile(near[apart <= reach], LOW)
+    return floors
+
+
 def cluster(vectors: np.ndarray, clusters: int = CLUSTERS) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of unit vectors by cosine, and the least similarity to each among its members."""
-    centroids = unit(vectors.mean(axis=0))[None]
-    while len(centroids) < min(clusters, len(vectors)):  # the next one starts at the vector farthest from all
-        centroids = np.vstack([centroids, vectors[(vectors @ centroids.T).max(axis=1).argmin()]])
+    """Centroids of unit vectors by cosine, and each vector's similarity to the nearest."""
+    # They start at texts from near the mean to far from it, none at an outlier.
+    order = np.argsort(vectors @ unit(vectors.mean(axis=0)), kind="stable")
+    centroids = vectors[order[np.unique((2 * np.arange(clusters) + 1) * len(vectors) // (2 * clusters))]]
     for _ in range(10):
         nearest = (vectors @ centroids.T).argmax(axis=1)
-        used = np.unique(nearest)
+        used = np.flatnonzero(np.bincount(nearest) >= max(1, SMALLEST * len(vectors)))
         centroids = unit(np.array([vectors[nearest == i].mean(axis=0) for i in used]))
-    near = vectors @ centroids.T
-    nearest = near.argmax(axis=1)
-    members = [near[nearest == i, i] for i in range(len(centroids))]
-    return centroids, np.array([m.min() if len(m) else 0.0 for m in members])
+    return centroids, (vectors @ centroids.T).max(axis=1)
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -119,13 +136,16 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.array([np.frombuffer(row, "<u4") for row in group["counts"]])
-        found, least = cluster(unit(np.log1p(counts) * weights))
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [row.tobytes() for row in found], "least": least})
-
-    rows = vectors.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, least double").toPandas()
-    rows = rows.sort_values(["lang", "least"])
-    matrix = np.array([np.frombuffer(row, np.float32) for row in rows["centroid"]]).reshape(-1, BUCKETS)
-    return LanguageModel(rows["lang"].tolist(), matrix, rows["least"].to_numpy(float) * SLACK, weights)
+        found, near = cluster(unit(np.log1p(counts) * weights))
+        return pd.DataFrame({"lang": group["lang"].iloc[:1], "centroids": [found.tobytes()],
+                             "classes": [variety(counts)], "near": [near.astype(float)]})
+
+    kind = "lang string, centroids binary, classes array<long>, near array<double>"
+    rows = vectors.groupBy("lang").applyInPandas(centroids, kind).toPandas().sort_values("lang")
+    matrices = [np.frombuffer(row, np.float32).reshape(-1, BUCKETS) for row in rows["centroids"]]
+    floors = similarity_floors(np.concatenate([[], *rows["classes"]]), np.concatenate([[], *rows["near"]]))
+    return LanguageModel([lang for lang, matrix in zip(rows["lang"], matrices, strict=True) for _ in matrix],
+                         np.vstack([np.zeros((0, BUCKETS), np.float32), *matrices]), floors, weights)
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

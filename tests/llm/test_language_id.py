@@ -1,8 +1,11 @@
+import os
 import random
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
-from clearslate.llm.language_id import UNKNOWN, drop_unidentified, held_out, identify, train, train_on
+from clearslate.llm.language_id import UNKNOWN, document_languages, drop_unidentified, held_out, identify, train, train_on
 
 # Made-up words from each language's common endings and articles.
 PARTS = {"de": ["der", "und", "ung", "keit", "sch", "lich", "ein", "für"], "en": ["the", "and", "ing", "tion", "of", "ly", "with", "ness"],
@@ -36,3 +39,26 @@ def test_odd_texts(spark):
     assert drop_unidentified(docs, model).columns == docs.columns
     nothing = train(docs.selectExpr("text", "cast(null as string) AS lang"))
     assert docs.select(identify(F.col("text"), nothing).alias("new")).where("new.lang_pred != 'und'").count() == 0
+
+
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_paragraphs_in_an_unlearned_language_are_rejected(spark, data_dir, unlearned):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).where("lang IS NOT NULL AND n_chars >= 200")
+    model = train_on(docs.where(F.col("lang") != unlearned))
+    found = docs.where(held_out(F.col("doc_id"))).select("lang", identify(F.col("text"), model).alias("found")).collect()
+    strange = [row.found.rejected for row in found if row.lang == unlearned]
+    known = [not row.found.rejected and row.found.lang_pred == row.lang for row in found if row.lang != unlearned]
+    assert sum(strange) >= 0.9 * len(strange) > 0
+    assert sum(known) >= 0.98 * len(known) > 0
+
+
+def test_document_languages_has_a_row_for_each_document(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = {row.doc_id: row for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = document_languages(spark, folder).collect()
+    assert sorted(row.doc_id for row in found) == sorted(docs)
+    for row in found:
+        text = docs[row.doc_id].text
+        assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
+        assert (row.lang_pred == UNKNOWN) == (not any(map(str.isalpha, text or "")))
+        assert 0 <= row.score <= 1
