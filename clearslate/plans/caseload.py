@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clearslate.functions.classify import disposition_flags
 from clearslate.operators import relations, rollups
+from clearslate.operators.materialize import materialize
 from clearslate.sources.court import Court
 
 
@@ -31,6 +32,29 @@ def closed_charges(court: Court) -> DataFrame:
     )
 
 
+def case_charges(court: Court) -> DataFrame:
+    """Charge rows of every known case with the case's filing date."""
+    return court.derived(
+        "case_charges",
+        lambda: relations.case_charges(
+            court.cases.select("county", "docket_number", "filing_date"),
+            court.charges.select("county", "docket_number", "disposition", "disposition_date"),
+        ),
+    )
+
+
+def share_case_charges(court: Court) -> None:
+    """Join the charges to their cases once, for all reports that ``court`` will give.
+
+    Each report needs other columns of that join, so that Spark would run it anew for each.
+    """
+    joined = materialize(relations.charges_with_cases(court.cases, court.charges, court.policy), "charges-with-cases")
+    known = joined.where("has_case")
+    court.provide("case_charges", known)
+    court.provide("closed_charges", known.where("closed"))
+    court.provide("orphan_charges", joined.where("not has_case"))
+
+
 def _flagged_closed(court: Court, test: str) -> DataFrame:
     return closed_charges(court).where(disposition_flags(F.col("disposition"))[test])
 
@@ -77,9 +101,7 @@ def cases_by_year(court: Court) -> DataFrame:
 
 def charges_by_year(court: Court) -> DataFrame:
     p = court.policy
-    joined = relations.case_charges(court.cases.select("county", "docket_number", "filing_date"),
-                                    court.charges.select("county", "docket_number"))
-    counts = _from_floor(joined, court).groupBy("county", "year").agg(F.count(F.lit(1)).alias("charges"))
+    counts = _from_floor(case_charges(court), court).groupBy("county", "year").agg(F.count(F.lit(1)).alias("charges"))
     return rollups.first_years(counts, "county", p.years_per_county)
 
 

@@ -14,6 +14,7 @@ from clearslate.functions.classify import CONVICTION, disposition_category
 from clearslate.functions.identity import person_id, person_key
 from clearslate.operators import relations
 from clearslate.operators.relations import DOCKET_KEY
+from clearslate.plans.caseload import case_charges
 from clearslate.sources.court import Court
 
 CHARGE_CONTENT = ["county", "docket_number", "sequence_number", "statute", "grade", "disposition", "disposition_date"]
@@ -30,17 +31,14 @@ def duplicate_charge_rows(court: Court) -> DataFrame:
 
 def orphan_charges(court: Court) -> DataFrame:
     return (
-        relations.orphan_charges(court.cases, court.charges)
+        court.derived("orphan_charges", lambda: relations.orphan_charges(court.cases, court.charges))
         .groupBy("county")
         .agg(F.count(F.lit(1)).alias("charges"), F.count_distinct("docket_number").alias("dockets"))
     )
 
 
 def disposition_before_filing(court: Court) -> DataFrame:
-    joined = relations.case_charges(
-        court.cases.select(*DOCKET_KEY, "filing_date"),
-        court.charges.select(*DOCKET_KEY, "disposition_date"),
-    ).where(F.col("disposition_date") < F.col("filing_date"))
+    joined = case_charges(court).where(F.col("disposition_date") < F.col("filing_date"))
     return joined.groupBy("county").agg(
         F.count(F.lit(1)).alias("charges"),
         F.count_distinct("docket_number").alias("dockets"),

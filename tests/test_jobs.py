@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearslate import runs
-from clearslate.plans import facts, jobs
+from clearslate.plans import caseload, facts, jobs, quality
 from clearslate.sources import fact_store, table_set
 from clearslate.sources.county_tables import scan_county_tables
 from clearslate.sources.court import Court, read_store_table, read_table, table_path
@@ -236,3 +236,13 @@ def test_a_report_book_can_be_written_again_after_a_failure(spark, root, monkeyp
     again = {row.report: row for row in jobs.general_report_book(spark, root, target).collect()}
     assert {name: row.rows for name, row in again.items()} == {name: row.rows for name, row in first.items()}
     assert all(again[name].path > first[name].path for name in few)
+
+
+def test_reports_of_the_general_book_share_one_join_of_charges_and_cases(spark, root):
+    court, alone = Court.open(spark, root), Court.open(spark, root)
+    caseload.share_case_charges(court)
+    for report in (caseload.charges_by_year, caseload.top_dispositions, caseload.favorable_by_year, caseload.withdrawn_cases_by_year,
+                   quality.orphan_charges, quality.disposition_before_filing):
+        shared = report(court)
+        assert "Join" not in shared._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(str, shared.collect())) == sorted(map(str, report(alone).collect()))
