@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearslate.functions.classify import CONVICTION, flag
+from clearslate.functions.classify import CONVICTION
 from clearslate.operators import rollups
 from clearslate.plans.facts import (
     judge_sealing,
@@ -238,9 +238,8 @@ def relief_any_by_county(court: Court) -> DataFrame:
 def seal_but_for_levels_excluding_county(court: Court) -> DataFrame:
     """Every "but for" sealing levels report, labelled by ``report``, without the excluded county.
 
-    The reports differ only in which fact rows they flag, so each fact row is
-    repeated once per report with that report's flag and the levels are rolled
-    up per (report, county) in one pass over the facts.  As in
+    The reports differ only in which fact rows they flag, so one pass over the
+    facts sums all flags per docket and person.  As in
     ``seal_levels_excluding_county``, persons are placed before the county is
     removed.
     """
@@ -252,9 +251,5 @@ def seal_but_for_levels_excluding_county(court: Court) -> DataFrame:
         "summary_pending_10y": _summary_pending_flag(court, 10),
         "summary_pending_5y": _summary_pending_flag(court, 5),
     }
-    per_report = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("report"), flag(cond).alias("hit")) for name, cond in reports.items()
-    ])).alias("r")
-    rows = _facts(court).select("*", per_report).select("*", "r.report", "r.hit").drop("r")
-    levels = rollups.levels(rows, F.col("hit") == 1, by=["report"])
+    levels = rollups.levels_by_flag(_facts(court), reports, "report")
     return levels.where(F.col("county") != F.lit(court.policy.excluded_county))

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from clearslate.operators.materialize import materialize
 from clearslate.plans import expungement_reports as xr
+from clearslate.plans import facts
 from clearslate.plans import sealing_reports as sr
 from clearslate.sources.court import Court
 
@@ -66,3 +68,14 @@ def test_shorter_wait_never_lowers_eligibility(court):
     for county, n in by_wait[3650].items():
         assert by_wait[2555][county] >= n and by_wait[1825][county] >= by_wait[2555][county]
     assert by_wait[3650] == _by_county(sr.seal_levels(court), "charges_eligible")
+
+
+def test_but_for_levels_are_dealt_out_after_the_sums_of_dockets(court):
+    stored = Court.from_frames(court.spark, {}, court.policy)
+    stored.provide("sealing_facts", materialize(facts.sealing_facts(court), "facts"))
+    together = sr.seal_but_for_levels_excluding_county(stored)
+    plan = together._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt_out = max(i for i, line in enumerate(plan) if "Generate" in line and "but_for_wait" in line)
+    assert sum("Aggregate" in line for line in plan[dealt_out:]) >= 2
+    alone = sr.seal_but_for_wait(court).where(F.col("county") != court.policy.excluded_county)
+    assert sorted(together.where("report = 'but_for_wait'").drop("report").collect()) == sorted(alone.select(*together.drop("report").columns).collect())
