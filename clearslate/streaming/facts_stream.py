@@ -2,13 +2,12 @@
 levels) current while case and charge rows arrive as streams.
 
 Both tables are read as file streams with their declared schemas and merged
-into one stream of envelopes (kind, key, county, docket, scrape time, row as
-JSON), so one query checkpoint tracks the progress of both sources and a
+into one stream whose rows hold either a case or a charge, so one query checkpoint tracks the progress of both sources and a
 restart resumes both without loss or duplication.
 
 Each micro-batch:
 
-1. appends its raw rows to an input store, one folder per batch (rewritten
+1. appends its rows to an input store, one folder per batch (rewritten
    as-is if the batch is replayed), and takes the newest version of every key;
 2. finds the *affected person buckets*: a fact row depends only on its
    person's dockets in one county (history, profile, bars), so a new or changed
@@ -39,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clearslate.functions.identity import person_id, person_key
+from clearslate.operators.materialize import materialize
 from clearslate.plans import facts as fact_plans
 from clearslate.plans import sealing_reports
 from clearslate.policy import DEFAULT_POLICY, Policy
@@ -72,25 +72,27 @@ def person_bucket(county: Column, key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(county, key), F.lit(buckets)).cast("int")
 
 
-#: JSON keeps milliseconds by default; two versions of a row can lie closer together.
-FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+#: The streamed tables with their schema and key.
+INPUTS = {"court_cases": (COURT_CASES, "docket_number"), "court_charges": (COURT_CHARGES, "charge_id")}
 
 
-def _envelope(df: DataFrame, kind: str, key: str) -> DataFrame:
-    return df.select(
-        F.lit(kind).alias("kind"),
-        F.col(key).cast("string").alias("key"),
-        "county",
-        "docket_number",
-        "updated_at",
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), FULL_TIMES).alias("payload"),
-    )
+def _envelope(df: DataFrame, table: str) -> DataFrame:
+    """Rows of ``table`` in a column of that name, next to an empty one for each other table."""
+    return df.select(*[(F.struct(*df.columns) if name == table else F.lit(None).cast(schema)).alias(name) for name, (schema, _) in INPUTS.items()])
 
 
 def _latest(df: DataFrame, key: str) -> DataFrame:
-    """Newest version of each key (by scrape time, then batch)."""
+    """Newest version of each key (by scrape time, then batch).
+
+    Only keys with several versions have to be sorted, so the others are not shuffled.
+    """
+    repeated = materialize(df.groupBy(F.col(key).alias("_key")).count().where("count > 1").select("_key"), "repeated-keys")
+    if repeated.isEmpty():
+        return df
+    has_versions = F.col(key).eqNullSafe(F.col("_key"))
     w = Window.partitionBy(key).orderBy(F.col("updated_at").desc(), F.col("batch_id").desc())
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    newest = df.join(repeated, has_versions, "left_semi").withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    return df.join(repeated, has_versions, "left_anti").unionByName(newest.drop("_rank"))
 
 
 class FactMaintainer:
@@ -135,34 +137,23 @@ class FactMaintainer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        for kind, name, schema in (("case", "court_cases", COURT_CASES), ("charge", "court_charges", COURT_CHARGES)):
-            rows = batch.where(F.col("kind") == F.lit(kind)).select(F.from_json("payload", schema, FULL_TIMES).alias("r")).select("r.*")
-            rows.write.mode("overwrite").parquet(f"{self._raw(name)}/batch_id={batch_id}")
-        batch.unpersist()
-
-        cases_all = self._stored(spark, "court_cases", COURT_CASES, batch_id)
-        charges_all = self._stored(spark, "court_charges", COURT_CHARGES, batch_id)
-        cases = self._bucket_of_case(_latest(cases_all, "docket_number"))
-        charges = _latest(charges_all, "charge_id")
-
-        # Buckets touched by this batch: those of every docket that a row of the batch names, or
-        # that an earlier version of one of its rows named.  A charge can move to another docket
-        # and a docket to another county or person; their old places are rebuilt too.
-        case_versions = self._bucket_of_case(cases_all)
-        touched = [
-            versions.join(versions.where(F.col("batch_id") == batch_id).select(key).distinct(), key, "left_semi")
-            .select("county", "docket_number")
-            for versions, key in ((cases_all, "docket_number"), (charges_all, "charge_id"))
-        ]
-        affected = (
-            case_versions.join(touched[0].union(touched[1]).distinct(), ["county", "docket_number"], "left_semi")
-            .select("county", BUCKET).distinct()
-        )
+        for name in INPUTS:
+            batch.where(F.col(name).isNotNull()).select(f"{name}.*").write.mode("overwrite").parquet(f"{self._raw(name)}/batch_id={batch_id}")
 
-        scope_cases = cases.join(affected, ["county", BUCKET], "left_semi")
-        scope_charges = charges.join(scope_cases.select("county", "docket_number"), ["county", "docket_number"],
-                                     "left_semi")
+        stored = {name: self._stored(spark, name, schema, batch_id) for name, (schema, _) in INPUTS.items()}
+        cases_all, charges_all = stored["court_cases"], stored["court_charges"]
+        cases, charges = (_latest(stored[name], key) for name, (_, key) in INPUTS.items())
+        cases = self._bucket_of_case(cases)
+
+        case_versions = self._bucket_of_case(cases_all)
+        if batch_id == 0:  # all rows are new, so every bucket is built
+            affected = case_versions.select("county", BUCKET).distinct()
+            scope_cases, scope_charges = cases, charges
+        else:
+            affected = materialize(self._affected(case_versions, cases_all, charges_all, batch_id), "affected-buckets")
+            scope_cases = cases.join(affected, ["county", BUCKET], "left_semi")
+            scope_charges = materialize(
+                charges.join(scope_cases.select("county", "docket_number"), ["county", "docket_number"], "left_semi"), "affected-charges")
         court = Court.from_frames(
             spark,
             {"court_cases": scope_cases.select(*COURT_CASES.fieldNames()),
@@ -188,6 +179,23 @@ class FactMaintainer:
             levels = sealing_reports.seal_levels(levels_court)
             levels.write.mode("overwrite").parquet(f"{self.work}/levels/batch-{batch_id}")
 
+    def _affected(self, case_versions: DataFrame, cases: DataFrame, charges: DataFrame, batch_id: int) -> DataFrame:
+        """Buckets of every docket that a row of the batch names, or that an earlier version of
+        one of its rows named.
+
+        A charge can move to another docket and a docket to another county or person; their old
+        places are rebuilt too.
+        """
+        touched = [
+            versions.join(versions.where(F.col("batch_id") == batch_id).select(key).distinct(), key, "left_semi")
+            .select("county", "docket_number")
+            for versions, key in ((cases, "docket_number"), (charges, "charge_id"))
+        ]
+        return (
+            case_versions.join(touched[0].union(touched[1]).distinct(), ["county", "docket_number"], "left_semi")
+            .select("county", BUCKET).distinct()
+        )
+
     def read_facts(self, spark: SparkSession, with_bucket: bool = False) -> DataFrame | None:
         """The maintained fact table, or None before the first batch has committed."""
         path = self._facts_path()
@@ -227,7 +235,7 @@ def run_facts_stream(spark: SparkSession, kind: FactKind, cases_source: str, cha
     """Process every case and charge file available and return the maintainer of ``work``."""
     cases = read_stream(spark, cases_source, COURT_CASES, files_per_trigger)
     charges = read_stream(spark, charges_source, COURT_CHARGES, files_per_trigger)
-    events = _envelope(cases, "case", "docket_number").unionByName(_envelope(charges, "charge", "charge_id"))
+    events = _envelope(cases, "court_cases").unionByName(_envelope(charges, "court_charges"))
     maintainer = FactMaintainer(work, kind, policy, buckets, with_levels)
     query = (
         events.writeStream.foreachBatch(maintainer.process)

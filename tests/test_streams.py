@@ -226,3 +226,11 @@ def test_files_without_a_declared_column_are_refused(spark):
     spark.createDataFrame([charge(1, "A")], COURT_CHARGES).write.parquet(f"{scratch}/charges")
     with pytest.raises(ValueError, match="status is missing"):
         facts_stream.sealing_facts_stream(spark, f"{scratch}/cases", f"{scratch}/charges", f"{scratch}/facts")
+
+
+def test_only_rows_with_several_versions_are_sorted(spark):
+    rows = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (2, 3, 0), (2, 3, 1), (None, 1, 0), (None, 2, 0)], "id int, updated_at int, batch_id int")
+    assert _rows(facts_stream._latest(rows, "id")) == Counter([(1, 1, 0), (2, 3, 1), (None, 2, 0)])
+    single = facts_stream._latest(rows.where("batch_id = 0 and updated_at = 1"), "id")
+    assert "Window" not in single._jdf.queryExecution().optimizedPlan().toString()
+    assert single.count() == 3
