@@ -228,6 +228,16 @@ def test_files_without_a_declared_column_are_refused(spark):
         facts_stream.sealing_facts_stream(spark, f"{scratch}/cases", f"{scratch}/charges", f"{scratch}/facts")
 
 
+def test_streamed_rows_are_stored_without_a_cached_copy(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("rows of a batch are cached"))
+    work = tempfile.mkdtemp(prefix="uncached-")
+    stream = [table_path(root, "court_cases"), table_path(root, "court_charges"), work]
+    assert _rows(facts_stream.sealing_facts_stream(spark, *stream)) == _rows(facts.sealing_facts(Court.open(spark, root)))
+    stored = spark.read.schema(COURT_CHARGES).parquet(f"{work}/input/court_charges/batch_id=0")
+    assert _rows(stored) == _rows(read_table(spark, table_path(root, "court_charges"), "court_charges"))
+
+
 def test_only_rows_with_several_versions_are_sorted(spark):
     rows = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (2, 3, 0), (2, 3, 1), (None, 1, 0), (None, 2, 0)], "id int, updated_at int, batch_id int")
     assert _rows(facts_stream._latest(rows, "id")) == Counter([(1, 1, 0), (2, 3, 1), (None, 2, 0)])
