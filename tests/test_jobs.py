@@ -2,12 +2,15 @@
 
 import os
 import tempfile
+import threading
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from clearslate import runs
+from clearslate.operators import dockets
 from clearslate.plans import caseload, facts, jobs, quality
 from clearslate.sources import fact_store, table_set
 from clearslate.sources.county_tables import scan_county_tables
@@ -246,3 +249,21 @@ def test_reports_of_the_general_book_share_one_join_of_charges_and_cases(spark,
         shared = report(court)
         assert "Join" not in shared._jdf.queryExecution().optimizedPlan().toString()
         assert sorted(map(str, shared.collect())) == sorted(map(str, report(alone).collect()))
+
+
+def test_append_and_relief_rows_shuffle_people_by_number(spark, root):
+    court = Court.open(spark, root)
+    for rows in (facts.expungement_facts(court), facts.judged_relief_rows(court), facts.sealing_facts(court)):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line]
+        assert any("person_number" in line for line in joins)
+        assert not any("person_key" in line for line in joins)
+
+
+def test_people_whose_numbers_clash_get_other_numbers(spark, monkeypatch):
+    people = spark.createDataFrame([("adams", "ann"), ("adams", "bea"), ("berks", "ann"), ("berks", "ann")], "county string, person_key string")
+    whole = F.xxhash64
+    narrow = lambda salt, *columns: F.when(salt == 0, F.lit(7).cast("long")).otherwise(whole(salt, *columns))
+    monkeypatch.setattr(dockets.F, "xxhash64", narrow)
+    found = dockets.number_people(people).select("county", "person_key", "person_number").distinct().collect()
+    assert len(found) == len({row.person_number for row in found}) == 3
