@@ -267,3 +267,11 @@ def test_people_whose_numbers_clash_get_other_numbers(spark, monkeypatch):
     monkeypatch.setattr(dockets.F, "xxhash64", narrow)
     found = dockets.number_people(people).select("county", "person_key", "person_number").distinct().collect()
     assert len(found) == len({row.person_number for row in found}) == 3
+
+
+def test_append_builds_facts_of_missing_charges_only(spark, root, monkeypatch):
+    given, build = [], facts.expungement_facts_of
+    monkeypatch.setattr(facts, "expungement_facts_of", lambda court, charges: given.append(charges) or build(court, charges))
+    jobs.expungement_fact_append(spark, root, tempfile.mkdtemp(prefix="append-"))
+    stored = Court.open(spark, root).stored_keys.where("fact_kind = 'expungement'").select("charge_id")
+    assert given[-1].join(stored, "charge_id").isEmpty()
