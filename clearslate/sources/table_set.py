@@ -8,6 +8,7 @@ nobody reads; the next one takes a higher number.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from clearslate.sources.schemas import SCHEMAS
 
 WRITE, COMPLETE = "write-", "_COMPLETE"
 
+#: Tables written at the same time, so that one fills the cores that another's last tasks leave free.
+AT_ONCE = 4
+
 
 def _numbers(spark: SparkSession, target: str) -> list[int]:
     fs, path = file_system(spark, target)
@@ -38,8 +42,9 @@ def current_folder(spark: SparkSession, target: str) -> str | None:
 def write_set(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write all tables as ``<name>.parquet`` below a new folder, make them current together, and return the folder."""
     folder = _folder(target, max(_numbers(spark, target), default=0) + 1)
-    for name, table in tables.items():
-        table.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{folder}/{name}.parquet")
+    write = lambda name: tables[name].write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{folder}/{name}.parquet")
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(write, tables))
     fs, marker = file_system(spark, f"{folder}/{COMPLETE}")
     fs.create(marker).close()
     return folder
