@@ -275,3 +275,50 @@ def test_append_builds_facts_of_missing_charges_only(spark, root, monkeypatch):
     jobs.expungement_fact_append(spark, root, tempfile.mkdtemp(prefix="append-"))
     stored = Court.open(spark, root).stored_keys.where("fact_kind = 'expungement'").select("charge_id")
     assert given[-1].join(stored, "charge_id").isEmpty()
+
+
+class Busy:
+    """Counts how many calls run at the same time."""
+
+    def __init__(self):
+        self.lock, self.now, self.most = threading.Lock(), 0, 0
+
+    def __enter__(self):
+        with self.lock:
+            self.now += 1
+            self.most = max(self.most, self.now)
+        time.sleep(0.3)
+
+    def __exit__(self, *_):
+        with self.lock:
+            self.now -= 1
+
+
+def test_tables_of_a_set_are_written_at_the_same_time(spark):
+    busy = Busy()
+
+    class Table:
+        write = property(lambda self: self)
+        mode = partitionBy = lambda self, *_: self
+
+        def parquet(self, path):
+            with busy:
+                os.makedirs(path)
+
+    folder = table_set.write_set(spark, {"a": Table(), "b": Table(), "c": Table()}, tempfile.mkdtemp(prefix="set-"))
+    assert busy.most > 1
+    assert {"a.parquet", "b.parquet", "c.parquet", "_COMPLETE"} <= set(os.listdir(folder))
+
+
+def test_counties_are_rebuilt_several_at_a_time(spark, root):
+    busy, done = Busy(), []
+
+    def load(spark, store, target, county):
+        with busy:
+            if not done:
+                spark.createDataFrame([(county,)], "county string").write.parquet(fact_store.snapshot_path(target, 1))
+            done.append(county)
+
+    runs._load_county_by_county(spark, root, tempfile.mkdtemp(prefix="counties-"), load, ("county",))
+    assert busy.most > 1
+    assert sorted(done) == sorted(r.county for r in Court.open(spark, root).cases.select("county").distinct().collect())
