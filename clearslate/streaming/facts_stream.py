@@ -16,7 +16,8 @@ Each micro-batch:
 3. rebuilds the fact rows of every person in those buckets from the stored
    input with the batch fact plan and overwrites just those (county, bucket)
    partitions of the fact table (dynamic partition overwrite), so the write
-   grows with the batch, not with the table.  Every affected bucket also gets
+   grows with the batch, not with the table.  The rows of a bucket are brought
+   together first, so that it has one file, or a few if it is large.  Every affected bucket also gets
    a marker row, so a bucket left without facts is still replaced.  Rows
    arriving late, or charges arriving before their case, are handled like any
    other row;
@@ -50,6 +51,9 @@ from clearslate.streaming.sources import read_stream
 BUCKET = "person_bucket"
 MARKER = "bucket_marker"
 
+#: Stored input (compressed) for each shuffle partition of a batch.
+PARTITION_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class FactKind:
@@ -95,6 +99,18 @@ def _latest(df: DataFrame, key: str) -> DataFrame:
     return df.join(repeated, has_versions, "left_anti").unionByName(newest.drop("_rank"))
 
 
+def _deal_by_size(spark: SparkSession, folder: str) -> None:
+    """Give ``spark``, the private session of a stream, shuffle partitions enough for the files in ``folder``.
+
+    A stream keeps the number of partitions that it was first started with, however much a
+    later batch brings or the stored input has grown.  Adaptive execution merges those that stay small.
+    """
+    fs, path = fact_store.file_system(spark, folder)
+    needed = -(-fs.getContentSummary(path).getLength() // PARTITION_BYTES)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", str(needed))
+
+
 class FactMaintainer:
     """foreachBatch handler that maintains the ``kind`` fact table under ``work``.
 
@@ -138,7 +154,9 @@ class FactMaintainer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         for name in INPUTS:
-            batch.where(F.col(name).isNotNull()).select(f"{name}.*").write.mode("overwrite").parquet(f"{self._raw(name)}/batch_id={batch_id}")
+            rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+            rows.write.mode("overwrite").option("compression", "zstd").parquet(f"{self._raw(name)}/batch_id={batch_id}")
+        _deal_by_size(spark, f"{self.work}/input")
 
         stored = {name: self._stored(spark, name, schema, batch_id) for name, (schema, _) in INPUTS.items()}
         cases_all, charges_all = stored["court_cases"], stored["court_charges"]
@@ -166,8 +184,10 @@ class FactMaintainer:
         markers = affected.select("county", BUCKET, F.lit(True).alias(MARKER))
         table = rebuilt.withColumn(MARKER, F.lit(False)).unionByName(markers, allowMissingColumns=True)
         (
-            table.write.mode("overwrite")
+            table.hint("rebalance", "county", BUCKET)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy("county", BUCKET)
             .parquet(self._facts_path())
         )

@@ -244,3 +244,23 @@ def test_only_rows_with_several_versions_are_sorted(spark):
     single = facts_stream._latest(rows.where("batch_id = 0 and updated_at = 1"), "id")
     assert "Window" not in single._jdf.queryExecution().optimizedPlan().toString()
     assert single.count() == 3
+
+
+def test_a_batch_is_dealt_by_the_size_of_the_stored_input(spark, data_dir, monkeypatch):
+    root, work = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="dealt-")
+    monkeypatch.setattr(facts_stream, "PARTITION_BYTES", 2_000)
+    before, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+
+    def plan(court):
+        seen.append(int(court.spark.conf.get("spark.sql.shuffle.partitions")))
+        return facts.sealing_facts(court)
+
+    kind = facts_stream.FactKind("sealing_facts", plan, facts_stream.SEALING.columns)
+    facts_stream.run_facts_stream(spark, kind, table_path(root, "court_cases"), table_path(root, "court_charges"), work)
+    stored = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(f"{work}/input")
+                 for name in names if name.endswith(".parquet"))
+    assert seen[0] >= stored / 2_000 > int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    # The rows of a bucket lie together, however many partitions there were.
+    buckets = [names for folder, _, names in os.walk(f"{work}/facts") if facts_stream.BUCKET in folder]
+    assert {sum(name.endswith(".parquet") for name in names) for names in buckets} == {1}
