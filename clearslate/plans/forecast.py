@@ -21,7 +21,7 @@ from clearslate.functions.identity import age_at
 from clearslate.operators.materialize import materialize
 from clearslate.operators.relations import DOCKET_KEY
 from clearslate.operators.rollups import placement_order
-from clearslate.plans.facts import DOCKET_INPUTS, charges_with_info, sealing_dockets, with_arrest_free_periods
+from clearslate.plans.facts import DOCKET_INPUTS, arrest_free_period, charges_with_info, sealing_dockets, with_arrest_free_periods
 from clearslate.sources.court import Court
 
 FORECAST_YEARS = 10
@@ -41,18 +41,19 @@ def first_relief(court: Court, dates: Sequence[dt.date]) -> DataFrame:
         *DOCKET_INPUTS, "same_case_bar", "lifetime_bar", reached(F.col("ten_year_from")).alias("conviction_free"),
         dates_until([F.col("case_anchor_date") < F.lit(cutoff) for cutoff in cutoffs]).alias("old_summary"),
         dates_until([age_at(F.col("dob"), date) >= policy.elder_age for date in dates]).alias("old_age"))
-    joined = charges_with_info(court, court.charges, sealing)
+    closed = with_arrest_free_periods(court, sealing, ("five_year_from", "ten_year_from"))
+    joined = charges_with_info(court, court.charges, closed)
     category, grade = disposition_category(F.col("c.disposition")), F.lower("c.grade")
     clear = lambda amount: F.col(amount).isNull() | (F.col(amount) == 0)
     ended_well, summary = category == NON_CONVICTION, (category == CONVICTION) & (grade == "s")
     sealable_grade = (category == CONVICTION) & grade.isin("m", "m2", "m3")
     barred = prohibited_offense(F.col("c.statute")).isNotNull() | F.col("same_case_bar") | F.col("lifetime_bar")
     sealable = F.when(ended_well, 0).when(~clear("restitution"), never).when(summary, F.col("old_summary"))
-    rows = with_arrest_free_periods(court, joined.select(
-        "i.county", "i.docket_number", "i.person_number", F.lower("person_id").alias("person_key"), "filing_date", "c.charge_id",
-        "c.disposition_date", "old_age", ended_well.alias("ended_well"), is_true(summary).alias("summary"),
+    rows = joined.select(
+        "i.county", "i.docket_number", F.lower("person_id").alias("person_key"), "filing_date",
+        arrest_free_period().alias("period"), "old_age", ended_well.alias("ended_well"), is_true(summary).alias("summary"),
         clear("fines_and_fees").alias("no_fees"),
-        sealable.when(sealable_grade & ~barred, F.col("conviction_free")).otherwise(never).alias("sealable")))
+        sealable.when(sealable_grade & ~barred, F.col("conviction_free")).otherwise(never).alias("sealable")).select("*", "period.*")
     five_years, elder = reached(F.col("five_year_from")), F.greatest(reached(F.col("ten_year_from")), F.col("old_age"))
     expungeable = F.when(F.col("ended_well"), 0).when(~F.col("no_fees"), never).when(F.col("summary"), F.least(five_years, elder))
     return rows.select("county", "docket_number", "person_key", "filing_date", expungeable.otherwise(elder).alias("expungeable"), "sealable")

@@ -5,6 +5,7 @@ import tempfile
 import threading
 import time
 from collections import Counter
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -322,3 +323,11 @@ def test_counties_are_rebuilt_several_at_a_time(spark, root):
     runs._load_county_by_county(spark, root, tempfile.mkdtemp(prefix="counties-"), load, ("county",))
     assert busy.most > 1
     assert sorted(done) == sorted(r.county for r in Court.open(spark, root).cases.select("county").distinct().collect())
+
+
+def test_arrest_free_periods_are_found_without_shuffling_charges_by_person(spark, root):
+    plan = facts.expungement_facts(Court.open(spark, root))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(plan) if "Join" in line and "anchor" in line)
+    below = takewhile(lambda line: depth(line) > depth(plan[at]), plan[at + 1:])
+    assert not any("charge_id" in line for line in below)
