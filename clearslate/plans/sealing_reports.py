@@ -8,11 +8,14 @@ waiting or a rule change would make sealable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearslate.functions.classify import CONVICTION
 from clearslate.operators import rollups
+from clearslate.operators.materialize import materialize
 from clearslate.plans.facts import (
     judge_sealing,
     judged_relief_rows,
@@ -41,20 +44,44 @@ def _facts(court: Court) -> DataFrame:
     return judged_sealing_facts(court)
 
 
+def _charges(court: Court, name: str) -> DataFrame:
+    """Charges per county with the flag ``name`` of ``FLAGS``."""
+    return court.derived(f"sealing charges: {name}", lambda: rollups.count_by_county(_facts(court), FLAGS[name](court)))
+
+
+def _levels(court: Court, name: str) -> DataFrame:
+    """Levels of the flag ``name`` of ``FLAGS``."""
+    return court.derived(f"sealing levels: {name}", lambda: rollups.levels(_facts(court), FLAGS[name](court)))
+
+
+def share_levels(court: Court) -> None:
+    """Roll the facts up once for all flags and all reports that ``court`` will give.
+
+    By itself each report judges and groups all fact rows anew.
+    """
+    levels = materialize(rollups.levels_by_flag(_facts(court), {name: flag(court) for name, flag in FLAGS.items()}, "flag"), "sealing-levels")
+    for name in FLAGS:
+        own = levels.where(F.col("flag") == F.lit(name)).drop("flag")
+        court.provide(f"sealing levels: {name}", own)
+        court.provide(f"sealing charges: {name}",
+                      own.where(F.col("charges_eligible") > 0).select("county", F.col("charges_eligible").alias("charges")))
+    court.provide("sealing by restitution", materialize(seal_but_for_restitution(court).coalesce(1), "by-restitution"))
+
+
 def seal_non_conviction(court: Court) -> DataFrame:
-    return rollups.count_by_county(_facts(court), _one("nonconv"))
+    return _charges(court, "non_conviction")
 
 
 def seal_summary(court: Court) -> DataFrame:
-    return rollups.count_by_county(_facts(court), _one("s_summary"))
+    return _charges(court, "summary")
 
 
 def seal_misdemeanor(court: Court) -> DataFrame:
-    return rollups.count_by_county(_facts(court), _one("s_misd"))
+    return _charges(court, "misdemeanor")
 
 
 def seal_all(court: Court) -> DataFrame:
-    return rollups.count_by_county(_facts(court), _one("s_any"))
+    return _charges(court, "any")
 
 
 def seal_by_route(court: Court) -> DataFrame:
@@ -66,7 +93,7 @@ def seal_by_route(court: Court) -> DataFrame:
 
 def seal_levels(court: Court) -> DataFrame:
     """Per county: sealable charges, fully and partly sealable cases, wholly sealable records."""
-    return rollups.levels(_facts(court), _one("s_any"))
+    return _levels(court, "any")
 
 
 def seal_levels_excluding_county(court: Court) -> DataFrame:
@@ -98,13 +125,16 @@ def seal_record_breakdown(court: Court) -> DataFrame:
 
 
 def seal_but_for_wait_charges(court: Court) -> DataFrame:
-    return rollups.count_by_county(_facts(court), misdemeanor_but_for("wait"))
+    return _charges(court, "but_for_wait")
 
 
 def seal_within_five_years(court: Court) -> DataFrame:
     """Wait-blocked misdemeanour convictions whose wait ends within five years."""
-    soon = F.col("ten_year_date") < F.lit(court.policy.years_after(5))
-    return rollups.count_by_county(_facts(court), misdemeanor_but_for("wait") & soon)
+    return _charges(court, "within_five_years")
+
+
+def _within_five_years_flag(court: Court):
+    return misdemeanor_but_for("wait") & (F.col("ten_year_date") < F.lit(court.policy.years_after(5)))
 
 
 def _summary_pending_flag(court: Court, years: int):
@@ -116,26 +146,22 @@ def _summary_pending_flag(court: Court, years: int):
     )
 
 
-def _summary_pending(court: Court, years: int) -> DataFrame:
-    return rollups.levels(_facts(court), _summary_pending_flag(court, years))
-
-
 def seal_summary_pending_10y(court: Court) -> DataFrame:
     """Levels of summary convictions anchored after the ten-year cut-off: not yet sealable by age."""
-    return _summary_pending(court, 10)
+    return _levels(court, "summary_pending_10y")
 
 
 def seal_summary_pending_5y(court: Court) -> DataFrame:
     """Levels of summary convictions anchored within the last five years."""
-    return _summary_pending(court, 5)
+    return _levels(court, "summary_pending_5y")
 
 
 def seal_but_for_offense_charges(court: Court) -> DataFrame:
-    return rollups.count_by_county(_facts(court), misdemeanor_but_for("offense"))
+    return _charges(court, "but_for_offense")
 
 
 def seal_but_for_offense(court: Court) -> DataFrame:
-    return rollups.levels(_facts(court), misdemeanor_but_for("offense"))
+    return _levels(court, "but_for_offense")
 
 
 def _restitution_flag(court: Court):
@@ -152,7 +178,8 @@ def _restitution_flag(court: Court):
 
 def seal_but_for_restitution(court: Court) -> DataFrame:
     p = court.policy
-    return rollups.debt_buckets(_facts(court), _restitution_flag(court), "restitution", p.debt_limits, p.debt_labels())
+    return court.derived("sealing by restitution", lambda: rollups.debt_buckets(
+        _facts(court), _restitution_flag(court), "restitution", p.debt_limits, p.debt_labels()))
 
 
 def seal_records_but_for_restitution(court: Court) -> DataFrame:
@@ -177,7 +204,7 @@ def seal_but_for_same_case_excluding_county(court: Court) -> DataFrame:
 
 
 def seal_but_for_wait(court: Court) -> DataFrame:
-    return rollups.levels(_facts(court), misdemeanor_but_for("wait"))
+    return _levels(court, "but_for_wait")
 
 
 def _wait_halved_flag(court: Court):
@@ -188,11 +215,27 @@ def _wait_halved_flag(court: Court):
 
 def seal_if_wait_halved(court: Court) -> DataFrame:
     """Wait-blocked misdemeanour convictions whose ten-year date falls in the next five years."""
-    return rollups.levels(_facts(court), _wait_halved_flag(court))
+    return _levels(court, "if_wait_halved")
 
 
 def seal_but_for_lifetime(court: Court) -> DataFrame:
-    return rollups.levels(_facts(court), misdemeanor_but_for("lifetime"))
+    return _levels(court, "but_for_lifetime")
+
+
+#: What the reports of levels and of charges per county flag.
+FLAGS: dict[str, Callable[[Court], Column]] = {
+    "non_conviction": lambda court: _one("nonconv"),
+    "summary": lambda court: _one("s_summary"),
+    "misdemeanor": lambda court: _one("s_misd"),
+    "any": lambda court: _one("s_any"),
+    "within_five_years": _within_five_years_flag,
+    "but_for_offense": lambda court: misdemeanor_but_for("offense"),
+    "but_for_wait": lambda court: misdemeanor_but_for("wait"),
+    "if_wait_halved": _wait_halved_flag,
+    "but_for_lifetime": lambda court: misdemeanor_but_for("lifetime"),
+    "summary_pending_10y": lambda court: _summary_pending_flag(court, 10),
+    "summary_pending_5y": lambda court: _summary_pending_flag(court, 5),
+}
 
 
 def seal_lifetime_offenses(court: Court) -> DataFrame:
@@ -243,13 +286,7 @@ def seal_but_for_levels_excluding_county(court: Court) -> DataFrame:
     ``seal_levels_excluding_county``, persons are placed before the county is
     removed.
     """
-    reports = {
-        "but_for_offense": misdemeanor_but_for("offense"),
-        "but_for_wait": misdemeanor_but_for("wait"),
-        "if_wait_halved": _wait_halved_flag(court),
-        "but_for_lifetime": misdemeanor_but_for("lifetime"),
-        "summary_pending_10y": _summary_pending_flag(court, 10),
-        "summary_pending_5y": _summary_pending_flag(court, 5),
-    }
+    names = ("but_for_offense", "but_for_wait", "if_wait_halved", "but_for_lifetime", "summary_pending_10y", "summary_pending_5y")
+    reports = {name: FLAGS[name](court) for name in names}
     levels = rollups.levels_by_flag(_facts(court), reports, "report")
     return levels.where(F.col("county") != F.lit(court.policy.excluded_county))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clearslate import runs
 from clearslate.operators import dockets
-from clearslate.plans import caseload, facts, jobs, quality
+from clearslate.plans import caseload, facts, jobs, quality, sealing_reports
 from clearslate.sources import fact_store, table_set
 from clearslate.sources.county_tables import scan_county_tables
 from clearslate.sources.court import Court, read_store_table, read_table, table_path
@@ -331,3 +331,13 @@ def test_arrest_free_periods_are_found_without_shuffling_charges_by_person(spark
     at = next(i for i, line in enumerate(plan) if "Join" in line and "anchor" in line)
     below = takewhile(lambda line: depth(line) > depth(plan[at]), plan[at + 1:])
     assert not any("charge_id" in line for line in below)
+
+
+def test_reports_of_the_sealing_book_share_one_rollup(spark, root):
+    court, alone = Court.open(spark, root), Court.open(spark, root)
+    sealing_reports.share_levels(court)
+    for report in (sealing_reports.seal_all, sealing_reports.seal_levels, sealing_reports.seal_within_five_years,
+                   sealing_reports.seal_but_for_wait, sealing_reports.seal_summary_pending_5y, sealing_reports.seal_records_but_for_restitution):
+        shared = report(court)
+        assert "Aggregate" not in shared._jdf.queryExecution().optimizedPlan().toString()
+        assert shared.columns == report(alone).columns and _rows(shared) == _rows(report(alone))
